@@ -1,0 +1,18 @@
+"""Join helpers: broadcasting only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest dimension, in rows, that is shipped whole to every executor.
+#: Cell-to-region bridges and region tables are far below this at any scale.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def sized_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after counting the side; beyond the limit the
+    planner is left to choose a shuffled join (adaptive execution may still
+    convert it at run time from measured sizes)."""
+    n = dim.limit(row_limit + 1).count()
+    return F.broadcast(dim) if n <= row_limit else dim
