@@ -55,3 +55,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder, unique to one run."""
     return f"{checkpoint_root(spark)}/crowdlens-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Materialise a frame in the shared checkpoint folder and cut its lineage,
+    so later reuse neither recomputes it nor sees different rows."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

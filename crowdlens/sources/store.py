@@ -26,7 +26,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when absent."""
     if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.parquet(path).select(*[f.name for f in schema.fields])
     return spark.createDataFrame([], schema)
 
 
