@@ -10,6 +10,7 @@ from crowdlens.operators import bitmaps as B
 from crowdlens.operators.presence import with_presence_date
 from crowdlens.plans.inputs import presence_from_events, profiles
 from crowdlens.plans.portrait_jobs import REPORT_DAY_END, REPORT_DAY_START
+from crowdlens.plans.sql_common import PRESENCE_SQL
 from crowdlens.session import new_work_dir
 from crowdlens.sources.store import read_if_exists, write_counted
 
@@ -69,3 +70,28 @@ def bitmap_user_list_job(spark: SparkSession, folder: str, start: str = REPORT_D
     presence_bm, portrait_bm, dictionary = _audience_inputs(spark, folder)
     return B.bitmap_user_list(presence_bm, portrait_bm, dictionary, parse_hour(start, HOUR_TEXT_FORMAT),
                               parse_hour(end, HOUR_TEXT_FORMAT))
+
+
+# Reference statements (DuckDB dialect over the stored tables) of what the
+# jobs above return; the tests compare each job with its statement.
+USER_DICTIONARY_SQL = """
+SELECT imsi, CAST(row_number() OVER (ORDER BY imsi) AS BIGINT) AS user_no FROM user_profiles
+"""
+
+_AUDIENCE_SQL = f"""
+SELECT DISTINCT m.region_id, CAST(pid AS INTEGER) AS portrait_id, m.imsi
+FROM (SELECT DISTINCT region_id, imsi FROM ({PRESENCE_SQL}) p
+      WHERE produce_hour BETWEEN TIMESTAMPTZ '2025-06-03 00:00:00+00'
+                             AND TIMESTAMPTZ '2025-06-03 23:00:00+00') m
+JOIN user_profiles u ON m.imsi = u.imsi, (SELECT unnest([0, 1, 2, 3, 4]) AS pid) ids
+WHERE u.gender = pid OR u.age_group = pid
+"""
+
+BITMAP_USER_COUNT_SQL = f"""
+SELECT region_id, portrait_id, CAST(count(*) AS BIGINT) AS cnt FROM ({_AUDIENCE_SQL}) a GROUP BY ALL
+"""
+
+BITMAP_USER_LIST_SQL = f"""
+SELECT a.region_id, a.portrait_id, d.user_no, a.imsi
+FROM ({_AUDIENCE_SQL}) a JOIN ({USER_DICTIONARY_SQL}) d ON a.imsi = d.imsi
+"""

@@ -12,6 +12,7 @@ from crowdlens.operators import approx, backfill, lastseen, quality
 from crowdlens.operators.presence import hourly_presence
 from crowdlens.plans.inputs import presence_from_events, profiles, table
 from crowdlens.plans.presence_jobs import store_presence
+from crowdlens.plans.sql_common import CLASSIFIED_LINES_SQL, PRESENCE_SQL
 from crowdlens.session import checkpointed, new_work_dir
 from crowdlens.sources import signal
 from crowdlens.sources.ingest import ingest_signal_files
@@ -97,3 +98,63 @@ def approx_range_portrait_counts_job(spark: SparkSession, folder: str, start: st
     return approx.approx_range_portrait_counts(
         presence_from_events(spark, folder), profiles(spark, folder),
         parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT))
+
+
+# Reference statements (DuckDB dialect over the stored tables) of what the
+# jobs above return; the tests compare each job with its statement.
+PARSE_SIGNAL_LINES_SQL = f"""
+SELECT file_name, line_no, imsi, cell_id, event_time FROM ({CLASSIFIED_LINES_SQL}) c
+WHERE status = 'accepted'
+"""
+
+SIGNAL_LINE_REJECTS_SQL = f"""
+SELECT file_name, line_no, line, status AS reason FROM ({CLASSIFIED_LINES_SQL}) c
+WHERE status IN ('bad_field_count', 'bad_timestamp')
+"""
+
+SIGNAL_FILE_SUMMARY_SQL = f"""
+SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE status = 'accepted') AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE status = 'bad_field_count') AS BIGINT) AS bad_field_count,
+       CAST(count(*) FILTER (WHERE status = 'bad_timestamp') AS BIGINT) AS bad_timestamp,
+       CAST(count(*) FILTER (WHERE status = 'blank') AS BIGINT) AS blank,
+       min(event_time) AS first_event, max(event_time) AS last_event
+FROM ({CLASSIFIED_LINES_SQL}) c GROUP BY file_name
+"""
+
+LATE_EVENT_BACKFILL_SQL = f"""
+WITH new_events AS (SELECT imsi, cell_id, event_time FROM ({CLASSIFIED_LINES_SQL}) c
+                    WHERE status = 'accepted' AND event_time < TIMESTAMPTZ '2025-06-09 00:00:00+00'),
+fresh AS (SELECT DISTINCT to_timestamp(floor(epoch(e.event_time) / 3600) * 3600) AS produce_hour,
+                 rc.region_id, e.imsi
+          FROM new_events e JOIN region_cells rc ON e.cell_id = rc.cell_id
+          WHERE e.imsi IS NOT NULL)
+SELECT * FROM fresh EXCEPT SELECT * FROM ({PRESENCE_SQL}) p
+"""
+
+EVENT_QUALITY_SUMMARY_SQL = """
+WITH e AS (SELECT *, CAST(DATE '1970-01-01' + CAST(floor(epoch(event_time) / 86400) AS INTEGER) AS DATE)
+                  AS event_date FROM user_events),
+g AS (SELECT event_date, imsi, cell_id, event_time, count(*) AS n FROM e GROUP BY ALL)
+SELECT e.event_date, CAST(count(*) AS BIGINT) AS events,
+  CAST(count(*) FILTER (WHERE e.imsi IS NULL OR e.cell_id IS NULL) AS BIGINT) AS missing_field,
+  CAST(count(*) FILTER (WHERE e.cell_id IS NOT NULL
+                          AND e.cell_id NOT IN (SELECT cell_id FROM cells WHERE cell_id IS NOT NULL))
+       AS BIGINT) AS unknown_cell,
+  CAST(count(*) FILTER (WHERE e.cell_id IS NOT NULL
+                          AND e.cell_id NOT IN (SELECT cell_id FROM region_cells)) AS BIGINT) AS unmapped_cell,
+  CAST(count(*) FILTER (WHERE e.imsi IS NOT NULL
+                          AND e.imsi NOT IN (SELECT imsi FROM user_profiles)) AS BIGINT) AS unprofiled,
+  CAST((SELECT sum(n - 1) FROM g WHERE g.event_date IS NOT DISTINCT FROM e.event_date) AS BIGINT) AS resent
+FROM e GROUP BY e.event_date
+"""
+
+LAST_KNOWN_CELL_SQL = """
+SELECT imsi, arg_max({'c': cell_id}, (event_time, id)).c AS cell_id, max(event_time) AS event_time
+FROM user_events WHERE imsi IS NOT NULL AND event_time IS NOT NULL GROUP BY imsi
+"""
+
+LAST_KNOWN_REGION_SQL = f"""
+SELECT l.imsi, rc.region_id, l.cell_id, l.event_time
+FROM ({LAST_KNOWN_CELL_SQL}) l JOIN region_cells rc ON l.cell_id = rc.cell_id
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdlens.functions.columns import HOUR_TEXT_FORMAT, parse_hour
 from crowdlens.operators import flow as W
 from crowdlens.plans.inputs import presence_from_events, profiles
+from crowdlens.plans.sql_common import PRESENCE_SQL, TRANSITIONS_SQL
 from crowdlens.session import new_work_dir
 from crowdlens.sources.store import write_counted
 
@@ -55,3 +56,77 @@ def region_hour_balance_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_transfer_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return W.region_transfer_counts(presence_from_events(spark, folder))
+
+
+# Reference statements (DuckDB dialect over the stored tables) of what the
+# jobs above return; the tests compare each job with its statement.
+FLOW_TRANSITIONS_SQL = TRANSITIONS_SQL
+
+_FLOW_RANGE = ("produce_hour > TIMESTAMPTZ '2025-06-04 07:00:00+00' "
+               "AND produce_hour <= TIMESTAMPTZ '2025-06-04 10:00:00+00'")
+_FLOW_MEASURES = """
+CAST(count(DISTINCT imsi) AS BIGINT) AS total,
+CAST(count(DISTINCT imsi) FILTER (WHERE gender = 1) AS BIGINT) AS male,
+CAST(count(DISTINCT imsi) FILTER (WHERE gender = 0) AS BIGINT) AS female,
+CAST(count(DISTINCT imsi) FILTER (WHERE age_group = 2) AS BIGINT) AS age_10_20,
+CAST(count(DISTINCT imsi) FILTER (WHERE age_group = 3) AS BIGINT) AS age_20_40,
+CAST(count(DISTINCT imsi) FILTER (WHERE age_group = 4) AS BIGINT) AS age_40_plus
+"""
+_PROFILED_TRANSITIONS = f"""
+SELECT t.*, u.gender, u.age_group FROM ({TRANSITIONS_SQL}) t JOIN user_profiles u ON t.imsi = u.imsi
+"""
+
+REGION_FLOW_SQL = f"""
+WITH regions_in AS (
+  SELECT DISTINCT region_id FROM ({PRESENCE_SQL}) p
+  WHERE produce_hour BETWEEN TIMESTAMPTZ '2025-06-04 07:00:00+00' AND TIMESTAMPTZ '2025-06-04 10:00:00+00'),
+keys AS (SELECT region_id, unnest(['inflow', 'outflow']) AS flow_type FROM regions_in),
+m AS (SELECT region_id, flow_type, {_FLOW_MEASURES} FROM ({_PROFILED_TRANSITIONS}) t
+      WHERE {_FLOW_RANGE} GROUP BY region_id, flow_type)
+SELECT k.region_id, k.flow_type, coalesce(total, 0) AS total, coalesce(male, 0) AS male,
+       coalesce(female, 0) AS female, coalesce(age_10_20, 0) AS age_10_20,
+       coalesce(age_20_40, 0) AS age_20_40, coalesce(age_40_plus, 0) AS age_40_plus
+FROM keys k LEFT JOIN m ON k.region_id = m.region_id AND k.flow_type = m.flow_type
+"""
+
+HOURLY_REGION_FLOW_SQL = f"""
+SELECT produce_hour, region_id, flow_type, {_FLOW_MEASURES}
+FROM ({_PROFILED_TRANSITIONS}) t WHERE {_FLOW_RANGE}
+GROUP BY produce_hour, region_id, flow_type
+"""
+
+DAILY_REGION_FLOW_SQL = f"""
+SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch(produce_hour) / 86400) AS INTEGER) AS DATE)
+         AS analysis_date, region_id, flow_type, gender, age_group,
+       CAST(count(DISTINCT imsi) AS BIGINT) AS user_count
+FROM ({_PROFILED_TRANSITIONS}) t
+GROUP BY ALL
+"""
+
+REGION_HOUR_BALANCE_SQL = f"""
+WITH p AS ({PRESENCE_SQL}),
+bounds AS (SELECT min(produce_hour) AS first_h, max(produce_hour) AS last_h FROM p),
+sizes AS (SELECT produce_hour, region_id, count(*) AS n FROM p GROUP BY ALL),
+t AS ({TRANSITIONS_SQL}),
+moves AS (SELECT produce_hour, region_id, count(*) FILTER (WHERE flow_type = 'inflow') AS inflow,
+                 count(*) FILTER (WHERE flow_type = 'outflow') AS outflow FROM t GROUP BY ALL),
+keys AS (SELECT produce_hour, region_id FROM sizes
+         UNION SELECT produce_hour + INTERVAL 1 HOUR, region_id FROM sizes)
+SELECT k.produce_hour, k.region_id, CAST(coalesce(prev.n, 0) AS BIGINT) AS previous,
+       CAST(coalesce(m.inflow, 0) AS BIGINT) AS inflow, CAST(coalesce(m.outflow, 0) AS BIGINT) AS outflow,
+       CAST(coalesce(cur.n, 0) AS BIGINT) AS current
+FROM keys k CROSS JOIN bounds b
+LEFT JOIN sizes cur ON cur.produce_hour = k.produce_hour AND cur.region_id = k.region_id
+LEFT JOIN sizes prev ON prev.produce_hour + INTERVAL 1 HOUR = k.produce_hour AND prev.region_id = k.region_id
+LEFT JOIN moves m ON m.produce_hour = k.produce_hour AND m.region_id = k.region_id
+WHERE k.produce_hour > b.first_h AND k.produce_hour <= b.last_h
+"""
+
+REGION_TRANSFER_COUNTS_SQL = f"""
+WITH t AS ({TRANSITIONS_SQL})
+SELECT o.produce_hour, o.region_id AS from_region, i.region_id AS to_region,
+       CAST(count(DISTINCT o.imsi) AS BIGINT) AS users
+FROM t o JOIN t i ON o.produce_hour = i.produce_hour AND o.imsi = i.imsi
+WHERE o.flow_type = 'outflow' AND i.flow_type = 'inflow' AND o.region_id <> i.region_id
+GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdlens.functions.columns import HOUR_KEY_FORMAT, HOUR_TEXT_FORMAT, parse_hour
 from crowdlens.operators import portrait as Q
 from crowdlens.plans.inputs import presence_from_events, profiles, table
+from crowdlens.plans.sql_common import BUCKETS_SQL, CROWD_SQL, PRESENCE_SQL
 
 #: The day reported by the range jobs unless told otherwise.
 REPORT_DAY_START = "2025-06-03 00:00:00"
@@ -82,3 +83,107 @@ def heat_map_job(spark: SparkSession, folder: str, at: str | None = None) -> Dat
 def heat_map_totals_job(spark: SparkSession, folder: str, at: str | None = None) -> DataFrame:
     return Q.heat_map_totals(presence_from_events(spark, folder), profiles(spark, folder),
                              parse_hour(at, HOUR_TEXT_FORMAT))
+
+
+# Reference statements (DuckDB dialect over the stored tables) of what the
+# jobs above return; the tests compare each job with its statement.
+_LEFT_CROWD = f"""
+SELECT p.produce_hour, p.region_id, p.imsi, u.gender, u.age_group, u.imsi AS profiled
+FROM ({PRESENCE_SQL}) p LEFT JOIN user_profiles u ON p.imsi = u.imsi
+"""
+_PORTRAIT_COLUMNS = f"""{BUCKETS_SQL},
+CAST(count(profiled) AS BIGINT) AS pepCnt"""
+
+REGION_PORTRAIT_SQL = f"""
+WITH c AS ({_LEFT_CROWD}),
+latest AS (SELECT max(produce_hour) AS h FROM ({PRESENCE_SQL}) p),
+agg AS (SELECT region_id AS regionId, {_PORTRAIT_COLUMNS}
+        FROM c, latest WHERE c.produce_hour = latest.h GROUP BY region_id)
+SELECT regionId, CAST(NULL AS VARCHAR) AS regionName, man, women, age_10_20, age_20_40, age_40,
+       pepCnt, man + women + age_10_20 + age_20_40 + age_40 AS bucketSum
+FROM agg
+"""
+
+HOURLY_REGION_PORTRAIT_SQL = f"""
+WITH agg AS (SELECT produce_hour, region_id, {_PORTRAIT_COLUMNS}
+             FROM ({_LEFT_CROWD}) c GROUP BY produce_hour, region_id)
+SELECT *, man + women + age_10_20 + age_20_40 + age_40 AS bucketSum FROM agg
+"""
+
+GENDER_AGE_COUNTS_SQL = f"""
+SELECT produce_hour, region_id, gender, age_group, CAST(count(*) AS BIGINT) AS count
+FROM ({CROWD_SQL}) c GROUP BY produce_hour, region_id, gender, age_group
+"""
+
+USER_COUNT_SQL = f"""
+SELECT produce_hour, region_id, CAST(pid AS INTEGER) AS portrait_id,
+       CAST(count(*) FILTER (WHERE gender = pid OR age_group = pid) AS BIGINT) AS cnt
+FROM ({_LEFT_CROWD}) c, (SELECT unnest([0, 1, 2, 3, 4]) AS pid) ids
+GROUP BY produce_hour, region_id, pid
+"""
+
+USER_LIST_SQL = f"""
+SELECT produce_hour, region_id, CAST(pid AS INTEGER) AS portrait_id,
+       CAST(count(*) FILTER (WHERE gender = pid OR age_group = pid) AS BIGINT) AS cnt,
+       coalesce(list_sort(list(imsi) FILTER (WHERE gender = pid OR age_group = pid)), []) AS user_list
+FROM ({_LEFT_CROWD}) c, (SELECT unnest([0, 1, 2, 3, 4]) AS pid) ids
+GROUP BY produce_hour, region_id, pid
+"""
+
+_RANGE = ("produce_hour BETWEEN TIMESTAMPTZ '2025-06-03 00:00:00+00' "
+          "AND TIMESTAMPTZ '2025-06-03 23:00:00+00'")
+_RANGE_MEMBERS = f"""
+SELECT DISTINCT m.region_id, m.imsi, u.gender, u.age_group, u.imsi AS profiled
+FROM (SELECT DISTINCT region_id, imsi FROM ({PRESENCE_SQL}) p WHERE {_RANGE}) m
+LEFT JOIN user_profiles u ON m.imsi = u.imsi
+"""
+
+RANGE_PORTRAIT_COUNTS_SQL = f"""
+SELECT region_id, {_PORTRAIT_COLUMNS} FROM ({_RANGE_MEMBERS}) c GROUP BY region_id
+"""
+
+PORTRAIT_SHARES_SQL = f"""
+WITH r AS ({RANGE_PORTRAIT_COUNTS_SQL}),
+u AS (UNPIVOT r ON man, women, age_10_20, age_20_40, age_40 INTO NAME bucket VALUE cnt)
+SELECT region_id, bucket, CAST(cnt AS BIGINT) AS cnt,
+       CASE WHEN pepCnt = 0 THEN NULL ELSE cnt / pepCnt END AS share
+FROM u
+"""
+
+RANGE_USER_COUNT_SQL = f"""
+SELECT region_id, CAST(pid AS INTEGER) AS portrait_id,
+       CAST(count(*) FILTER (WHERE gender = pid OR age_group = pid) AS BIGINT) AS cnt
+FROM ({_RANGE_MEMBERS}) c, (SELECT unnest([0, 1, 2, 3, 4]) AS pid) ids
+GROUP BY region_id, pid
+"""
+
+RANGE_USER_DETAIL_SQL = f"""
+SELECT DISTINCT m.region_id, m.imsi, u.gender, u.age_group
+FROM (SELECT DISTINCT region_id, imsi FROM ({PRESENCE_SQL}) p
+      WHERE produce_hour BETWEEN TIMESTAMPTZ '2025-06-04 00:00:00+00'
+                             AND TIMESTAMPTZ '2025-06-04 23:00:00+00') m
+JOIN user_profiles u ON m.imsi = u.imsi
+WHERE u.gender IN (0) AND u.age_group IN (3, 4)
+"""
+
+REGION_GEOMETRY_SQL = """
+SELECT region_id, region_name,
+       CASE WHEN center_longitude IS NOT NULL AND center_latitude IS NOT NULL
+            THEN [CAST(center_longitude AS VARCHAR), CAST(center_latitude AS VARCHAR)] END AS center,
+       list_transform(string_split(boundary, ';'), lambda x: string_split(x, ',')) AS boundary
+FROM regions
+"""
+
+HEAT_MAP_SQL = f"""
+WITH latest AS (SELECT max(produce_hour) AS h FROM ({PRESENCE_SQL}) p),
+counts AS (SELECT region_id, CAST(count(*) AS BIGINT) AS pepCnt FROM ({CROWD_SQL}) c, latest
+           WHERE c.produce_hour = latest.h GROUP BY region_id)
+SELECT c.region_id AS regionId, c.pepCnt, g.center, g.boundary
+FROM counts c LEFT JOIN ({REGION_GEOMETRY_SQL}) g ON c.region_id = g.region_id
+ORDER BY regionId
+"""
+
+HEAT_MAP_TOTALS_SQL = f"""
+WITH latest AS (SELECT max(produce_hour) AS h FROM ({PRESENCE_SQL}) p)
+SELECT {BUCKETS_SQL} FROM ({CROWD_SQL}) c, latest WHERE c.produce_hour = latest.h
+"""

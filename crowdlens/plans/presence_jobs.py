@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdlens import schemas
-from crowdlens.functions.columns import parse_hour, previous_full_hour, ts_lit, utc_date
+from crowdlens.functions.columns import parse_hour, previous_full_hour, ts_lit
 from crowdlens.operators import presence as P
 from crowdlens.plans.inputs import presence_from_events, profiles, table
+from crowdlens.plans.sql_common import PRESENCE_SQL
 from crowdlens.session import new_work_dir
 from crowdlens.sources.store import insert_new, read_if_exists
 
@@ -92,6 +93,37 @@ def user_dwell_hours_job(spark: SparkSession, folder: str) -> DataFrame:
     return P.user_dwell_hours(presence_from_events(spark, folder))
 
 
-__all__ = ["store_presence", "read_presence", "hourly_presence_job", "aggregate_hour",
-           "aggregate_hour_job", "latest_hour_job", "hourly_headcount_job",
-           "daily_region_visitors_job", "user_dwell_hours_job", "utc_date"]
+
+# Reference statements (DuckDB dialect over the stored tables) of what the
+# jobs above return; the tests compare each job with its statement.
+HOURLY_PRESENCE_SQL = PRESENCE_SQL
+
+AGGREGATE_HOUR_SQL = f"""
+SELECT * FROM ({PRESENCE_SQL}) p
+WHERE produce_hour = TIMESTAMPTZ '2025-06-05 18:00:00+00'
+"""
+
+LATEST_HOUR_SQL = f"SELECT max(produce_hour) AS produce_hour FROM ({PRESENCE_SQL}) p HAVING count(*) > 0"
+
+HOURLY_HEADCOUNT_SQL = f"""
+SELECT p.produce_hour, p.region_id, CAST(count(*) AS BIGINT) AS users,
+       CAST(count(u.imsi) AS BIGINT) AS profiled,
+       CAST(count(*) - count(u.imsi) AS BIGINT) AS unprofiled
+FROM ({PRESENCE_SQL}) p LEFT JOIN user_profiles u ON p.imsi = u.imsi
+GROUP BY p.produce_hour, p.region_id
+"""
+
+DAILY_REGION_VISITORS_SQL = f"""
+WITH d AS (SELECT DISTINCT CAST(DATE '1970-01-01' + CAST(floor(epoch(produce_hour) / 86400) AS INTEGER)
+                                AS DATE) AS visit_date, region_id, imsi FROM ({PRESENCE_SQL}) p)
+SELECT d.visit_date, d.region_id, CAST(count(*) AS BIGINT) AS visitors,
+       CAST(count(u.imsi) AS BIGINT) AS profiled_visitors
+FROM d LEFT JOIN user_profiles u ON d.imsi = u.imsi
+GROUP BY d.visit_date, d.region_id
+"""
+
+USER_DWELL_HOURS_SQL = f"""
+SELECT imsi, region_id, CAST(count(DISTINCT produce_hour) AS BIGINT) AS hours,
+       min(produce_hour) AS first_hour, max(produce_hour) AS last_hour
+FROM ({PRESENCE_SQL}) p GROUP BY imsi, region_id
+"""

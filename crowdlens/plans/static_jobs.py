@@ -64,3 +64,17 @@ def create_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     """Create the database and its seven tables in a work folder and list them
     with their row counts after linking the folder's stored tables."""
     return create_tables(spark, "crowd", new_work_dir(spark, "warehouse"), folder)
+
+
+# Reference statements (DuckDB dialect over the stored tables) of what the
+# jobs above return; the tests compare each job with its statement.
+PROFILE_AGE_RECODE_SQL = """
+WITH r AS (SELECT imsi, gender, age_group AS stored,
+  CAST(CASE WHEN age_group BETWEEN 1 AND 4 THEN age_group
+            WHEN age_group BETWEEN 5 AND 9 THEN 1
+            WHEN age_group BETWEEN 10 AND 19 THEN 2
+            WHEN age_group BETWEEN 20 AND 39 THEN 3
+            WHEN age_group BETWEEN 40 AND 150 THEN 4 END AS INTEGER) AS age_group
+  FROM user_profiles)
+SELECT imsi, gender, age_group, age_group IS DISTINCT FROM stored AS recoded FROM r
+"""
