@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,10 +126,11 @@ def test_malformed_file_is_refused_whole(spark, scratch_dir):
 def test_decimal_rounding_half_away_from_zero(spark):
     lines = fixture.lines_frame(spark, {"static/cell_loc.txt": [
         "1|23.123456785|113.1234567849999", "2|-0.000000005|-113.99999999999", "3|+1|0"]})
-    rows = {r.cell_id: (format(r.latitude, "f"), format(r.longitude, "f"))
+    rows = {r.cell_id: (r.latitude, r.longitude)
             for r in static.well_formed_rows(lines, "static/cell_loc.txt", "cells").collect()}
-    assert rows == {"1": ("23.12345679", "113.12345678"), "2": ("-0.00000001", "-114.00000000"),
-                    "3": ("1.00000000", "0.00000000")}
+    expected = {"1": ("23.12345679", "113.12345678"), "2": ("-0.00000001", "-114.00000000"),
+                "3": ("1.00000000", "0.00000000")}
+    assert rows == {k: (Decimal(a), Decimal(b)) for k, (a, b) in expected.items()}
 
 
 def test_epoch_edges(spark):
