@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed from both ends of a delivered line: space, tab, CR, LF.
-_EDGE_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
+EDGE_WHITESPACE = " \t\r\n"
 # An integer as delivered: optional sign, ASCII digits.
 INT_TEXT = r"^[+-]?[0-9]+$"
 # A plain decimal as delivered: optional sign, digits, optional fraction.
@@ -26,8 +26,8 @@ SECONDS_PER_DAY = 86400
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove spaces, tabs, CRs and LFs at both ends (Spark's trim keeps tabs)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_WS, "")
+    """Remove spaces, tabs, CRs and LFs at both ends (plain trim keeps tabs)."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(EDGE_WHITESPACE))
 
 
 def split_fields(col: Column | str, sep: str = "|") -> Column:

@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdlens.functions.bitmaps import set_bit_positions
 from crowdlens.functions.columns import PORTRAIT_IDS
 from crowdlens.operators.presence import presence_in_hours
 from crowdlens.sources.numbering import dense_numbers
@@ -86,16 +87,10 @@ def bitmap_user_count(presence_bm: DataFrame, portrait_bm: DataFrame,
 
 
 def bitmap_members(bitmaps: DataFrame, keys: list[str]) -> DataFrame:
-    """Expand bitmaps into (keys..., user_no): non-zero bytes first, then
-    their set bits, all with built-in expressions."""
-    nonzero = F.filter(F.sequence(F.lit(0), F.lit(BUCKET_BITS // 8 - 1)),
-                       lambda i: F.substring(F.col("bitmap"), i + 1, 1) != F.lit(bytearray(b"\x00")))
-    by_byte = bitmaps.select(*keys, "bucket_no", "bitmap", F.explode(nonzero).alias("_byte"))
-    value = F.conv(F.hex(F.expr("substring(bitmap, _byte + 1, 1)")), 16, 10).cast("int")
-    bits = F.filter(F.sequence(F.lit(0), F.lit(7)), lambda b: F.getbit(value, b) == 1)
-    with_bits = by_byte.select(*keys, "bucket_no", "_byte", F.explode(bits).alias("_bit"))
-    user_no = ((F.col("bucket_no") - 1) * BUCKET_BITS + F.col("_byte") * 8 + F.col("_bit") + 1)
-    return with_bits.select(*keys, user_no.cast("bigint").alias("user_no"))
+    """Expand bitmaps into (keys..., user_no), one row per set bit."""
+    bits = bitmaps.select(*keys, "bucket_no", F.explode(set_bit_positions("bitmap")).alias("_q"))
+    user_no = (F.col("bucket_no") - 1) * BUCKET_BITS + F.col("_q") + 1
+    return bits.select(*keys, user_no.cast("bigint").alias("user_no"))
 
 
 def bitmap_user_list(presence_bm: DataFrame, portrait_bm: DataFrame, dictionary: DataFrame,

@@ -51,9 +51,10 @@ def late_event_backfill_job(spark: SparkSession, folder: str,
     returned.
     """
     until = parse_hour(processed_until, HOUR_TEXT_FORMAT)
-    new_events = signal.parse_signal_lines(table(spark, folder, "signal_lines"))
-    hours = backfill.affected_hours(new_events, until)
     target = new_work_dir(spark, "presence-backfill")
+    new_events = checkpointed(signal.parse_signal_lines(table(spark, folder, "signal_lines"))
+                              .select("imsi", "cell_id", "event_time"))
+    hours = backfill.affected_hours(new_events, until)
     events = table(spark, folder, "user_events")
     region_cells = table(spark, folder, "region_cells")
     if hours:
