@@ -28,15 +28,25 @@ from crowdlens.operators.presence import presence_in_hours
 FLOW_TYPES = ("inflow", "outflow")
 
 
+def _bound(value, presence: DataFrame, agg) -> F.Column:
+    """A horizon bound: a given hour, else a scalar subquery over presence."""
+    if value is not None:
+        return ts_lit(value)
+    return presence.select(agg("produce_hour")).scalar()
+
+
 def flow_transitions(presence: DataFrame, start: datetime | None = None,
-                     end: datetime | None = None) -> DataFrame:
+                     end: datetime | None = None, first: datetime | None = None,
+                     last: datetime | None = None) -> DataFrame:
     """One row per (produce_hour, region_id, imsi) arrival or departure.
 
     ``start`` and ``end`` narrow the reported hours to start < h <= end; only
     presence of hours start..end is read, since h - 1 hour >= start there.
+    ``first`` and ``last`` are the horizon of all presence; when not given
+    they are taken from ``presence`` itself.
     """
-    first = presence.select(F.min("produce_hour")).scalar()
-    last = presence.select(F.max("produce_hour")).scalar()
+    first = _bound(first, presence, F.min)
+    last = _bound(last, presence, F.max)
     rows = presence_in_hours(presence, start, end).select("produce_hour", "region_id", "imsi")
     w = Window.partitionBy("region_id", "imsi").orderBy("produce_hour")
     h = F.col("produce_hour")
@@ -65,13 +75,14 @@ def _flow_bucket_aggs() -> list:
 
 
 def region_flow(presence: DataFrame, profiles: DataFrame, start: datetime,
-                end: datetime) -> DataFrame:
+                end: datetime, first: datetime | None = None,
+                last: datetime | None = None) -> DataFrame:
     """Distinct profiled users flowing in and out of each region over a range.
 
     Every region with presence in start..end gets an 'inflow' and an
     'outflow' row, zeros when nobody moved.
     """
-    moved = (crowd(flow_transitions(presence, start, end), profiles)
+    moved = (crowd(flow_transitions(presence, start, end, first, last), profiles)
              .dropDuplicates(["region_id", "flow_type", "imsi"])
              .groupBy("region_id", "flow_type").agg(*_flow_bucket_aggs()))
     keys = (presence_in_hours(presence, start, end).select("region_id").distinct()
@@ -83,15 +94,17 @@ def region_flow(presence: DataFrame, profiles: DataFrame, start: datetime,
 
 
 def hourly_region_flow(presence: DataFrame, profiles: DataFrame, start: datetime,
-                       end: datetime) -> DataFrame:
+                       end: datetime, first: datetime | None = None,
+                       last: datetime | None = None) -> DataFrame:
     """region_flow's measures for each hour start < h <= end that has movers."""
-    return (crowd(flow_transitions(presence, start, end), profiles)
+    return (crowd(flow_transitions(presence, start, end, first, last), profiles)
             .groupBy("produce_hour", "region_id", "flow_type").agg(*_flow_bucket_aggs()))
 
 
-def daily_region_flow(presence: DataFrame, profiles: DataFrame) -> DataFrame:
+def daily_region_flow(presence: DataFrame, profiles: DataFrame, first: datetime | None = None,
+                      last: datetime | None = None) -> DataFrame:
     """Distinct profiled users per UTC day, region, direction, gender and age."""
-    return (crowd(flow_transitions(presence), profiles)
+    return (crowd(flow_transitions(presence, first=first, last=last), profiles)
             .select(utc_date("produce_hour").alias("analysis_date"), "region_id", "flow_type",
                     "gender", "age_group", "imsi")
             .dropDuplicates(["analysis_date", "region_id", "flow_type", "imsi"])
@@ -99,16 +112,17 @@ def daily_region_flow(presence: DataFrame, profiles: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("user_count")))
 
 
-def region_hour_balance(presence: DataFrame) -> DataFrame:
+def region_hour_balance(presence: DataFrame, first: datetime | None = None,
+                        last: datetime | None = None) -> DataFrame:
     """previous + inflow - outflow = current, per region and hour of the horizon.
 
     Crowd sizes and transition counts are aggregated to (hour, region) first;
     only those small tables are combined.
     """
-    first = presence.select(F.min("produce_hour")).scalar()
-    last = presence.select(F.max("produce_hour")).scalar()
+    first_c = _bound(first, presence, F.min)
+    last_c = _bound(last, presence, F.max)
     sizes = presence.groupBy("produce_hour", "region_id").agg(F.count(F.lit(1)).alias("n"))
-    moves = (flow_transitions(presence)
+    moves = (flow_transitions(presence, first=first, last=last)
              .groupBy("produce_hour", "region_id")
              .agg(F.count_if(F.col("flow_type") == "inflow").alias("inflow"),
                   F.count_if(F.col("flow_type") == "outflow").alias("outflow")))
@@ -117,7 +131,7 @@ def region_hour_balance(presence: DataFrame) -> DataFrame:
     prev = sizes.select(plus_hours("produce_hour", 1).alias("produce_hour"), "region_id",
                         F.lit(0).cast("bigint").alias("current"), F.col("n").alias("previous"))
     both = (cur.unionByName(prev)
-            .where((F.col("produce_hour") > first) & (F.col("produce_hour") <= last))
+            .where((F.col("produce_hour") > first_c) & (F.col("produce_hour") <= last_c))
             .groupBy("produce_hour", "region_id")
             .agg(F.sum("previous").alias("previous"), F.sum("current").alias("current")))
     return (both.join(moves, ["produce_hour", "region_id"], "left")
@@ -126,12 +140,13 @@ def region_hour_balance(presence: DataFrame) -> DataFrame:
                     F.col("inflow").cast("bigint"), F.col("outflow").cast("bigint"), "current"))
 
 
-def region_transfer_counts(presence: DataFrame) -> DataFrame:
+def region_transfer_counts(presence: DataFrame, first: datetime | None = None,
+                           last: datetime | None = None) -> DataFrame:
     """Origin-destination counts: subscribers leaving one region and entering
     another in the same hour. The pairing is an equi-join of one hour's
     departures and arrivals on (hour, subscriber), so the pairs of one key are
     bounded by the regions one subscriber touches in one hour."""
-    t = flow_transitions(presence)
+    t = flow_transitions(presence, first=first, last=last)
     outs = t.where(F.col("flow_type") == "outflow").select(
         "produce_hour", "imsi", F.col("region_id").alias("from_region"))
     ins = t.where(F.col("flow_type") == "inflow").select(

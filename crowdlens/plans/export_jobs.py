@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import HOUR_TEXT_FORMAT, parse_hour
 from crowdlens.operators import portrait as Q
 from crowdlens.operators.presence import latest_hour_value
 from crowdlens.plans import flow_jobs, portrait_jobs
-from crowdlens.plans.inputs import presence_from_events, profiles, table
+from crowdlens.plans.inputs import profiles, table
 from crowdlens.session import checkpointed, new_work_dir
 from crowdlens.sources import export as X
 
@@ -44,10 +43,8 @@ def export_flow_json_job(spark: SparkSession, folder: str, out: str | None = Non
 def export_heat_map_json_job(spark: SparkSession, folder: str, at: str | None = None,
                              out: str | None = None) -> DataFrame:
     """The heat map and its bucket totals as one document."""
-    presence = presence_from_events(spark, folder)
-    h = parse_hour(at, HOUR_TEXT_FORMAT)
-    hour = F.lit(h) if h is not None else latest_hour_value(presence)
-    now = presence.where(F.col("produce_hour") == hour)
+    presence = portrait_jobs.at_hour(spark, folder, at)
+    now = presence.where(F.col("produce_hour") == latest_hour_value(presence))
     per_region = (Q.crowd(now, profiles(spark, folder))
                   .withColumn("_profiled", F.lit(True))
                   .groupBy("region_id").agg(*Q.portrait_aggs()))

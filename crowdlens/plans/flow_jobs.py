@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.functions.columns import HOUR_TEXT_FORMAT, parse_hour
 from crowdlens.operators import flow as W
-from crowdlens.plans.inputs import presence_from_events, profiles
+from crowdlens.plans.inputs import presence_bounds, presence_from_events, profiles
 from crowdlens.plans.sql_common import PRESENCE_SQL, TRANSITIONS_SQL
-from crowdlens.session import new_work_dir
+from crowdlens.session import checkpointed, new_work_dir
 from crowdlens.sources.store import write_counted
 
 #: The morning window reported by the range flow jobs unless told otherwise.
@@ -16,22 +16,34 @@ FLOW_START = "2025-06-04 07:00:00"
 FLOW_END = "2025-06-04 10:00:00"
 
 
+def _horizon(spark: SparkSession, folder: str):
+    """All of presence, materialised once, with its first and last hour."""
+    full = checkpointed(presence_from_events(spark, folder))
+    first, last = presence_bounds(full)
+    return full, first, last
+
+
 def flow_transitions_job(spark: SparkSession, folder: str, start: str | None = None,
                          end: str | None = None) -> DataFrame:
-    return W.flow_transitions(presence_from_events(spark, folder),
-                              parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT))
+    s, e = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
+    first, last = presence_bounds(presence_from_events(spark, folder))
+    return W.flow_transitions(presence_from_events(spark, folder, s, e), s, e, first, last)
 
 
 def region_flow_job(spark: SparkSession, folder: str, start: str = FLOW_START,
                     end: str = FLOW_END) -> DataFrame:
-    return W.region_flow(presence_from_events(spark, folder), profiles(spark, folder),
-                         parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT))
+    s, e = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
+    first, last = presence_bounds(presence_from_events(spark, folder))
+    return W.region_flow(presence_from_events(spark, folder, s, e), profiles(spark, folder),
+                         s, e, first, last)
 
 
 def hourly_region_flow_job(spark: SparkSession, folder: str, start: str = FLOW_START,
                            end: str = FLOW_END) -> DataFrame:
-    return W.hourly_region_flow(presence_from_events(spark, folder), profiles(spark, folder),
-                                parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT))
+    s, e = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
+    first, last = presence_bounds(presence_from_events(spark, folder))
+    return W.hourly_region_flow(presence_from_events(spark, folder, s, e), profiles(spark, folder),
+                                s, e, first, last)
 
 
 def write_daily_region_flow(flow: DataFrame, target: str) -> int:
@@ -44,18 +56,19 @@ def write_daily_region_flow(flow: DataFrame, target: str) -> int:
 def daily_region_flow_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Fill the daily flow table over the whole horizon and return it."""
     target = target or new_work_dir(spark, "daily-flow")
-    flow = W.daily_region_flow(presence_from_events(spark, folder), profiles(spark, folder))
+    full, first, last = _horizon(spark, folder)
+    flow = W.daily_region_flow(full, profiles(spark, folder), first, last)
     write_daily_region_flow(flow, target)
     return spark.read.parquet(target).select(
         "analysis_date", "region_id", "flow_type", "gender", "age_group", "user_count")
 
 
 def region_hour_balance_job(spark: SparkSession, folder: str) -> DataFrame:
-    return W.region_hour_balance(presence_from_events(spark, folder))
+    return W.region_hour_balance(*_horizon(spark, folder))
 
 
 def region_transfer_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return W.region_transfer_counts(presence_from_events(spark, folder))
+    return W.region_transfer_counts(*_horizon(spark, folder))
 
 
 # Reference statements (DuckDB dialect over the stored tables) of what the

@@ -1,21 +1,41 @@
-"""Inputs shared by the jobs, read from a folder of stored tables."""
+"""Inputs shared by the jobs, read from a folder of stored tables.
+
+Presence is derived from the stored sightings. When a job needs only some
+hours, the hour range is turned into an event-time range before the join,
+so the filter reaches the Parquet scan (row groups outside it are skipped)
+instead of running on the derived hour after the join.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crowdlens.operators.presence import hourly_presence
 from crowdlens.tables import read_table
 
+HOUR = timedelta(hours=1)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def presence_from_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Presence derived from the stored sightings and the cell-to-region bridge."""
-    return hourly_presence(table(spark, folder, "user_events"),
-                           table(spark, folder, "region_cells"))
+def presence_from_events(spark: SparkSession, folder: str, start: datetime | None = None,
+                         end: datetime | None = None) -> DataFrame:
+    """Presence of the hours start..end (both included; open when None)."""
+    return hourly_presence(table(spark, folder, "user_events"), table(spark, folder, "region_cells"),
+                           start, end + HOUR if end is not None else None)
+
+
+def presence_bounds(presence: DataFrame) -> tuple[datetime | None, datetime | None]:
+    """First and last hour of presence, from one two-value aggregate."""
+    row = presence.agg(F.min(F.unix_seconds("produce_hour")).alias("a"),
+                       F.max(F.unix_seconds("produce_hour")).alias("b")).first()
+    to_dt = (lambda s: None if s is None else datetime.fromtimestamp(s, tz=timezone.utc))
+    return to_dt(row["a"]), to_dt(row["b"])
 
 
 def profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.functions.columns import HOUR_KEY_FORMAT, HOUR_TEXT_FORMAT, parse_hour
 from crowdlens.operators import portrait as Q
-from crowdlens.plans.inputs import presence_from_events, profiles, table
+from crowdlens.plans.inputs import presence_bounds, presence_from_events, profiles, table
 from crowdlens.plans.sql_common import BUCKETS_SQL, CROWD_SQL, PRESENCE_SQL
 
 #: The day reported by the range jobs unless told otherwise.
@@ -20,8 +20,23 @@ def _hours(start, end):
     return parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
 
 
+def _ranged(spark: SparkSession, folder: str, start, end) -> DataFrame:
+    return presence_from_events(spark, folder, start, end)
+
+
+def at_hour(spark: SparkSession, folder: str, at: str | None) -> DataFrame:
+    """Presence of one hour: the given one, else the newest over all regions.
+    Empty presence stays empty."""
+    hour = parse_hour(at, HOUR_TEXT_FORMAT)
+    if hour is None:
+        hour = presence_bounds(presence_from_events(spark, folder))[1]
+    if hour is None:
+        return presence_from_events(spark, folder)
+    return presence_from_events(spark, folder, hour, hour)
+
+
 def region_portrait_job(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
-    return Q.region_portrait(presence_from_events(spark, folder), profiles(spark, folder), region)
+    return Q.region_portrait(at_hour(spark, folder, None), profiles(spark, folder), region)
 
 
 def hourly_region_portrait_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,20 +51,20 @@ def user_count_job(spark: SparkSession, folder: str, region: str | None = None,
                    hour: str | None = None) -> DataFrame:
     """Counts per (hour, region, portrait id); ``hour`` is 'yyyyMMddHH'."""
     h = parse_hour(hour, HOUR_KEY_FORMAT)
-    return Q.user_count(presence_from_events(spark, folder), profiles(spark, folder), region, h)
+    return Q.user_count(_ranged(spark, folder, h, h), profiles(spark, folder), region, h)
 
 
 def user_list_job(spark: SparkSession, folder: str, region: str | None = None,
                   hour: str | None = None) -> DataFrame:
     """Sorted lists per (hour, region, portrait id); ``hour`` is 'yyyyMMddHH'."""
     h = parse_hour(hour, HOUR_KEY_FORMAT)
-    return Q.user_list(presence_from_events(spark, folder), profiles(spark, folder), region, h)
+    return Q.user_list(_ranged(spark, folder, h, h), profiles(spark, folder), region, h)
 
 
 def range_portrait_counts_job(spark: SparkSession, folder: str, start: str | None = REPORT_DAY_START,
                               end: str | None = REPORT_DAY_END) -> DataFrame:
     s, e = _hours(start, end)
-    return Q.range_portrait_counts(presence_from_events(spark, folder), profiles(spark, folder), s, e)
+    return Q.range_portrait_counts(_ranged(spark, folder, s, e), profiles(spark, folder), s, e)
 
 
 def portrait_shares_job(spark: SparkSession, folder: str, start: str | None = REPORT_DAY_START,
@@ -60,14 +75,14 @@ def portrait_shares_job(spark: SparkSession, folder: str, start: str | None = RE
 def range_user_count_job(spark: SparkSession, folder: str, start: str | None = REPORT_DAY_START,
                          end: str | None = REPORT_DAY_END) -> DataFrame:
     s, e = _hours(start, end)
-    return Q.range_user_count(presence_from_events(spark, folder), profiles(spark, folder), s, e)
+    return Q.range_user_count(_ranged(spark, folder, s, e), profiles(spark, folder), s, e)
 
 
 def range_user_detail_job(spark: SparkSession, folder: str, start: str | None = DETAIL_DAY_START,
                           end: str | None = DETAIL_DAY_END, genders=(0,),
                           age_groups=(3, 4)) -> DataFrame:
     s, e = _hours(start, end)
-    return Q.range_user_detail(presence_from_events(spark, folder), profiles(spark, folder),
+    return Q.range_user_detail(_ranged(spark, folder, s, e), profiles(spark, folder),
                                s, e, genders, age_groups)
 
 
@@ -76,12 +91,12 @@ def region_geometry_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heat_map_job(spark: SparkSession, folder: str, at: str | None = None) -> DataFrame:
-    return Q.heat_map(presence_from_events(spark, folder), profiles(spark, folder),
+    return Q.heat_map(at_hour(spark, folder, at), profiles(spark, folder),
                       table(spark, folder, "regions"), parse_hour(at, HOUR_TEXT_FORMAT))
 
 
 def heat_map_totals_job(spark: SparkSession, folder: str, at: str | None = None) -> DataFrame:
-    return Q.heat_map_totals(presence_from_events(spark, folder), profiles(spark, folder),
+    return Q.heat_map_totals(at_hour(spark, folder, at), profiles(spark, folder),
                              parse_hour(at, HOUR_TEXT_FORMAT))
 
 

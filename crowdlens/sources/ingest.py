@@ -21,10 +21,18 @@ from crowdlens.sources.signal import (
 )
 from crowdlens.sources.store import read_if_exists, write_counted
 
-INGEST_LOG = T.StructType([T.StructField("file_name", T.StringType(), False)])
+INGEST_LOG = T.StructType([T.StructField("file_name", T.StringType(), False),
+                           T.StructField("max_id", T.LongType())])
 EVENT_COLUMNS = ["id", "imsi", "cell_id", "event_time"]
 
 
+def id_high_water(spark: SparkSession, log: DataFrame, stored_events: DataFrame) -> int:
+    """The greatest id handed out so far: from the ingest log when it holds
+    one, else (first delivery only) from a scan of the stored ids."""
+    logged = log.agg(F.max("max_id")).first()[0]
+    return int(logged) if logged is not None else stored_max_id(stored_events)
+
+
 def stored_max_id(*tables: DataFrame) -> int:
     """The greatest id over the given sighting tables, 0 when all are empty."""
     best = 0
@@ -40,16 +48,16 @@ def ingest_signal_files(spark: SparkSession, lines: DataFrame, stored_events: Da
     """Append the accepted lines of files not ingested yet; return the rows
     appended by this run and their number.
 
-    ``stored_events`` are the sightings stored before this delivery;
+    ``stored_events`` are the sightings stored before the first delivery;
     ``target`` is where new sightings are appended (it may already hold
     earlier deliveries), ``quarantine`` takes refused lines and ``log`` the
-    names of ingested files.
+    names of ingested files with the id high-water mark after each run, so
+    later runs never rescan the stored ids. One writer per table is assumed.
     """
     done = read_if_exists(spark, log, INGEST_LOG)
     fresh = lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
     classified = checkpointed(classify_lines(distinct_lines(fresh)))
-    appended = read_if_exists(spark, target, stored_events.schema)
-    base = stored_max_id(stored_events, appended)
+    base = id_high_water(spark, done, stored_events)
     accepted = classified.where(F.col("status") == ACCEPTED).select(*LINE_KEYS, "imsi", "cell_id",
                                                                     "event_time")
     numbered = dense_numbers(accepted, LINE_KEYS, start=base + 1, out="id")
@@ -57,6 +65,7 @@ def ingest_signal_files(spark: SparkSession, lines: DataFrame, stored_events: Da
                       partition_by=["event_date"], sort_within=["event_time"])
     write_counted(classified.where(F.col("status").isin(BAD_FIELD_COUNT, BAD_TIMESTAMP))
                   .select(*LINE_KEYS, "line", F.col("status").alias("reason")), quarantine, "append")
-    write_counted(classified.select("file_name").distinct(), log, "append")
+    write_counted(classified.select("file_name").distinct()
+                  .withColumn("max_id", F.lit(base + n).cast("bigint")), log, "append")
     result = spark.read.parquet(target).where(F.col("id") > F.lit(base)).select(*EVENT_COLUMNS)
     return result, n

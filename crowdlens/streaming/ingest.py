@@ -11,7 +11,7 @@ duplicates a line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.sources.ingest import EVENT_COLUMNS, stored_max_id
@@ -26,19 +26,30 @@ from crowdlens.streaming.batches import batch_path, read_batches, write_batch
 def start_stream_ingest(spark: SparkSession, lines: DataFrame, stored_events: DataFrame,
                         target: str, quarantine: str, checkpoint: str,
                         available_now: bool = True, processing_time: str = "1 minute"):
-    """Start the ingestion stream; returns the StreamingQuery."""
+    """Start the ingestion stream; returns the StreamingQuery.
+
+    Each batch records the id high-water mark after it; batch n starts
+    above the marks of earlier batches, and only the very first batch scans
+    the stored ids.
+    """
+    marks = f"{target}_id_marks"
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(distinct_lines(batch)).persist()
         try:
-            earlier = read_batches(spark, target, before=batch_id)
-            tables = [stored_events] + ([earlier] if earlier is not None else [])
-            base = stored_max_id(*tables)
+            earlier = read_batches(spark, marks, before=batch_id)
+            logged = None if earlier is None else earlier.agg(F.max("max_id")).first()[0]
+            base = int(logged) if logged is not None else stored_max_id(stored_events)
             accepted = classified.where(F.col("status") == ACCEPTED).select(
                 *LINE_KEYS, "imsi", "cell_id", "event_time")
             numbered = dense_numbers(accepted, LINE_KEYS, start=base + 1, out="id")
-            (with_event_date(numbered.select(*EVENT_COLUMNS)).write.mode("overwrite")
+            obs = Observation()
+            (with_event_date(numbered.select(*EVENT_COLUMNS))
+             .observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
              .partitionBy("event_date").parquet(batch_path(target, batch_id)))
+            added = int(obs.get.get("rows", 0) or 0)
+            write_batch(spark.range(1).select(F.lit(base + added).cast("bigint").alias("max_id")),
+                        marks, batch_id)
             write_batch(classified.where(F.col("status").isin(BAD_FIELD_COUNT, BAD_TIMESTAMP))
                         .select(*LINE_KEYS, "line", F.col("status").alias("reason")),
                         quarantine, batch_id)
