@@ -24,6 +24,6 @@ def last_known_cell(events: DataFrame, order_cols: tuple[str, ...] = ("event_tim
 
 def last_known_region(events: DataFrame, region_cells: DataFrame) -> DataFrame:
     """The regions holding each subscriber's latest cell (none when unmapped)."""
-    bridge = sized_broadcast(region_cells.select("cell_id", "region_id"))
+    bridge = sized_broadcast(region_cells.select("cell_id", "region_id").distinct())
     return (last_known_cell(events).join(bridge, "cell_id", "inner")
             .select("imsi", "region_id", "cell_id", "event_time"))

@@ -39,9 +39,10 @@ def events_in_range(events: DataFrame, start: datetime | None = None,
 
 def events_to_regions(events: DataFrame, region_cells: DataFrame) -> DataFrame:
     """Inner equi-join on the exact cell id: unmapped cells drop out and cells
-    in two regions count in both. The bridge is a bounded dimension and is
-    broadcast after a size check, so the event side is never shuffled here."""
-    bridge = sized_broadcast(region_cells.select("cell_id", "region_id"))
+    in two regions count in both; a pair stored twice counts once. The bridge
+    is a bounded dimension and is broadcast after a size check, so the event
+    side is never shuffled here."""
+    bridge = sized_broadcast(region_cells.select("cell_id", "region_id").distinct())
     return events.join(bridge, "cell_id", "inner")
 
 

@@ -157,5 +157,6 @@ FROM user_events WHERE imsi IS NOT NULL AND event_time IS NOT NULL GROUP BY imsi
 
 LAST_KNOWN_REGION_SQL = f"""
 SELECT l.imsi, rc.region_id, l.cell_id, l.event_time
-FROM ({LAST_KNOWN_CELL_SQL}) l JOIN region_cells rc ON l.cell_id = rc.cell_id
+FROM ({LAST_KNOWN_CELL_SQL}) l JOIN (SELECT DISTINCT region_id, cell_id FROM region_cells) rc
+  ON l.cell_id = rc.cell_id
 """

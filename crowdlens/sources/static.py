@@ -127,9 +127,10 @@ class TableStore:
     delta: str
 
     def current(self, spark: SparkSession, table: str) -> DataFrame:
+        """Stored rows plus inserted ones; a bridge pair stored twice shows once."""
         columns = [f.name for f in SCHEMAS[table].fields]
-        return self.base.select(*columns).unionByName(
-            read_if_exists(spark, self.delta, SCHEMAS[table]))
+        rows = self.base.select(*columns).unionByName(read_if_exists(spark, self.delta, SCHEMAS[table]))
+        return rows.distinct() if table == "region_cells" else rows
 
 
 def load_file(spark: SparkSession, static_lines: DataFrame, file_name: str, table: str,

@@ -47,6 +47,11 @@ CASES = {
     "last_known_cell": (feed_jobs.last_known_cell_job, feed_jobs.LAST_KNOWN_CELL_SQL),
     "last_known_region": (feed_jobs.last_known_region_job, feed_jobs.LAST_KNOWN_REGION_SQL),
     "profile_age_recode": (static_jobs.profile_age_recode_job, static_jobs.PROFILE_AGE_RECODE_SQL),
+    "load_cells": (static_jobs.load_cells_job, static_jobs.LOAD_CELLS_SQL),
+    "load_regions": (static_jobs.load_regions_job, static_jobs.LOAD_REGIONS_SQL),
+    "load_user_profiles": (static_jobs.load_user_profiles_job, static_jobs.LOAD_USER_PROFILES_SQL),
+    "load_region_cells": (static_jobs.load_region_cells_job, static_jobs.LOAD_REGION_CELLS_SQL),
+    "region_cell_orphans": (static_jobs.region_cell_orphans_job, static_jobs.REGION_CELL_ORPHANS_SQL),
     "user_dictionary": (bitmap_jobs.user_dictionary_job, bitmap_jobs.USER_DICTIONARY_SQL),
     "bitmap_user_count": (bitmap_jobs.bitmap_user_count_job, bitmap_jobs.BITMAP_USER_COUNT_SQL),
     "bitmap_user_list": (bitmap_jobs.bitmap_user_list_job, bitmap_jobs.BITMAP_USER_LIST_SQL),
