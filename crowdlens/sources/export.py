@@ -26,8 +26,8 @@ def write_json_lines(docs: DataFrame, path: str, column: str = "json") -> None:
 
 
 def region_portrait_documents(portrait: DataFrame) -> DataFrame:
-    data = F.struct("regionId", "regionName", *[F.col(b).cast("bigint") for b in BUCKET_NAMES],
-                    F.col("pepCnt").cast("bigint"))
+    data = F.struct("regionId", "regionName", *[F.col(b).cast("bigint").alias(b) for b in BUCKET_NAMES],
+                    F.col("pepCnt").cast("bigint").alias("pepCnt"))
     return portrait.select(F.col("regionId").alias("region_id"), envelope(data).alias("json"))
 
 

@@ -40,7 +40,8 @@ def write_counted(rows: DataFrame, path: str, mode: str = "append",
         counted = counted.sortWithinPartitions(*sort_within)
     writer = counted.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Overwriting a partitioned table replaces only the partitions written.
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
     return int(obs.get.get("rows", 0) or 0)
 
