@@ -189,3 +189,46 @@ def boundary_points(col: Column | str, point_sep: str = ";", coord_sep: str = ",
     """Boundary text split into points and each point into its texts, untrimmed."""
     c = F.col(col) if isinstance(col, str) else col
     return F.transform(F.split(c, point_sep, -1), lambda p: F.split(p, coord_sep, -1))
+
+
+def hour_key(col: Column | str, fmt: str = "yyyyMMddHH") -> Column:
+    """A text hour key as a UTC timestamp; null when the text is not exactly
+    that format (ten digits for ``yyyyMMddHH``) or not on a whole hour."""
+    c = F.col(col) if isinstance(col, str) else col
+    if fmt == "yyyyMMddHH":
+        ok = c.rlike(r"^[0-9]{10}$")
+        text = F.concat_ws("", F.substring(c, 1, 4), F.lit("-"), F.substring(c, 5, 2), F.lit("-"),
+                           F.substring(c, 7, 2), F.lit(" "), F.substring(c, 9, 2), F.lit(":00:00"))
+    elif fmt == "yyyy-MM-dd HH:mm:ss":
+        ok = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:00:00$")
+        text = c
+    else:
+        raise ValueError(f"unsupported hour format {fmt!r}")
+    # Read as UTC wall-clock text, whatever the session zone.
+    parsed = F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    return F.when(ok, parsed)
+
+
+def hour_text(ts: Column | str, fmt: str = "yyyyMMddHH") -> Column:
+    """The reverse of :func:`hour_key`: a timestamp written as its UTC hour key."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz")), fmt)
+
+
+def hour_bounds(ts: Column | str) -> list[Column]:
+    """Start and end of the UTC hour holding a timestamp, and the hour before
+    it (the hourly job's default when run at ``ts``)."""
+    start = utc_hour(ts)
+    return [start.alias("hour_start"), plus_hours(start, 1).alias("hour_end"),
+            plus_hours(start, -1).alias("previous_hour")]
+
+
+def portrait_labels(gender: str = "gender", age_group: str = "age_group") -> list[Column]:
+    """Bucket names of the codes: 'man' or 'women' for gender, 'age_10_20',
+    'age_20_40' or 'age_40' for age; other codes give null."""
+    g = F.col(gender)
+    a = F.col(age_group)
+    gender_label = F.when(g == 1, F.lit("man")).when(g == 0, F.lit("women"))
+    age_label = (F.when(a == 2, F.lit("age_10_20")).when(a == 3, F.lit("age_20_40"))
+                 .when(a == 4, F.lit("age_40")))
+    return [gender_label.alias("gender_label"), age_label.alias("age_label")]

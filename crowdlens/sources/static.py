@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crowdlens import schemas
 from crowdlens.functions.columns import DECIMAL_TEXT, INT_TEXT, field, split_fields, strip_ws
+from crowdlens.operators.keys import enforce_foreign_keys, first_row_per_key
 from crowdlens.sources.store import insert_new, read_if_exists
 
 #: Default file of each table in a delivery.
@@ -71,8 +72,10 @@ def file_lines(static_lines: DataFrame, file_name: str) -> DataFrame:
             .select("line_no", "line").dropDuplicates(["line_no"]))
 
 
-def parse_file(static_lines: DataFrame, file_name: str, table: str) -> DataFrame:
-    """Parsed rows of one file for ``table`` with an ``_ok`` flag per line."""
+def parse_file(static_lines: DataFrame, file_name: str, table: str,
+               coord_order: str = "lat,lon") -> DataFrame:
+    """Parsed rows of one file for ``table`` with an ``_ok`` flag per line.
+    ``coord_order`` says how a region centre is written: 'lat,lon' or 'lon,lat'."""
     lines = (file_lines(static_lines, file_name)
              .select("line_no", strip_ws("line").alias("_stripped"))
              .withColumn("_parts", split_fields("_stripped")))
@@ -85,9 +88,12 @@ def parse_file(static_lines: DataFrame, file_name: str, table: str) -> DataFrame
         ok = (F.col("_n") == 3) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     elif table == "regions":
         centre = split_fields(f[1], ",")
+        if coord_order not in ("lat,lon", "lon,lat"):
+            raise ValueError(f"coord_order must be 'lat,lon' or 'lon,lat', not {coord_order!r}")
+        lat_i, lon_i = (0, 1) if coord_order == "lat,lon" else (1, 0)
         cols = [f[0].alias("region_id"), F.lit(None).cast("string").alias("region_name"),
-                decimal_field(field(centre, 0), 10).alias("center_latitude"),
-                decimal_field(field(centre, 1), 11).alias("center_longitude"),
+                decimal_field(field(centre, lat_i), 10).alias("center_latitude"),
+                decimal_field(field(centre, lon_i), 11).alias("center_longitude"),
                 f[2].alias("boundary"), F.size(centre).alias("_centre_n")]
         ok = ((F.col("_n") >= 3) & (F.col("_centre_n") == 2) & F.col("center_latitude").isNotNull()
               & F.col("center_longitude").isNotNull())
@@ -105,19 +111,18 @@ def parse_file(static_lines: DataFrame, file_name: str, table: str) -> DataFrame
     return parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 
-def well_formed_rows(static_lines: DataFrame, file_name: str, table: str) -> DataFrame:
+def well_formed_rows(static_lines: DataFrame, file_name: str, table: str,
+                     coord_order: str = "lat,lon") -> DataFrame:
     """The file's rows, first line per key; raises MalformedFileError when any
     line is blank or malformed."""
-    parsed = parse_file(static_lines, file_name, table)
+    parsed = parse_file(static_lines, file_name, table, coord_order)
     if not parsed.where(~F.col("_ok")).isEmpty():
         raise MalformedFileError(f"{file_name}: blank or malformed line")
     columns = [f.name for f in SCHEMAS[table].fields]
     keys = KEYS[table]
     if table == "region_cells":
         return parsed.select(*columns).distinct()
-    rest = [c for c in columns if c not in keys]
-    first = F.min_by(F.struct(*rest), F.col("line_no"))
-    return parsed.groupBy(*keys).agg(first.alias("_f")).select(*keys, *[f"_f.{c}" for c in rest])
+    return first_row_per_key(parsed.select(*columns, "line_no"), keys, ["line_no"]).select(*columns)
 
 
 @dataclass
@@ -140,8 +145,7 @@ def load_file(spark: SparkSession, static_lines: DataFrame, file_name: str, tabl
     parent are skipped."""
     rows = well_formed_rows(static_lines, file_name, table)
     if table == "region_cells":
-        rows = (rows.join(parents["regions"].select("region_id"), "region_id", "left_semi")
-                .join(parents["cells"].select("cell_id"), "cell_id", "left_semi"))
+        rows = enforce_foreign_keys(rows, parents["regions"], parents["cells"])
     return insert_new(rows, store.current(spark, table), KEYS[table], store.delta)
 
 

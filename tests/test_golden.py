@@ -140,3 +140,27 @@ def test_epoch_edges(spark):
     c = {r.line_no: r.status for r in signal.classify_lines(lines).collect()}
     assert c == {1: "accepted", 2: "bad_timestamp", 3: "bad_timestamp", 4: "bad_timestamp",
                  5: "accepted", 6: "bad_timestamp", 7: "accepted"}
+
+
+def test_column_helpers(spark):
+    from crowdlens.functions import columns as C
+    from crowdlens.operators.keys import first_row_per_key
+    df = spark.createDataFrame([("2025061110",), ("202506111",), ("2025061199",), (None,)], "k string")
+    got = [r.h for r in df.select(C.hour_key("k").alias("h")).collect()]
+    assert got[0] is not None and got[1:] == [None, None, None]
+    back = df.limit(1).select(C.hour_text(C.hour_key("k")).alias("t")).first().t
+    assert back == "2025061110"
+    labels = spark.createDataFrame([(1, 2), (0, 4), (2, 1), (None, 35)], "gender int, age_group int")
+    assert [tuple(r) for r in labels.select(*C.portrait_labels()).collect()] == [
+        ("man", "age_10_20"), ("women", "age_40"), (None, None), (None, None)]
+    rows = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", 5, "z")], "k string, n int, v string")
+    assert sorted(tuple(r) for r in first_row_per_key(rows, ["k"], ["n"]).collect()) == [("a", 1, "y"), ("b", 5, "z")]
+
+
+def test_centre_coordinate_order(spark):
+    lines = fixture.lines_frame(spark, {"static/region_center_loc.txt": ["R|113.29,23.195|b"]})
+    row = static.well_formed_rows(lines, "static/region_center_loc.txt", "regions", "lon,lat").first()
+    assert (format(row.center_latitude, "f"), format(row.center_longitude, "f")) == ("23.19500000", "113.29000000")
+    with pytest.raises(static.MalformedFileError):
+        # 113.29 does not fit the latitude column when read as lat,lon.
+        static.well_formed_rows(lines, "static/region_center_loc.txt", "regions").collect()
