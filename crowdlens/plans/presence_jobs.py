@@ -22,7 +22,8 @@ PRESENCE_KEYS = ["produce_hour", "region_id", "imsi"]
 def store_presence(spark: SparkSession, presence: DataFrame, target: str,
                    hours: list[datetime] | None = None) -> int:
     """Add presence rows not stored yet, partitioned by UTC date and sorted by
-    region and hour inside each file; return the number added.
+    region and hour inside each file; return the number added. Presence rows
+    are distinct by construction, so they are not deduplicated again.
 
     When ``hours`` is given only those hours of the stored table are read for
     the key check, which prunes to their date partitions.
@@ -34,7 +35,8 @@ def store_presence(spark: SparkSession, presence: DataFrame, target: str,
         stored = stored.where(F.col("produce_date").isin(dates)
                               & F.col("produce_hour").isin([ts_lit(h) for h in hours]))
     return insert_new(P.with_presence_date(presence), stored, PRESENCE_KEYS, target,
-                      partition_by=["produce_date"], sort_within=["region_id", "produce_hour"])
+                      partition_by=["produce_date"], sort_within=["region_id", "produce_hour"],
+                      unique_rows=True)
 
 
 def read_presence(spark: SparkSession, target: str) -> DataFrame:

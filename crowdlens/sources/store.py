@@ -48,14 +48,17 @@ def write_counted(rows: DataFrame, path: str, mode: str = "append",
 
 def insert_new(rows: DataFrame, stored: DataFrame, keys: list[str], target: str,
                partition_by: list[str] | None = None,
-               sort_within: list[str] | None = None) -> int:
+               sort_within: list[str] | None = None, unique_rows: bool = False) -> int:
     """Append the rows whose key is not stored yet; return how many were added.
 
     ``stored`` is the already-stored table, restricted by the caller to the
     partitions the new rows can touch so only those are scanned. Duplicate
-    keys among ``rows`` keep one row each.
+    keys among ``rows`` keep one row each; callers whose rows are already
+    unique by key say so with ``unique_rows`` and save that shuffle.
     """
-    fresh = rows.dropDuplicates(keys).join(stored.select(*keys), keys, "left_anti")
+    if not unique_rows:
+        rows = rows.dropDuplicates(keys)
+    fresh = rows.join(stored.select(*keys), keys, "left_anti")
     return write_counted(fresh, target, "append", partition_by, sort_within)
 
 
