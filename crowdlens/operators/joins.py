@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension, in rows, that is shipped whole to every executor.
-#: Cell-to-region bridges and region tables are far below this at any scale.
+#: Largest dimension, in rows, that is shipped whole to every executor. Only
+#: narrow tables are forced this way (the cell-to-region bridge: two short
+#: ids per row, so the limit bounds it near 100 MB); wider ones are left to
+#: the planner's byte threshold.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdlens.operators.joins import sized_broadcast
 
 
 def first_row_per_key(rows: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
@@ -25,8 +24,9 @@ def enforce_foreign_keys(bridge: DataFrame, regions: DataFrame, cells: DataFrame
 
 
 def with_region_info(result: DataFrame, regions: DataFrame, key: str = "region_id") -> DataFrame:
-    """Adds region name, centre and boundary from the (size-checked,
-    broadcast) region table; results for unknown regions keep nulls."""
+    """Adds region name, centre and boundary; results for unknown regions keep
+    nulls. Region rows carry long boundary texts, so the planner picks the
+    join strategy from measured sizes."""
     info = regions.select(F.col("region_id").alias(key), "region_name", "center_latitude",
                           "center_longitude", "boundary")
-    return result.join(sized_broadcast(info), key, "left")
+    return result.join(info, key, "left")

@@ -19,7 +19,6 @@ from crowdlens.functions.columns import (
     BUCKET_NAMES, PORTRAIT_IDS, boundary_points, bucket_aggs, bucket_sum, center_point,
     portrait_match, ts_lit,
 )
-from crowdlens.operators.joins import sized_broadcast
 from crowdlens.operators.presence import latest_hour_value, presence_in_hours, presence_slice
 
 
@@ -210,7 +209,9 @@ def heat_map(presence: DataFrame, profiles: DataFrame, regions: DataFrame,
     hour = _hour_or_latest(presence, at)
     counts = (crowd(presence.where(F.col("produce_hour") == hour), profiles)
               .groupBy("region_id").agg(F.count(F.lit(1)).alias("pepCnt")))
-    geometry = sized_broadcast(region_geometry(regions).select("region_id", "center", "boundary"))
+    # Region rows carry long boundary texts, so the join strategy is left to
+    # the planner's measured sizes rather than forced.
+    geometry = region_geometry(regions).select("region_id", "center", "boundary")
     return (counts.join(geometry, "region_id", "left")
             .select(F.col("region_id").alias("regionId"), "pepCnt", "center", "boundary")
             .orderBy("regionId"))
