@@ -127,8 +127,10 @@ def daily_region_visitors(presence: DataFrame, profiles: DataFrame) -> DataFrame
 
 
 def user_dwell_hours(presence: DataFrame) -> DataFrame:
-    """Hours present, first and last hour, per subscriber and region."""
+    """Hours present, first and last hour, per subscriber and region.
+    Presence rows are distinct, so counting rows counts distinct hours in a
+    single aggregation."""
     return (presence.groupBy("imsi", "region_id")
-            .agg(F.count_distinct("produce_hour").alias("hours"),
+            .agg(F.count(F.lit(1)).alias("hours"),
                  F.min("produce_hour").alias("first_hour"),
                  F.max("produce_hour").alias("last_hour")))
