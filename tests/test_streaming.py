@@ -163,3 +163,21 @@ def test_last_cell_stream_ignores_older_late_lines(spark):
     got = {r.imsi: r.cell_id for r in lastcell.streamed_last_cells(spark, os.path.join(work, "updates")).collect()}
     # u1's latest time is 13:01 at cell 1 (file 4); file 3's 12:30 at cell 2 is older.
     assert got["u1"] == "1" and got["u4"] == "1" and got["u2"] == "3"
+
+
+def test_result_does_not_depend_on_files_per_trigger(spark):
+    one = tempfile.mkdtemp(prefix="crowdlens-one-")
+    land(os.path.join(one, "landing"), FILES)
+    by_one = run_presence(spark, os.path.join(one, "landing"), one)
+    many = tempfile.mkdtemp(prefix="crowdlens-many-")
+    land(os.path.join(many, "landing"), FILES)
+    tables = presence.PresenceStreamTables(os.path.join(many, "out"))
+    q = presence.start_presence_stream(spark, landed_lines(spark, os.path.join(many, "landing"), 3),
+                                       bridge(spark), people(spark), tables,
+                                       os.path.join(many, "checkpoint"), genders=[1])
+    run_to_end(q)
+    cols = ("produce_hour", "region_id", "imsi")
+    assert rows(presence.streamed_presence(spark, tables), *cols) == \
+        rows(presence.streamed_presence(spark, by_one), *cols)
+    assert rows(presence.streamed_portrait_counts(spark, tables), "produce_hour", "region_id", "pepCnt") == \
+        rows(presence.streamed_portrait_counts(spark, by_one), "produce_hour", "region_id", "pepCnt")
