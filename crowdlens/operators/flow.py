@@ -151,7 +151,9 @@ def region_transfer_counts(presence: DataFrame, first: datetime | None = None,
         "produce_hour", "imsi", F.col("region_id").alias("from_region"))
     ins = t.where(F.col("flow_type") == "inflow").select(
         "produce_hour", "imsi", F.col("region_id").alias("to_region"))
+    # Transitions are unique per (hour, region, subscriber), so each joined
+    # (hour, subscriber, origin, destination) is unique and a count is exact.
     return (outs.join(ins, ["produce_hour", "imsi"], "inner")
             .where(F.col("from_region") != F.col("to_region"))
             .groupBy("produce_hour", "from_region", "to_region")
-            .agg(F.count_distinct("imsi").alias("users")))
+            .agg(F.count(F.lit(1)).alias("users")))
