@@ -12,9 +12,9 @@ from crowdlens.session import new_work_dir
 from tests.conftest import data_dir
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return data_dir(request.param)
 
 
 def _written_lines(path):

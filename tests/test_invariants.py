@@ -127,7 +127,9 @@ def test_static_delivery_reloads_to_zero(spark, folder):
     assert {r.inserted for r in second} == {0}
 
 
-def test_estimates_within_tolerance(spark, folder):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_estimates_within_tolerance(spark, scale):
+    folder = data_dir(scale)
     p, prof = presence_from_events(spark, folder), profiles(spark, folder)
     est = approx.approx_hourly_headcount(p)
     exact = p.groupBy("produce_hour", "region_id").agg(F.count(F.lit(1)).alias("users"))
