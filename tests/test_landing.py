@@ -51,3 +51,22 @@ def test_stream_read_keeps_line_numbers(spark):
          .option("checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start())
     run_to_end(q)
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == EXPECTED
+
+
+def test_large_file_is_numbered_across_splits(spark):
+    root = tempfile.mkdtemp(prefix="crowdlens-landing-big-")
+    folder = os.path.join(root, "landing")
+    os.makedirs(folder)
+    lines = [f"u{i}|{i % 7}|0|0|{1749636000000 + i}" + ("\r" if i % 5 == 0 else "") for i in range(60_000)]
+    with open(os.path.join(folder, "big.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        # The file really is read in several splits.
+        assert spark.read.text(folder).rdd.getNumPartitions() > 1
+        rows = read_landed_text(spark, folder, root="file:" + root)
+        got = sorted((r.line_no, r.line) for r in rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
