@@ -1,8 +1,10 @@
 """Inputs shared by the jobs, read from a folder of stored tables.
 
-Presence is derived from the stored sightings. When a job needs only some
-hours, the hour range is turned into an event-time range before the join,
-so the filter reaches the Parquet scan (row groups outside it are skipped)
+Presence is read from the stored presence table ``hourly_region_users``
+(written by the hourly job, partitioned by UTC date) when the folder has
+one; hour ranges then prune date partitions and row groups. Otherwise it is
+derived from the stored sightings, and an hour range is turned into an
+event-time range before the join, so the filter reaches the Parquet scan
 instead of running on the derived hour after the join.
 """
 
@@ -13,7 +15,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdlens.functions.columns import ts_lit
 from crowdlens.operators.presence import hourly_presence
+from crowdlens.sources.store import table_exists
 from crowdlens.tables import read_table
 
 HOUR = timedelta(hours=1)
@@ -23,13 +27,39 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def presence_from_events(spark: SparkSession, folder: str, start: datetime | None = None,
-                         end: datetime | None = None) -> DataFrame:
-    """Presence of the hours start..end (both included; open when None)."""
+#: Folder name of the stored presence table inside a table folder.
+STORED_PRESENCE = "hourly_region_users"
+
+
+def stored_presence_path(spark: SparkSession, folder: str) -> str | None:
+    path = f"{folder.rstrip('/')}/{STORED_PRESENCE}"
+    return path if table_exists(spark, path) else None
+
+
+def derived_presence(spark: SparkSession, folder: str, start: datetime | None = None,
+                     end: datetime | None = None) -> DataFrame:
+    """Presence of the hours start..end computed from the stored sightings."""
     return hourly_presence(table(spark, folder, "user_events"), table(spark, folder, "region_cells"),
                            start, end + HOUR if end is not None else None)
 
 
+def presence_from_events(spark: SparkSession, folder: str, start: datetime | None = None,
+                         end: datetime | None = None) -> DataFrame:
+    """Presence of the hours start..end (both included; open when None):
+    the stored presence table when there is one, else derived."""
+    stored = stored_presence_path(spark, folder)
+    if stored is not None:
+        rows = spark.read.parquet(stored)
+        if start is not None:
+            rows = rows.where((F.col("produce_date") >= F.lit(start.astimezone(timezone.utc).date()))
+                              & (F.col("produce_hour") >= ts_lit(start)))
+        if end is not None:
+            rows = rows.where((F.col("produce_date") <= F.lit(end.astimezone(timezone.utc).date()))
+                              & (F.col("produce_hour") <= ts_lit(end)))
+        return rows.select("produce_hour", "region_id", "imsi")
+    return derived_presence(spark, folder, start, end)
+
+
 def presence_bounds(presence: DataFrame) -> tuple[datetime | None, datetime | None]:
     """First and last hour of presence, from one two-value aggregate."""
     row = presence.agg(F.min(F.unix_seconds("produce_hour")).alias("a"),

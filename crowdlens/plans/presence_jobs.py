@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from crowdlens import schemas
 from crowdlens.functions.columns import parse_hour, previous_full_hour, ts_lit
 from crowdlens.operators import presence as P
-from crowdlens.plans.inputs import presence_from_events, profiles, table
+from crowdlens.plans.inputs import derived_presence, presence_from_events, profiles, table
 from crowdlens.plans.sql_common import PRESENCE_SQL
 from crowdlens.session import new_work_dir
 from crowdlens.sources.store import insert_new, read_if_exists
@@ -46,7 +46,7 @@ def read_presence(spark: SparkSession, target: str) -> DataFrame:
 def hourly_presence_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Reduce all stored sightings to presence, store it, and return it."""
     target = target or new_work_dir(spark, "presence")
-    store_presence(spark, presence_from_events(spark, folder), target)
+    store_presence(spark, derived_presence(spark, folder), target)
     return read_presence(spark, target)
 
 
