@@ -42,10 +42,12 @@ def field(arr: Column, index: int) -> Column:
 
 
 def is_int_text(col: Column) -> Column:
+    """Whether the text is an integer: optional sign, ASCII digits."""
     return col.rlike(INT_TEXT)
 
 
 def is_decimal_text(col: Column) -> Column:
+    """Whether the text is a plain decimal: optional sign, digits, optional fraction."""
     return col.rlike(DECIMAL_TEXT)
 
 
@@ -81,6 +83,7 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def plus_hours(ts: Column | str, hours: int) -> Column:
+    """A timestamp shifted by whole hours."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return c + F.make_dt_interval(F.lit(0), F.lit(hours))
 
@@ -147,6 +150,7 @@ def bucket_aggs(gender: str = "gender", age_group: str = "age_group",
 
 
 def bucket_sum(names: tuple[str, ...] = BUCKET_NAMES) -> Column:
+    """The sum of the bucket columns."""
     total = F.col(names[0])
     for n in names[1:]:
         total = total + F.col(n)

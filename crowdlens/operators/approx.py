@@ -33,6 +33,7 @@ def hourly_sketches(presence: DataFrame) -> DataFrame:
 
 
 def approx_hourly_headcount(presence: DataFrame) -> DataFrame:
+    """Estimated distinct users per hour and region, from the hourly sketches."""
     return hourly_sketches(presence).select("produce_hour", "region_id",
                                             _estimate("sketch").alias("users_est"))
 

@@ -23,6 +23,7 @@ from crowdlens.operators.presence import latest_hour_value, presence_in_hours, p
 
 
 def profile_columns(profiles: DataFrame) -> DataFrame:
+    """The profile columns the portraits use."""
     return profiles.select("imsi", "gender", "age_group")
 
 

@@ -29,10 +29,12 @@ def build_dictionary(spark: SparkSession, folder: str, target: str) -> DataFrame
 
 
 def user_dictionary_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The user dictionary, built or extended in ``target`` (default a fresh work folder)."""
     return build_dictionary(spark, folder, target or new_work_dir(spark, "dictionary"))
 
 
 def portrait_bitmaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bitmaps of the users matching each portrait id."""
     dictionary = user_dictionary_job(spark, folder)
     return B.portrait_bitmaps(profiles(spark, folder), dictionary)
 
@@ -44,6 +46,7 @@ def write_presence_bitmaps(bitmaps: DataFrame, target: str) -> int:
 
 
 def presence_bitmaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bitmaps of the users present per region and hour, stored by date."""
     dictionary = user_dictionary_job(spark, folder)
     target = new_work_dir(spark, "presence-bitmaps")
     write_presence_bitmaps(B.presence_bitmaps(presence_from_events(spark, folder), dictionary), target)
@@ -60,6 +63,7 @@ def _audience_inputs(spark: SparkSession, folder: str):
 
 def bitmap_user_count_job(spark: SparkSession, folder: str, start: str = REPORT_DAY_START,
                           end: str = REPORT_DAY_END) -> DataFrame:
+    """Audience sizes per region and portrait id over an hour range, from bitmaps."""
     presence_bm, portrait_bm, _ = _audience_inputs(spark, folder)
     return B.bitmap_user_count(presence_bm, portrait_bm, parse_hour(start, HOUR_TEXT_FORMAT),
                                parse_hour(end, HOUR_TEXT_FORMAT))
@@ -67,6 +71,7 @@ def bitmap_user_count_job(spark: SparkSession, folder: str, start: str = REPORT_
 
 def bitmap_user_list_job(spark: SparkSession, folder: str, start: str = REPORT_DAY_START,
                          end: str = REPORT_DAY_END) -> DataFrame:
+    """Audience members per region and portrait id over an hour range, from bitmaps."""
     presence_bm, portrait_bm, dictionary = _audience_inputs(spark, folder)
     return B.bitmap_user_list(presence_bm, portrait_bm, dictionary, parse_hour(start, HOUR_TEXT_FORMAT),
                               parse_hour(end, HOUR_TEXT_FORMAT))

@@ -22,21 +22,25 @@ def _written(spark: SparkSession, docs: DataFrame, name: str, out: str | None) -
 
 
 def export_region_portrait_json_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Portrait documents per region, also written as JSON lines."""
     return _written(spark, X.region_portrait_documents(portrait_jobs.region_portrait_job(spark, folder)),
                     "portrait-json", out)
 
 
 def export_user_count_json_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """User-count documents per hour, region and portrait id, also written."""
     return _written(spark, X.user_count_documents(portrait_jobs.user_count_job(spark, folder)),
                     "count-json", out)
 
 
 def export_user_list_json_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """User-list documents per hour, region and portrait id, also written."""
     return _written(spark, X.user_list_documents(portrait_jobs.user_list_job(spark, folder)),
                     "list-json", out)
 
 
 def export_flow_json_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Flow documents per region over the flow range, also written."""
     return _written(spark, X.flow_documents(flow_jobs.region_flow_job(spark, folder)), "flow-json", out)
 
 

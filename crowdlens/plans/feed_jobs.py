@@ -22,14 +22,17 @@ PROCESSED_UNTIL = "2025-06-09 00:00:00"
 
 
 def parse_signal_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted sightings of the delivered signal lines."""
     return signal.parse_signal_lines(table(spark, folder, "signal_lines"))
 
 
 def signal_line_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Refused signal lines with their reason."""
     return signal.signal_line_rejects(table(spark, folder, "signal_lines"))
 
 
 def signal_file_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: line outcomes and the time span of its sightings."""
     return signal.signal_file_summary(table(spark, folder, "signal_lines"))
 
 
@@ -73,29 +76,35 @@ def late_event_backfill_job(spark: SparkSession, folder: str,
 
 
 def event_quality_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily quality counts over the stored sightings."""
     return quality.event_quality_summary(table(spark, folder, "user_events"), table(spark, folder, "cells"),
                                          table(spark, folder, "region_cells"), profiles(spark, folder))
 
 
 def last_known_cell_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subscriber's latest sighting and its cell."""
     return lastseen.last_known_cell(table(spark, folder, "user_events"))
 
 
 def last_known_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The regions holding each subscriber's latest cell."""
     return lastseen.last_known_region(table(spark, folder, "user_events"),
                                       table(spark, folder, "region_cells"))
 
 
 def approx_hourly_headcount_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated head count per region and hour."""
     return approx.approx_hourly_headcount(presence_from_events(spark, folder))
 
 
 def approx_daily_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct visitors per region and UTC day."""
     return approx.approx_daily_visitors(presence_from_events(spark, folder))
 
 
 def approx_range_portrait_counts_job(spark: SparkSession, folder: str, start: str | None = None,
                                      end: str | None = None) -> DataFrame:
+    """Estimated distinct bucket counts per region over an hour range (default all hours)."""
     return approx.approx_range_portrait_counts(
         presence_from_events(spark, folder), profiles(spark, folder),
         parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT))

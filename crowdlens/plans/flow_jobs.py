@@ -25,6 +25,7 @@ def _horizon(spark: SparkSession, folder: str):
 
 def flow_transitions_job(spark: SparkSession, folder: str, start: str | None = None,
                          end: str | None = None) -> DataFrame:
+    """Arrivals and departures between consecutive hours (optionally start < h <= end)."""
     s, e = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
     first, last = presence_bounds(presence_from_events(spark, folder))
     return W.flow_transitions(presence_from_events(spark, folder, s, e), s, e, first, last)
@@ -32,6 +33,7 @@ def flow_transitions_job(spark: SparkSession, folder: str, start: str | None = N
 
 def region_flow_job(spark: SparkSession, folder: str, start: str = FLOW_START,
                     end: str = FLOW_END) -> DataFrame:
+    """Profiled inflow and outflow per region over an hour range, with buckets."""
     s, e = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
     first, last = presence_bounds(presence_from_events(spark, folder))
     return W.region_flow(presence_from_events(spark, folder, s, e), profiles(spark, folder),
@@ -40,6 +42,7 @@ def region_flow_job(spark: SparkSession, folder: str, start: str = FLOW_START,
 
 def hourly_region_flow_job(spark: SparkSession, folder: str, start: str = FLOW_START,
                            end: str = FLOW_END) -> DataFrame:
+    """Profiled inflow and outflow per region and hour of a range, with buckets."""
     s, e = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
     first, last = presence_bounds(presence_from_events(spark, folder))
     return W.hourly_region_flow(presence_from_events(spark, folder, s, e), profiles(spark, folder),
@@ -64,10 +67,12 @@ def daily_region_flow_job(spark: SparkSession, folder: str, target: str | None =
 
 
 def region_hour_balance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Previous crowd, arrivals, departures and current crowd per region and hour."""
     return W.region_hour_balance(*_horizon(spark, folder))
 
 
 def region_transfer_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Users moving from one region to another within an hour."""
     return W.region_transfer_counts(*_horizon(spark, folder))
 
 

@@ -24,6 +24,7 @@ HOUR = timedelta(hours=1)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One stored table of ``folder``."""
     return read_table(spark, folder, name)
 
 
@@ -32,6 +33,7 @@ STORED_PRESENCE = "hourly_region_users"
 
 
 def stored_presence_path(spark: SparkSession, folder: str) -> str | None:
+    """The stored presence table of ``folder``, or None when it has none."""
     path = f"{folder.rstrip('/')}/{STORED_PRESENCE}"
     return path if table_exists(spark, path) else None
 
@@ -69,4 +71,5 @@ def presence_bounds(presence: DataFrame) -> tuple[datetime | None, datetime | No
 
 
 def profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored subscriber profiles."""
     return table(spark, folder, "user_profiles")

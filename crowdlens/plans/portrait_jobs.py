@@ -36,14 +36,17 @@ def at_hour(spark: SparkSession, folder: str, at: str | None) -> DataFrame:
 
 
 def region_portrait_job(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
+    """Each region's portrait at the newest hour (or one region's, zeros when empty)."""
     return Q.region_portrait(at_hour(spark, folder, None), profiles(spark, folder), region)
 
 
 def hourly_region_portrait_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The portrait of every region in every hour."""
     return Q.hourly_region_portrait(presence_from_events(spark, folder), profiles(spark, folder))
 
 
 def gender_age_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per stored gender and age code, per region and hour."""
     return Q.gender_age_counts(presence_from_events(spark, folder), profiles(spark, folder))
 
 
@@ -63,17 +66,20 @@ def user_list_job(spark: SparkSession, folder: str, region: str | None = None,
 
 def range_portrait_counts_job(spark: SparkSession, folder: str, start: str | None = REPORT_DAY_START,
                               end: str | None = REPORT_DAY_END) -> DataFrame:
+    """Distinct users per bucket and region over an hour range (default the report day)."""
     s, e = _hours(start, end)
     return Q.range_portrait_counts(_ranged(spark, folder, s, e), profiles(spark, folder), s, e)
 
 
 def portrait_shares_job(spark: SparkSession, folder: str, start: str | None = REPORT_DAY_START,
                         end: str | None = REPORT_DAY_END) -> DataFrame:
+    """Each bucket's share of the distinct crowd per region over an hour range."""
     return Q.portrait_shares(range_portrait_counts_job(spark, folder, start, end))
 
 
 def range_user_count_job(spark: SparkSession, folder: str, start: str | None = REPORT_DAY_START,
                          end: str | None = REPORT_DAY_END) -> DataFrame:
+    """Distinct matching users per region and portrait id over an hour range."""
     s, e = _hours(start, end)
     return Q.range_user_count(_ranged(spark, folder, s, e), profiles(spark, folder), s, e)
 
@@ -81,21 +87,25 @@ def range_user_count_job(spark: SparkSession, folder: str, start: str | None = R
 def range_user_detail_job(spark: SparkSession, folder: str, start: str | None = DETAIL_DAY_START,
                           end: str | None = DETAIL_DAY_END, genders=(0,),
                           age_groups=(3, 4)) -> DataFrame:
+    """Matching users per region over an hour range, with codes (default women aged 20 and over)."""
     s, e = _hours(start, end)
     return Q.range_user_detail(_ranged(spark, folder, s, e), profiles(spark, folder),
                                s, e, genders, age_groups)
 
 
 def region_geometry_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions with centre and boundary as point arrays."""
     return Q.region_geometry(table(spark, folder, "regions"))
 
 
 def heat_map_job(spark: SparkSession, folder: str, at: str | None = None) -> DataFrame:
+    """Head count and geometry of occupied regions at one hour (default the newest)."""
     return Q.heat_map(at_hour(spark, folder, at), profiles(spark, folder),
                       table(spark, folder, "regions"), parse_hour(at, HOUR_TEXT_FORMAT))
 
 
 def heat_map_totals_job(spark: SparkSession, folder: str, at: str | None = None) -> DataFrame:
+    """The heat map's bucket totals at one hour (default the newest)."""
     return Q.heat_map_totals(at_hour(spark, folder, at), profiles(spark, folder),
                              parse_hour(at, HOUR_TEXT_FORMAT))
 

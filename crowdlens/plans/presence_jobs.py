@@ -40,6 +40,7 @@ def store_presence(spark: SparkSession, presence: DataFrame, target: str,
 
 
 def read_presence(spark: SparkSession, target: str) -> DataFrame:
+    """The presence rows stored at ``target``."""
     return spark.read.parquet(target).select(*PRESENCE_KEYS)
 
 
@@ -80,18 +81,22 @@ def aggregate_hour_job(spark: SparkSession, folder: str, hour: str | None = "202
 
 
 def latest_hour_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest hour with presence, one row (none when presence is empty)."""
     return P.latest_hour(presence_from_events(spark, folder))
 
 
 def hourly_headcount_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Head count per region and hour, with and without a profile."""
     return P.hourly_headcount(presence_from_events(spark, folder), profiles(spark, folder))
 
 
 def daily_region_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct visitors per region and UTC day, and those with a profile."""
     return P.daily_region_visitors(presence_from_events(spark, folder), profiles(spark, folder))
 
 
 def user_dwell_hours_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours present, first and last hour, per subscriber and region."""
     return P.user_dwell_hours(presence_from_events(spark, folder))
 
 

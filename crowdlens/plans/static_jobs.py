@@ -25,18 +25,22 @@ def _load_one(spark: SparkSession, folder: str, tbl: str, file_name: str | None)
 
 
 def load_cells_job(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """Cells after loading a cell-position file (default the delivery's cell_loc.txt)."""
     return _load_one(spark, folder, "cells", file_name)
 
 
 def load_regions_job(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """Regions after loading a region file (default region_center_loc.txt); new names are null."""
     return _load_one(spark, folder, "regions", file_name)
 
 
 def load_region_cells_job(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """The bridge after loading a region-to-cell file, parents as the delivery's default files leave them."""
     return _load_one(spark, folder, "region_cells", file_name)
 
 
 def load_user_profiles_job(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """Profiles after loading a profile file (default user_info.txt); codes are not range-checked."""
     return _load_one(spark, folder, "user_profiles", file_name)
 
 
@@ -49,11 +53,13 @@ def load_static_files_job(spark: SparkSession, folder: str, stores: dict | None
 
 
 def region_cell_orphans_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of the delivery's bridge file whose region or cell is missing, and which."""
     return S.region_cell_orphans(spark, table(spark, folder, "static_lines"),
                                  table(spark, folder, "cells"), table(spark, folder, "regions"))
 
 
 def profile_age_recode_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles with ages in years recoded to age codes, flagging changed rows."""
     profiles = table(spark, folder, "user_profiles")
     recoded = recode_age("age_group")
     return profiles.select("imsi", "gender", recoded.alias("age_group"),

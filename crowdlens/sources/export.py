@@ -26,17 +26,20 @@ def write_json_lines(docs: DataFrame, path: str, column: str = "json") -> None:
 
 
 def region_portrait_documents(portrait: DataFrame) -> DataFrame:
+    """One portrait response document per region."""
     data = F.struct("regionId", "regionName", *[F.col(b).cast("bigint").alias(b) for b in BUCKET_NAMES],
                     F.col("pepCnt").cast("bigint").alias("pepCnt"))
     return portrait.select(F.col("regionId").alias("region_id"), envelope(data).alias("json"))
 
 
 def user_count_documents(counts: DataFrame) -> DataFrame:
+    """One user-count response document per hour, region and portrait id."""
     return counts.select("produce_hour", "region_id", "portrait_id",
                          envelope(F.struct(F.col("cnt").cast("bigint").alias("cnt"))).alias("json"))
 
 
 def user_list_documents(lists: DataFrame) -> DataFrame:
+    """One user-list response document per hour, region and portrait id."""
     data = F.struct(F.col("cnt").cast("bigint").alias("cnt"), F.col("user_list").alias("userList"))
     return lists.select("produce_hour", "region_id", "portrait_id", envelope(data).alias("json"))
 

@@ -63,6 +63,7 @@ def decimal_field(text: F.Column, precision: int, scale: int = 8) -> F.Column:
 
 
 def int_field(text: F.Column) -> F.Column:
+    """A delivered integer field (optional sign, ASCII digits) that fits INT, else null."""
     return F.when(text.rlike(INT_TEXT), text.try_cast("int"))
 
 

@@ -69,5 +69,6 @@ def local_path(path: str) -> str:
 
 
 def ensure_dir(path: str) -> None:
+    """Create a local folder if needed (no effect on other file systems)."""
     if urlparse(path).scheme in ("", "file"):
         os.makedirs(local_path(path), exist_ok=True)

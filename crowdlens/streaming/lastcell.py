@@ -25,6 +25,7 @@ def _order() -> F.Column:
 
 def start_last_cell_stream(spark: SparkSession, lines: DataFrame, updates: str, checkpoint: str,
                            available_now: bool = True, processing_time: str = "1 minute"):
+    """Start the live last-cell stream; returns the StreamingQuery."""
     accepted = (classify_lines(lines).where(F.col("status") == ACCEPTED)
                 .where(F.col("imsi").isNotNull()))
     latest = accepted.groupBy("imsi").agg(
@@ -42,6 +43,7 @@ def start_last_cell_stream(spark: SparkSession, lines: DataFrame, updates: str,
 
 
 def streamed_last_cells(spark: SparkSession, updates: str) -> DataFrame:
+    """Each subscriber's latest cell from the stream's updates."""
     df = read_batches(spark, updates)
     if df is None:
         return spark.createDataFrame([], "imsi string, cell_id string, event_time timestamp")
