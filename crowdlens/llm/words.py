@@ -137,3 +137,58 @@ def distinct_by_doc(doc: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np
         return doc, hashes
     keep = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])])
     return doc[keep], hashes[keep]
+
+
+def letters_only() -> np.ndarray:
+    """Separators that leave words of letters: every ASCII byte but A-Z and a-z."""
+    table = np.zeros(256, bool)
+    table[:128] = True
+    table[[*range(65, 91), *range(97, 123)]] = False
+    return table
+
+
+class Vocabulary(NamedTuple):
+    """Distinct words of the rows ``first`` to ``last`` and where they stand.
+
+    ``codes`` holds the lower-cased code points of all distinct words one after
+    the other, ``ends`` where each ends; ``word`` and ``doc`` tell for every
+    token its distinct word and its row, counted from the first.
+    """
+
+    first: int
+    last: int
+    codes: np.ndarray
+    ends: np.ndarray
+    word: np.ndarray
+    doc: np.ndarray
+
+
+def vocabularies(column: pa.Array, separators: np.ndarray | None = None,
+                 size: int = 8 * SLICE_BYTES) -> Iterator[Vocabulary]:
+    """Distinct words of a text column, about ``size`` bytes at a time, so that
+    models score each distinct word once."""
+    data, offsets = text_bytes(column)
+    for first, last in slices(offsets, size):
+        parts = []
+        for a, b in slices(offsets[first:last + 1]):
+            words = slice_words(data, offsets, first + a, first + b, separators)
+            parts.append(words._replace(doc=words.doc + a))
+        start, end, doc, hashes = (np.concatenate([p[k] for p in parts]) for k in range(4))
+        del parts
+        _, at, word = np.unique(hashes, return_index=True, return_inverse=True)
+        text = b"\n".join([data[a:b].tobytes() for a, b in zip(start[at].tolist(), end[at].tolist())])
+        # A word cut between two bytes of a character, as in invalid UTF-8, keeps its other characters.
+        lowered = text.decode("utf-8", "replace").lower()
+        codes = np.frombuffer(lowered.encode("utf-32-le"), np.uint32)
+        breaks = np.flatnonzero(codes == 10)
+        ends = np.append(breaks - np.arange(len(breaks)), len(codes) - len(breaks)) if len(at) else np.zeros(0, np.int64)
+        yield Vocabulary(first, last, codes[codes != 10], ends, word, doc)
+
+
+def sums_by_doc(doc: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
+    """Sum of ``values`` (one or more columns) per row; ``doc`` is ascending."""
+    out = np.zeros((rows, *values.shape[1:]), np.float64)
+    if len(doc):
+        opens = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
+        out[doc[opens]] = np.add.reduceat(values, opens, axis=0)
+    return out
