@@ -199,19 +199,24 @@ def identify_language(docs: DataFrame, models: Models, id_col: str = "doc_id", t
         if not known.languages:
             return {"lang_pred": [UNKNOWN] * len(texts), "score": np.zeros(len(texts)),
                     "bits": np.zeros(len(texts)), "rejected": np.ones(len(texts), bool)}
-        bits, size = entropies(known, texts)
-        best = bits.argmin(axis=1)
-        low = bits[np.arange(len(bits)), best]
-        odds = np.exp2(-(bits - low[:, None]) * np.minimum(size, 40)[:, None])
-        letters = _has_letter(texts)
-        names = np.where(letters, np.array(known.languages, object)[best], UNKNOWN)
-        return {"lang_pred": pa.array(names, pa.string()), "score": np.where(letters, 1 / odds.sum(axis=1), 0.0),
-                "bits": low, "rejected": ~letters | ((size >= 20) & (low > known.limit[best]))}
+        return dict(zip(("lang_pred", "score", "bits", "rejected"), _judge(known, texts)))
 
     return map_text(docs, function, [("lang_pred", T.StringType()), ("score", T.DoubleType()),
                                      ("bits", T.DoubleType()), ("rejected", T.BooleanType())], id_col, text_col)
 
 
+def _judge(models: Models, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score, bits per character and rejection of each text."""
+    bits, size = entropies(models, texts)
+    best = bits.argmin(axis=1)
+    low = bits[np.arange(len(bits)), best]
+    odds = np.exp2(-(bits - low[:, None]) * np.minimum(size, 40)[:, None])
+    letters = _has_letter(texts)
+    names = np.where(letters, np.array(models.languages, object)[best], UNKNOWN)
+    return (pa.array(names, pa.string()), np.where(letters, 1 / odds.sum(axis=1), 0.0), low,
+            ~letters | ((size >= 20) & (low > models.limit[best])))
+
+
 def _has_letter(texts: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(texts)
     low, high = int(offsets[0]), int(offsets[-1])
@@ -220,3 +225,17 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     for i in np.flatnonzero(~out & (offsets[1:] > offsets[:-1])).tolist():
         out[i] = any(c.isalpha() for c in data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace"))
     return out
+
+
+def keep_known_languages(docs: DataFrame, models: Models, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``identify_language`` doesn't reject, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    @F.arrow_udf("boolean")
+    def fits(texts: pa.Array) -> pa.Array:
+        known = shared.value
+        if not known.languages:
+            return pa.array(np.zeros(len(texts), bool))
+        return pa.array(~_judge(known, texts)[3])
+
+    return docs.where(fits(F.col(text_col).cast("string")))

@@ -31,9 +31,24 @@ class CountTree:
     def __init__(self, text: str, encode: Encoder) -> None:
         self.encode = encode
         self.encoded = 0
-        self._build(self._cut(text))
-
-    def _cut(self, text: str) -> list[str]:
+        leaves = self.cut(text)
+        self._build(leaves, self._count(leaves))
+
+    @classmethod
+    def of_texts(cls, texts: list[str], encode: Encoder) -> list[CountTree]:
+        """Trees of many texts, whose leaves are encoded together."""
+        cuts = [cls.cut(t) for t in texts]
+        counts = iter([len(ids) // 4 for ids in encode.encode_texts([leaf for leaves in cuts for leaf in leaves])])
+        trees = []
+        for leaves in cuts:
+            tree = cls.__new__(cls)
+            tree.encode, tree.encoded = encode, 0
+            tree._build(leaves, [next(counts) for _ in leaves])
+            trees.append(tree)
+        return trees
+
+    @staticmethod
+    def cut(text: str) -> list[str]:
         """Leaves of about ``LEAF_CHARS`` characters, each split off at a safe place."""
         leaves, low = [], 0
         while len(text) - low > LEAF_CHARS:
@@ -48,11 +63,11 @@ class CountTree:
         self.encoded += sum(map(len, leaves))
         return [len(ids) // 4 for ids in self.encode.encode_texts(leaves)]
 
-    def _build(self, leaves: list[str], counts: list[int] | None = None) -> None:
+    def _build(self, leaves: list[str], counts: list[int]) -> None:
         self.leaves = leaves
         self.width = 1 << max(0, (len(leaves) - 1).bit_length())
         fill = [0] * (self.width - len(leaves))
-        self.tokens = [0] * self.width + (self._count(leaves) if counts is None else counts) + fill
+        self.tokens = [0] * self.width + counts + fill
         self.chars = [0] * self.width + [len(x) for x in leaves] + fill
         for node in range(self.width - 1, 0, -1):
             self._sum(node)
@@ -96,7 +111,7 @@ class CountTree:
         while last + 1 < len(self.leaves) and (not held or held[-1].isspace() or not self.leaves[last + 1]):
             last += 1
             held += self.leaves[last]
-        leaves = self._cut(held)
+        leaves = self.cut(held)
         counts = self._count(leaves)
         if len(leaves) > last + 1 - first:
             old = self.tokens[self.width:self.width + len(self.leaves)]
@@ -128,15 +143,14 @@ def recount_tokens(docs: DataFrame, edits: Callable[[str], Iterable[Edit]], rank
 
     def function(_ids: pa.Array, texts: pa.Array) -> dict:
         own, rows = encoder(shared.value), []
-        for value in texts:
-            text = value.as_py() or ""
-            asked = sorted(edits(text), reverse=True)
-            tree = CountTree(text, own)
-            before, tree.encoded = tree.count, 0
-            # From the last to the first, so that earlier places stay valid.
-            for start, end, replacement in asked:
-                tree.edit(start, end, replacement)
-            rows.append((before, len(asked), tree.count, tree.encoded))
+        for low in range(0, len(texts), 256):
+            part = [t or "" for t in texts.slice(low, 256).to_pylist()]
+            for text, tree in zip(part, CountTree.of_texts(part, own)):
+                asked, before = sorted(edits(text), reverse=True), tree.count
+                # From the last to the first, so that earlier places stay valid.
+                for start, end, replacement in asked:
+                    tree.edit(start, end, replacement)
+                rows.append((before, len(asked), tree.count, tree.encoded))
         return {name: pa.array([r[k] for r in rows], pa.int64()) for k, name in enumerate(names)}
 
     return map_text(docs, function, [(name, T.LongType()) for name in names], id_col, text_col)
