@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crowdlens.llm.tables import stored
+from crowdlens.llm.tables import bit_filter, passes, stored
 from crowdlens.llm.words import Words, shingles, slice_words, slices, text_bytes
 
 #: Words that are units when they follow a number.
@@ -84,10 +84,8 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int, mi
                 full = np.zeros(len(at), bool)
                 inside = at + size <= len(words.doc)
                 full[inside] = words.doc[at[inside] + size - 1] == doc[inside]
-                bits = shared.value
-                if bits is not None:
-                    place = window & np.uint64(FILTER_BITS - 1)
-                    full &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                if shared.value is not None:
+                    full &= passes(shared.value, window)
                 window, doc, at = window[full], doc[full], at[full]
                 slots = values[at[:, None] + np.arange(size)[None, :]] if len(at) else np.zeros((0, size), np.uint64)
                 plain = (slots == 0).sum(axis=1) >= min_plain
@@ -105,17 +103,6 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int, mi
     return texts.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
 
 
-def window_filter(windows: DataFrame) -> np.ndarray:
-    """Bits of the windows' hashes; at most ``FILTER_BITS`` / 64 numbers reach the driver."""
-    place = F.col("window").bitwiseAND(FILTER_BITS - 1)
-    rows = (windows.groupBy(F.shiftright(place, 6).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(window & 63 as int))")).alias("bits")).collect())
-    out = np.zeros(FILTER_BITS // 64, np.int64)
-    for row in rows:
-        out[row.word] = row.bits
-    return out.view(np.uint8)
-
-
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          item_col: str = "item_id", item_text_col: str = "text", window: int = 5,
                          coverage: float = 0.8, consistency: float = 0.6) -> DataFrame:
@@ -131,7 +118,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     items = stored(template_windows(benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col, window, 3)
                    .withColumnRenamed(item_col, "item"), "benchmark-windows").dropDuplicates(["item", "window", "at"])
     sizes = items.groupBy("item").agg(F.count_distinct("window").alias("windows"))
-    found = (template_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, window, 3, window_filter(items))
+    found = (template_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, window, 3, bit_filter(items, "window", FILTER_BITS))
              .withColumnRenamed(id_col, "doc").withColumnRenamed("slots", "doc_slots").drop("at"))
     pairs = F.expr("filter(arrays_zip(slots, doc_slots), p -> p.slots <> 0)")
     matched = (found.join(items, "window").groupBy("doc", "item")

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdlens.llm.components import connected_components
-from crowdlens.llm.tables import map_text, stored
+from crowdlens.llm.tables import map_text, semi_join, stored
 from crowdlens.llm.words import distinct_by_doc, mix, shingles, slice_words, slices, text_bytes
 
 #: Positions of the ring over which shingles are scattered.
@@ -248,8 +248,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .where(_may_link(percent, bands * rows, ("n", "sketch"), ("c_n", "c_sketch")))
                    .select(F.greatest("rep", "centre").alias("a"), F.least("rep", "centre").alias("b")).distinct(), "pairs")
 
-    wanted = stored(docs.select(id_col, F.col(text_col).cast("string").alias("text"))
-                    .join(ranked.select(F.col("rep").alias(id_col)), id_col, "left_semi")
+    wanted = stored(semi_join(docs.select(id_col, F.col(text_col).cast("string").alias("text")),
+                              ranked.select(F.col("rep").alias(id_col)), id_col)
                     .dropDuplicates([id_col]).withColumnRenamed(id_col, "id"), "texts")
     links = stored(similar_pairs(first, wanted, words, percent), "links")
 

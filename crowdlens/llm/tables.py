@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +45,35 @@ def map_text(docs: DataFrame, function: Callable[[pa.Array, pa.Array], dict], fi
                                              names=names)
 
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
+
+
+def bit_filter(rows: DataFrame, hash_col: str, bits: int) -> np.ndarray:
+    """A filter in which the low bits of every row's 64-bit hash are set.
+
+    Its size is fixed: at most ``bits`` / 64 numbers reach the driver. With very
+    many rows it only lets more others through, which a join then removes.
+    """
+    place = F.col(hash_col).bitwiseAND(bits - 1)
+    words = (rows.groupBy(F.shiftright(place, 6).alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({hash_col} & 63 as int))")).alias("bits")).toArrow())
+    out = np.zeros(bits // 64, np.int64)
+    out[words.column(0).to_numpy()] = words.column(1).to_numpy()
+    return out.view(np.uint8)
+
+
+def passes(filter_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be among those of the filter."""
+    place = hashes.view(np.uint64) & np.uint64(8 * len(filter_) - 1)
+    return (filter_[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def semi_join(rows: DataFrame, keys: DataFrame, column: str, bits: int = 1 << 25) -> DataFrame:
+    """The ``rows`` whose ``column`` is among ``keys``; a filter drops most others before the shuffle."""
+    hashed = keys.select(F.xxhash64(column).alias("hash"))
+    shared = rows.sparkSession.sparkContext.broadcast(bit_filter(hashed, "hash", bits))
+
+    @F.arrow_udf("boolean")
+    def may_match(hashes: pa.Array) -> pa.Array:
+        return pa.array(passes(shared.value, hashes.to_numpy()))
+
+    return rows.where(may_match(F.xxhash64(column))).join(keys.select(column), column, "left_semi")
