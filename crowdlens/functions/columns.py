@@ -6,6 +6,7 @@ code generation on the executors and works the same in batch and streaming.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 # Characters removed from both ends of a delivered line: space, tab, CR, LF.
 EDGE_WHITESPACE = " \t\r\n"
 # An integer as delivered: optional sign, ASCII digits.
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"\A[+-]?[0-9]+\z"
 # A plain decimal as delivered: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # Seconds since the epoch of 1970-01-01 00:00:00 and 9999-12-31 23:59:59 UTC.
 MIN_EPOCH_SECOND = 0
 MAX_EPOCH_SECOND = 253402300799
@@ -55,18 +56,11 @@ def epoch_ms_to_seconds(text: Column) -> Column:
     """Epoch milliseconds as text to whole seconds, rounding half up.
 
     Null unless the text is an integer whose rounded time lies in 1970-9999.
-    Integer arithmetic only: floor((ms + 500) / 1000).
+    The range is checked before any arithmetic, which extreme values overflow.
     """
     ms = F.when(is_int_text(text), text.try_cast("bigint"))
-    shifted = F.try_add(ms, F.lit(500))
-    seconds = (shifted - F.pmod(shifted, F.lit(1000))).cast("bigint") / F.lit(1000)
-    seconds = seconds.cast("bigint")
-    return F.when(seconds.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND), seconds)
-
-
-def epoch_ms_to_time(text: Column) -> Column:
-    """Epoch milliseconds as text to a timestamp; null when not acceptable."""
-    return F.timestamp_seconds(epoch_ms_to_seconds(text))
+    shifted = F.when(ms.between(MIN_EPOCH_SECOND * 1000 - 500, MAX_EPOCH_SECOND * 1000 + 499), ms) + F.lit(500)
+    return F.call_function("div", shifted, F.lit(1000))
 
 
 def utc_hour(ts: Column | str) -> Column:
@@ -92,6 +86,7 @@ def plus_hours(ts: Column | str, hours: int) -> Column:
 
 HOUR_KEY_FORMAT = "%Y%m%d%H"
 HOUR_TEXT_FORMAT = "%Y-%m-%d %H:%M:%S"
+HOUR_TEXT = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
 
 
 def parse_hour(value: str | datetime | None, fmt: str = HOUR_TEXT_FORMAT) -> datetime | None:
@@ -108,7 +103,7 @@ def parse_hour(value: str | datetime | None, fmt: str = HOUR_TEXT_FORMAT) -> dat
         text = str(value)
         if fmt == HOUR_KEY_FORMAT and not (len(text) == 10 and text.isascii() and text.isdigit()):
             raise ValueError(f"hour key must be ten digits yyyyMMddHH: {text!r}")
-        if fmt == HOUR_TEXT_FORMAT and len(text) != 19:
+        if fmt == HOUR_TEXT_FORMAT and not HOUR_TEXT.fullmatch(text):
             raise ValueError(f"hour must be written YYYY-MM-DD HH:MM:SS: {text!r}")
         dt = datetime.strptime(text, fmt).replace(tzinfo=timezone.utc)
     dt = dt.astimezone(timezone.utc)
@@ -219,12 +214,6 @@ def hour_text(ts: Column | str, fmt: str = "yyyyMMddHH") -> Column:
     return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz")), fmt)
 
 
-def hour_bounds(ts: Column | str) -> list[Column]:
-    """Start and end of the UTC hour holding a timestamp, and the hour before
-    it (the hourly job's default when run at ``ts``)."""
-    start = utc_hour(ts)
-    return [start.alias("hour_start"), plus_hours(start, 1).alias("hour_end"),
-            plus_hours(start, -1).alias("previous_hour")]
 
 
 def portrait_labels(gender: str = "gender", age_group: str = "age_group") -> list[Column]:

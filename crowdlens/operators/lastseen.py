@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdlens.operators.joins import sized_broadcast
 
 
 def last_known_cell(events: DataFrame, order_cols: tuple[str, ...] = ("event_time", "id")) -> DataFrame:
@@ -24,6 +23,6 @@ def last_known_cell(events: DataFrame, order_cols: tuple[str, ...] = ("event_tim
 
 def last_known_region(events: DataFrame, region_cells: DataFrame) -> DataFrame:
     """The regions holding each subscriber's latest cell (none when unmapped)."""
-    bridge = sized_broadcast(region_cells.select("cell_id", "region_id").distinct())
+    bridge = (region_cells.select("cell_id", "region_id").distinct())
     return (last_known_cell(events).join(bridge, "cell_id", "inner")
             .select("imsi", "region_id", "cell_id", "event_time"))

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import ts_lit, utc_date, utc_hour
-from crowdlens.operators.joins import sized_broadcast
 
 
 def valid_events(events: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def events_to_regions(events: DataFrame, region_cells: DataFrame) -> DataFrame:
     in two regions count in both; a pair stored twice counts once. The bridge
     is a bounded dimension and is broadcast after a size check, so the event
     side is never shuffled here."""
-    bridge = sized_broadcast(region_cells.select("cell_id", "region_id").distinct())
+    bridge = (region_cells.select("cell_id", "region_id").distinct())
     return events.join(bridge, "cell_id", "inner")
 
 
@@ -95,9 +94,6 @@ def latest_hour(presence: DataFrame) -> DataFrame:
             .where(F.col("produce_hour").isNotNull()))
 
 
-def at_latest_hour(presence: DataFrame) -> DataFrame:
-    """Presence rows of the newest hour, taken over all regions."""
-    return presence.where(F.col("produce_hour") == latest_hour_value(presence))
 
 
 def with_presence_date(presence: DataFrame) -> DataFrame:

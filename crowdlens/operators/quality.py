@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import utc_date
-from crowdlens.operators.joins import sized_broadcast
 
 
 def event_quality_summary(events: DataFrame, cells: DataFrame, region_cells: DataFrame,
@@ -22,9 +21,9 @@ def event_quality_summary(events: DataFrame, cells: DataFrame, region_cells: Dat
     groups = (events.select("event_time", "imsi", "cell_id")
               .groupBy("event_time", "imsi", "cell_id").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("event_date", utc_date("event_time")))
-    known_cells = sized_broadcast(cells.select("cell_id").distinct()
+    known_cells = (cells.select("cell_id").distinct()
                                   .withColumn("_known", F.lit(True)))
-    mapped_cells = sized_broadcast(region_cells.select("cell_id").distinct()
+    mapped_cells = (region_cells.select("cell_id").distinct()
                                    .withColumn("_mapped", F.lit(True)))
     flagged = (groups.join(known_cells, "cell_id", "left").join(mapped_cells, "cell_id", "left"))
     has_cell = F.col("cell_id").isNotNull()

@@ -11,7 +11,7 @@ from crowdlens.functions.columns import HOUR_TEXT_FORMAT, parse_hour, ts_lit
 from crowdlens.operators import approx, backfill, lastseen, quality
 from crowdlens.operators.presence import hourly_presence
 from crowdlens.plans.inputs import presence_from_events, profiles, table
-from crowdlens.plans.presence_jobs import store_presence
+from crowdlens.plans.presence_jobs import read_presence, store_presence
 from crowdlens.plans.sql_common import CLASSIFIED_LINES_SQL, PRESENCE_SQL
 from crowdlens.session import checkpointed, new_work_dir
 from crowdlens.sources import signal
@@ -67,8 +67,7 @@ def late_event_backfill_job(spark: SparkSession, folder: str,
                                          & (F.col("event_time") < ts_lit(h + timedelta(hours=1))))
         store_presence(spark, hourly_presence(events.where(hour_filter), region_cells), target, hours)
     stored = backfill.restrict_to_hours(
-        spark.read.parquet(target) if hours else spark.createDataFrame(
-            [], "produce_hour timestamp, region_id string, imsi string"), hours)
+        read_presence(spark, target), hours)
     missing = checkpointed(backfill.missing_presence(new_events, region_cells, stored, until))
     if hours:
         store_presence(spark, missing, target, hours)

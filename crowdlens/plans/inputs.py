@@ -1,8 +1,8 @@
 """Inputs shared by the jobs, read from a folder of stored tables.
 
-Presence is read from the stored presence table ``hourly_region_users``
-(written by the hourly job, partitioned by UTC date) when the folder has
-one; hour ranges then prune date partitions and row groups. Otherwise it is
+Presence of hours that the hourly job has processed is read from the stored
+presence table ``hourly_region_users`` (partitioned by UTC date); hour ranges
+then prune date partitions and row groups. Presence of all other hours is
 derived from the stored sightings, and an hour range is turned into an
 event-time range before the join, so the filter reaches the Parquet scan
 instead of running on the derived hour after the join.
@@ -32,10 +32,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 STORED_PRESENCE = "hourly_region_users"
 
 
-def stored_presence_path(spark: SparkSession, folder: str) -> str | None:
-    """The stored presence table of ``folder``, or None when it has none."""
-    path = f"{folder.rstrip('/')}/{STORED_PRESENCE}"
-    return path if table_exists(spark, path) else None
+def processed_path(presence: str) -> str:
+    """Where the hours that a stored presence table covers completely are listed."""
+    return f"{presence.rstrip('/')}_processed"
+
+
+def mark_processed(spark: SparkSession, presence: str, first: datetime | None, last: datetime | None) -> None:
+    """List the hours first..last as complete, once their presence is written."""
+    if first is None or last is None:
+        return
+    begin, end = (int(h.timestamp()) // 3600 for h in (first, last))
+    (spark.range(begin, end + 1).select(F.timestamp_seconds(F.col("id") * 3600).alias("produce_hour"))
+     .coalesce(1).write.mode("append").parquet(processed_path(presence)))
 
 
 def derived_presence(spark: SparkSession, folder: str, start: datetime | None = None,
@@ -47,19 +55,30 @@ def derived_presence(spark: SparkSession, folder: str, start: datetime | None =
 
 def presence_from_events(spark: SparkSession, folder: str, start: datetime | None = None,
                          end: datetime | None = None) -> DataFrame:
-    """Presence of the hours start..end (both included; open when None):
-    the stored presence table when there is one, else derived."""
-    stored = stored_presence_path(spark, folder)
-    if stored is not None:
-        rows = spark.read.parquet(stored)
-        if start is not None:
-            rows = rows.where((F.col("produce_date") >= F.lit(start.astimezone(timezone.utc).date()))
-                              & (F.col("produce_hour") >= ts_lit(start)))
-        if end is not None:
-            rows = rows.where((F.col("produce_date") <= F.lit(end.astimezone(timezone.utc).date()))
-                              & (F.col("produce_hour") <= ts_lit(end)))
-        return rows.select("produce_hour", "region_id", "imsi")
-    return derived_presence(spark, folder, start, end)
+    """Presence of the hours start..end (both included; open when None).
+
+    Hours listed as processed come from the stored table, all others from the
+    sightings. A range that is stored completely reads no sightings.
+    """
+    path = f"{folder.rstrip('/')}/{STORED_PRESENCE}"
+    derived = derived_presence(spark, folder, start, end)
+    if not table_exists(spark, processed_path(path)):
+        return derived
+    hours = spark.read.schema("produce_hour timestamp").parquet(processed_path(path)).distinct()
+    rows = spark.read.schema("produce_hour timestamp, region_id string, imsi string, produce_date date").parquet(path)
+    if start is not None:
+        hours = hours.where(F.col("produce_hour") >= ts_lit(start))
+        rows = rows.where((F.col("produce_date") >= F.lit(start.astimezone(timezone.utc).date()))
+                          & (F.col("produce_hour") >= ts_lit(start)))
+    if end is not None:
+        hours = hours.where(F.col("produce_hour") <= ts_lit(end))
+        rows = rows.where((F.col("produce_date") <= F.lit(end.astimezone(timezone.utc).date()))
+                          & (F.col("produce_hour") <= ts_lit(end)))
+    rows = rows.select("produce_hour", "region_id", "imsi")
+    if start is not None and end is not None and hours.count() == (end - start) // HOUR + 1:
+        return rows
+    return (rows.join(hours, "produce_hour", "left_semi")
+            .unionByName(derived.join(hours, "produce_hour", "left_anti")))
 
 
 def presence_bounds(presence: DataFrame) -> tuple[datetime | None, datetime | None]:

@@ -64,15 +64,15 @@ def user_list_job(spark: SparkSession, folder: str, region: str | None = None,
     return Q.user_list(_ranged(spark, folder, h, h), profiles(spark, folder), region, h)
 
 
-def range_portrait_counts_job(spark: SparkSession, folder: str, start: str | None = REPORT_DAY_START,
-                              end: str | None = REPORT_DAY_END) -> DataFrame:
-    """Distinct users per bucket and region over an hour range (default the report day)."""
+def range_portrait_counts_job(spark: SparkSession, folder: str, start: str | None = None,
+                              end: str | None = None) -> DataFrame:
+    """Distinct users per bucket and region over an hour range (default all hours)."""
     s, e = _hours(start, end)
     return Q.range_portrait_counts(_ranged(spark, folder, s, e), profiles(spark, folder), s, e)
 
 
-def portrait_shares_job(spark: SparkSession, folder: str, start: str | None = REPORT_DAY_START,
-                        end: str | None = REPORT_DAY_END) -> DataFrame:
+def portrait_shares_job(spark: SparkSession, folder: str, start: str | None = None,
+                        end: str | None = None) -> DataFrame:
     """Each bucket's share of the distinct crowd per region over an hour range."""
     return Q.portrait_shares(range_portrait_counts_job(spark, folder, start, end))
 

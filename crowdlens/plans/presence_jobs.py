@@ -11,12 +11,16 @@ from pyspark.sql import types as T
 from crowdlens import schemas
 from crowdlens.functions.columns import parse_hour, previous_full_hour, ts_lit
 from crowdlens.operators import presence as P
-from crowdlens.plans.inputs import derived_presence, presence_from_events, profiles, table
+from crowdlens.plans.inputs import (
+    derived_presence, mark_processed, presence_bounds, presence_from_events, profiles, table,
+)
 from crowdlens.plans.sql_common import PRESENCE_SQL
 from crowdlens.session import new_work_dir
 from crowdlens.sources.store import insert_new, read_if_exists
 
 PRESENCE_KEYS = ["produce_hour", "region_id", "imsi"]
+#: The stored table; read with this schema, as a quiet hour leaves no files to infer it from.
+STORED = T.StructType(schemas.PRESENCE.fields + [T.StructField("produce_date", T.DateType())])
 
 
 def store_presence(spark: SparkSession, presence: DataFrame, target: str,
@@ -28,8 +32,7 @@ def store_presence(spark: SparkSession, presence: DataFrame, target: str,
     When ``hours`` is given only those hours of the stored table are read for
     the key check, which prunes to their date partitions.
     """
-    stored = read_if_exists(spark, target, T.StructType(schemas.PRESENCE.fields
-                                                        + [T.StructField("produce_date", T.DateType())]))
+    stored = read_if_exists(spark, target, STORED)
     if hours:
         dates = sorted({h.astimezone(timezone.utc).date() for h in hours})
         stored = stored.where(F.col("produce_date").isin(dates)
@@ -41,14 +44,16 @@ def store_presence(spark: SparkSession, presence: DataFrame, target: str,
 
 def read_presence(spark: SparkSession, target: str) -> DataFrame:
     """The presence rows stored at ``target``."""
-    return spark.read.parquet(target).select(*PRESENCE_KEYS)
+    return read_if_exists(spark, target, STORED).select(*PRESENCE_KEYS)
 
 
 def hourly_presence_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Reduce all stored sightings to presence, store it, and return it."""
     target = target or new_work_dir(spark, "presence")
     store_presence(spark, derived_presence(spark, folder), target)
-    return read_presence(spark, target)
+    rows = read_presence(spark, target)
+    mark_processed(spark, target, *presence_bounds(rows))
+    return rows
 
 
 def aggregate_hour(spark: SparkSession, events: DataFrame, region_cells: DataFrame,
@@ -66,6 +71,7 @@ def aggregate_hour(spark: SparkSession, events: DataFrame, region_cells: DataFra
         h = previous_full_hour(now or datetime.now(timezone.utc))
     rows = P.presence_for_hour(events, region_cells, h)
     inserted = store_presence(spark, rows, target, [h])
+    mark_processed(spark, target, h, h)
     stored = read_presence(spark, target).where(
         (F.col("produce_hour") == ts_lit(h)))
     return stored, inserted

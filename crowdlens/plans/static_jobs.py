@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.functions.columns import recode_age
@@ -69,7 +71,8 @@ def profile_age_recode_job(spark: SparkSession, folder: str) -> DataFrame:
 def create_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     """Create the database and its seven tables in a work folder and list them
     with their row counts after linking the folder's stored tables."""
-    return create_tables(spark, "crowd", new_work_dir(spark, "warehouse"), folder)
+    # A database of its own per call: its tables would otherwise keep the first folder's rows.
+    return create_tables(spark, f"crowd_{uuid.uuid4().hex[:12]}", new_work_dir(spark, "warehouse"), folder)
 
 
 # Reference statements (DuckDB dialect over the stored tables) of what the

@@ -1,14 +1,19 @@
 """Batch ingestion of landed signal files into stored sightings.
 
-Accepted lines are appended to the sightings table (partitioned by UTC
+Accepted lines are appended to the sightings table (partitioned by run and UTC
 event date) with new surrogate ids above the stored maximum; refused lines
 go to a quarantine table with their reason; the names of ingested files are
 logged so a re-run over the same files appends nothing. Resent sightings on
 other lines are kept, as the feed delivers them.
+
+The log is written last and commits the run: rows of a run that it doesn't name
+were left by a run that stopped, and readers skip them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,15 +27,22 @@ from crowdlens.sources.signal import (
 from crowdlens.sources.store import read_if_exists, write_counted
 
 INGEST_LOG = T.StructType([T.StructField("file_name", T.StringType(), False),
-                           T.StructField("max_id", T.LongType())])
+                           T.StructField("max_id", T.LongType()), T.StructField("run", T.StringType())])
+EVENTS = T.StructType([T.StructField("id", T.LongType()), T.StructField("imsi", T.StringType()),
+                       T.StructField("cell_id", T.StringType()), T.StructField("event_time", T.TimestampType()),
+                       T.StructField("run", T.StringType()), T.StructField("event_date", T.DateType())])
 EVENT_COLUMNS = ["id", "imsi", "cell_id", "event_time"]
 
 
 def id_high_water(spark: SparkSession, log: DataFrame, stored_events: DataFrame) -> int:
-    """The greatest id handed out so far: from the ingest log when it holds
-    one, else (first delivery only) from a scan of the stored ids."""
-    logged = log.agg(F.max("max_id")).first()[0]
-    return int(logged) if logged is not None else stored_max_id(stored_events)
+    """The greatest id handed out so far, by earlier deliveries or another writer."""
+    return max(int(log.agg(F.max("max_id")).first()[0] or 0), stored_max_id(stored_events))
+
+
+def ingested_events(spark: SparkSession, target: str, log: str) -> DataFrame:
+    """The sightings of all finished runs."""
+    runs = read_if_exists(spark, log, INGEST_LOG).select("run").distinct()
+    return read_if_exists(spark, target, EVENTS).join(runs, "run", "left_semi").select(*EVENT_COLUMNS)
 
 
 def stored_max_id(*tables: DataFrame) -> int:
@@ -51,9 +63,10 @@ def ingest_signal_files(spark: SparkSession, lines: DataFrame, stored_events: Da
     ``stored_events`` are the sightings stored before the first delivery;
     ``target`` is where new sightings are appended (it may already hold
     earlier deliveries), ``quarantine`` takes refused lines and ``log`` the
-    names of ingested files with the id high-water mark after each run, so
-    later runs never rescan the stored ids. One writer per table is assumed.
+    names of ingested files with the id high-water mark after each run. One
+    writer per table is assumed.
     """
+    run = uuid.uuid4().hex
     done = read_if_exists(spark, log, INGEST_LOG)
     fresh = lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
     classified = checkpointed(classify_lines(distinct_lines(fresh)))
@@ -61,11 +74,12 @@ def ingest_signal_files(spark: SparkSession, lines: DataFrame, stored_events: Da
     accepted = classified.where(F.col("status") == ACCEPTED).select(*LINE_KEYS, "imsi", "cell_id",
                                                                     "event_time")
     numbered = dense_numbers(accepted, LINE_KEYS, start=base + 1, out="id")
-    n = write_counted(with_event_date(numbered.select(*EVENT_COLUMNS)), target, "append",
-                      partition_by=["event_date"], sort_within=["event_time"])
+    n = write_counted(with_event_date(numbered.select(*EVENT_COLUMNS)).withColumn("run", F.lit(run)), target, "append",
+                      partition_by=["run", "event_date"], sort_within=["event_time"])
     write_counted(classified.where(F.col("status").isin(BAD_FIELD_COUNT, BAD_TIMESTAMP))
-                  .select(*LINE_KEYS, "line", F.col("status").alias("reason")), quarantine, "append")
+                  .select(*LINE_KEYS, "line", F.col("status").alias("reason"), F.lit(run).alias("run")),
+                  quarantine, "append", partition_by=["run"])
     write_counted(classified.select("file_name").distinct()
-                  .withColumn("max_id", F.lit(base + n).cast("bigint")), log, "append")
-    result = spark.read.parquet(target).where(F.col("id") > F.lit(base)).select(*EVENT_COLUMNS)
+                  .withColumns({"max_id": F.lit(base + n).cast("bigint"), "run": F.lit(run)}), log, "append")
+    result = read_if_exists(spark, target, EVENTS).where(F.col("run") == run).select(*EVENT_COLUMNS)
     return result, n

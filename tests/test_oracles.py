@@ -3,12 +3,15 @@ regular tables and on the copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from crowdlens.plans import bitmap_jobs, feed_jobs, flow_jobs, portrait_jobs, presence_jobs, static_jobs
 from tests.compare import assert_matches
 from tests.conftest import data_dir, duck_over
 
+REPORT_DAY = {"start": portrait_jobs.REPORT_DAY_START, "end": portrait_jobs.REPORT_DAY_END}
 CASES = {
     "hourly_presence": (presence_jobs.hourly_presence_job, presence_jobs.HOURLY_PRESENCE_SQL),
     "aggregate_hour": (presence_jobs.aggregate_hour_job, presence_jobs.AGGREGATE_HOUR_SQL),
@@ -23,9 +26,10 @@ CASES = {
     "gender_age_counts": (portrait_jobs.gender_age_counts_job, portrait_jobs.GENDER_AGE_COUNTS_SQL),
     "user_count": (portrait_jobs.user_count_job, portrait_jobs.USER_COUNT_SQL),
     "user_list": (portrait_jobs.user_list_job, portrait_jobs.USER_LIST_SQL),
-    "range_portrait_counts": (portrait_jobs.range_portrait_counts_job,
+    "range_portrait_counts": (partial(portrait_jobs.range_portrait_counts_job, **REPORT_DAY),
                               portrait_jobs.RANGE_PORTRAIT_COUNTS_SQL),
-    "portrait_shares": (portrait_jobs.portrait_shares_job, portrait_jobs.PORTRAIT_SHARES_SQL),
+    "portrait_shares": (partial(portrait_jobs.portrait_shares_job, **REPORT_DAY),
+                        portrait_jobs.PORTRAIT_SHARES_SQL),
     "range_user_count": (portrait_jobs.range_user_count_job, portrait_jobs.RANGE_USER_COUNT_SQL),
     "range_user_detail": (portrait_jobs.range_user_detail_job, portrait_jobs.RANGE_USER_DETAIL_SQL),
     "region_geometry": (portrait_jobs.region_geometry_job, portrait_jobs.REGION_GEOMETRY_SQL),

@@ -45,7 +45,8 @@ def test_flow_window_is_partitioned_by_region_and_subscriber(spark):
 
 
 def test_range_jobs_push_the_time_range_into_the_scan(spark):
-    plan = _formatted(portrait_jobs.range_portrait_counts_job(spark, data_dir("sf0.01")))
+    plan = _formatted(portrait_jobs.range_portrait_counts_job(
+        spark, data_dir("sf0.01"), "2025-06-03 00:00:00", "2025-06-03 23:00:00"))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters") and "event_time" in line]
     assert pushed and "GreaterThanOrEqual(event_time,2025-06-03" in pushed[0].replace(" ", "")
     assert "LessThan(event_time,2025-06-04" in pushed[0].replace(" ", "")
