@@ -143,11 +143,16 @@ def entropies(models: Models, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sample_by_language(docs: DataFrame, lang_col: str, id_col: str, per_language: int) -> DataFrame:
-    """About ``per_language`` rows of each language, chosen by a hash of the id."""
-    known = docs.where(F.col(lang_col).isNotNull())
-    counts = known.groupBy(lang_col).agg(F.count("*").alias("_rows"))
+    """About ``per_language`` rows of each language, chosen by a hash of the id.
+
+    One number per language reaches the driver, as do the models later.
+    """
+    counts = docs.where(F.col(lang_col).isNotNull()).groupBy(lang_col).count().collect()
+    if not counts:
+        return docs.limit(0)
+    rows = F.create_map(*[F.lit(value) for row in counts for value in row])
     chance = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("language")), F.lit(1_000_000))
-    return (known.join(counts, lang_col).where(chance * F.col("_rows") < F.lit(1_000_000 * per_language)).drop("_rows"))
+    return docs.where(chance * rows[F.col(lang_col)] < F.lit(1_000_000 * per_language))
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
