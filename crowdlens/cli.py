@@ -64,18 +64,15 @@ def run(argv: list[str], spark: SparkSession) -> dict:
         return {"command": args.command, "appended": n}
     from crowdlens.functions.columns import parse_hour
     from crowdlens.operators import backfill
-    from crowdlens.plans.presence_jobs import store_presence
+    from crowdlens.plans.presence_jobs import backfill_presence
     from crowdlens.session import checkpointed
     from crowdlens.sources.signal import parse_signal_lines
     until = parse_hour(args.processed_until)
     new_events = checkpointed(parse_signal_lines(spark.read.parquet(args.lines))
                               .select("imsi", "cell_id", "event_time"))
-    hours = backfill.affected_hours(new_events, until)
-    stored = backfill.restrict_to_hours(spark.read.parquet(args.presence), hours)
-    missing = checkpointed(backfill.missing_presence(new_events, spark.read.parquet(args.region_cells),
-                                                     stored, until))
-    inserted = store_presence(spark, missing, args.presence, hours) if hours else 0
-    return {"command": args.command, "affected_hours": len(hours), "inserted": inserted}
+    hours = checkpointed(backfill.affected_hours(new_events, until))
+    missing = backfill_presence(spark, new_events, spark.read.parquet(args.region_cells), args.presence, hours, until)
+    return {"command": args.command, "affected_hours": hours.count(), "inserted": missing.count()}
 
 
 def main(argv: list[str] | None = None) -> None:

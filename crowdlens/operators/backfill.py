@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import ts_lit, utc_hour
-from crowdlens.operators.presence import hourly_presence
+from crowdlens.functions.columns import ts_lit, utc_date, utc_hour
+from crowdlens.operators.presence import hourly_presence, presence_in_hours
 
 
-def affected_hours(new_events: DataFrame, processed_until: datetime) -> list[datetime]:
-    """The distinct UTC hours of new sightings before ``processed_until``.
-
-    A list of hours (at most 24 per day of lateness) is brought to the
-    driver to prune the stored presence to those partitions.
-    """
-    rows = (new_events.where(F.col("event_time") < ts_lit(processed_until))
-            .where(F.col("event_time").isNotNull())
-            .select(F.unix_seconds(utc_hour("event_time")).alias("s")).distinct().collect())
-    return sorted(datetime.fromtimestamp(r["s"], tz=timezone.utc) for r in rows)
+def affected_hours(new_events: DataFrame, processed_until: datetime) -> DataFrame:
+    """The distinct hours (``produce_hour``) of new sightings before ``processed_until``."""
+    return (new_events.where(F.col("event_time") < ts_lit(processed_until))
+            .select(utc_hour("event_time").alias("produce_hour")).distinct())
 
 
 def missing_presence(new_events: DataFrame, region_cells: DataFrame, stored: DataFrame,
@@ -34,11 +28,14 @@ def missing_presence(new_events: DataFrame, region_cells: DataFrame, stored: Dat
     return fresh.join(stored.select(*keys), keys, "left_anti")
 
 
-def restrict_to_hours(presence: DataFrame, hours: list[datetime]) -> DataFrame:
-    """Stored presence of the given hours only (prunes date partitions when
-    the table carries ``produce_date``)."""
-    cond = F.col("produce_hour").isin([ts_lit(h) for h in hours]) if hours else F.lit(False)
-    if "produce_date" in presence.columns:
-        dates = sorted({h.date() for h in hours})
-        cond = cond & F.col("produce_date").isin(dates)
-    return presence.where(cond)
+def restrict_to_hours(presence: DataFrame, hours: DataFrame, first: datetime | None,
+                      last: datetime | None) -> DataFrame:
+    """Stored presence of the given hours, which lie between ``first`` and ``last``.
+
+    The two bounds prune date partitions and row groups; the join drops the
+    hours between them that are not listed.
+    """
+    presence = presence_in_hours(presence, first, last)
+    if "produce_date" in presence.columns and first is not None:
+        presence = presence.where(F.col("produce_date").between(utc_date(ts_lit(first)), utc_date(ts_lit(last))))
+    return presence.join(hours, "produce_hour", "left_semi")

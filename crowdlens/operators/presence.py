@@ -45,17 +45,23 @@ def events_to_regions(events: DataFrame, region_cells: DataFrame) -> DataFrame:
     return events.join(bridge, "cell_id", "inner")
 
 
-def hourly_presence(events: DataFrame, region_cells: DataFrame,
-                    start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-    """One row per distinct (produce_hour, region_id, imsi), every hour at once.
+def region_sightings(events: DataFrame, region_cells: DataFrame,
+                     start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """(produce_hour, region_id, imsi) of every sighting, repeats included.
 
     ``start`` and ``end`` optionally restrict the sightings to a half-open
-    time range before anything is joined.
+    time range before anything is joined. Enough for extremes and sketches,
+    which repeats don't change, and free of any shuffle of sightings.
     """
     ev = events_in_range(valid_events(events), start, end)
     return (events_to_regions(ev, region_cells)
-            .select(utc_hour("event_time").alias("produce_hour"), "region_id", "imsi")
-            .distinct())
+            .select(utc_hour("event_time").alias("produce_hour"), "region_id", "imsi"))
+
+
+def hourly_presence(events: DataFrame, region_cells: DataFrame,
+                    start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """One row per distinct (produce_hour, region_id, imsi), every hour at once."""
+    return region_sightings(events, region_cells, start, end).distinct()
 
 
 def presence_for_hour(events: DataFrame, region_cells: DataFrame, hour: datetime) -> DataFrame:
@@ -88,14 +94,6 @@ def latest_hour_value(presence: DataFrame):
     return presence.select(F.max("produce_hour")).scalar()
 
 
-def latest_hour(presence: DataFrame) -> DataFrame:
-    """One row with the newest hour, no row when presence is empty."""
-    return (presence.agg(F.max("produce_hour").alias("produce_hour"))
-            .where(F.col("produce_hour").isNotNull()))
-
-
-
-
 def with_presence_date(presence: DataFrame) -> DataFrame:
     """Adds the UTC date used as the storage partition."""
     return presence.withColumn("produce_date", utc_date("produce_hour"))

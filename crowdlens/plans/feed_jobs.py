@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import HOUR_TEXT_FORMAT, parse_hour, ts_lit
+from crowdlens.functions.columns import HOUR_TEXT_FORMAT, parse_hour, utc_hour
 from crowdlens.operators import approx, backfill, lastseen, quality
-from crowdlens.operators.presence import hourly_presence
-from crowdlens.plans.inputs import presence_from_events, profiles, table
-from crowdlens.plans.presence_jobs import read_presence, store_presence
+from crowdlens.operators.presence import events_in_range, hourly_presence
+from crowdlens.plans.inputs import HOUR, presence_bounds, presence_from_events, profiles, table
+from crowdlens.plans.presence_jobs import append_presence, backfill_presence
 from crowdlens.plans.sql_common import CLASSIFIED_LINES_SQL, PRESENCE_SQL
 from crowdlens.session import checkpointed, new_work_dir
 from crowdlens.sources import signal
@@ -57,21 +54,13 @@ def late_event_backfill_job(spark: SparkSession, folder: str,
     target = new_work_dir(spark, "presence-backfill")
     new_events = checkpointed(signal.parse_signal_lines(table(spark, folder, "signal_lines"))
                               .select("imsi", "cell_id", "event_time"))
-    hours = backfill.affected_hours(new_events, until)
-    events = table(spark, folder, "user_events")
+    hours = checkpointed(backfill.affected_hours(new_events, until))
+    first, last = presence_bounds(hours)
     region_cells = table(spark, folder, "region_cells")
-    if hours:
-        hour_filter = F.lit(False)
-        for h in hours:
-            hour_filter = hour_filter | ((F.col("event_time") >= ts_lit(h))
-                                         & (F.col("event_time") < ts_lit(h + timedelta(hours=1))))
-        store_presence(spark, hourly_presence(events.where(hour_filter), region_cells), target, hours)
-    stored = backfill.restrict_to_hours(
-        read_presence(spark, target), hours)
-    missing = checkpointed(backfill.missing_presence(new_events, region_cells, stored, until))
-    if hours:
-        store_presence(spark, missing, target, hours)
-    return missing
+    events = (events_in_range(table(spark, folder, "user_events"), first, last and last + HOUR)
+              .join(hours, utc_hour("event_time") == hours.produce_hour, "left_semi"))
+    append_presence(hourly_presence(events, region_cells), target)
+    return backfill_presence(spark, new_events, region_cells, target, hours, until)
 
 
 def event_quality_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,12 +82,12 @@ def last_known_region_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_hourly_headcount_job(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated head count per region and hour."""
-    return approx.approx_hourly_headcount(presence_from_events(spark, folder))
+    return approx.approx_hourly_headcount(presence_from_events(spark, folder, repeats=True))
 
 
 def approx_daily_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct visitors per region and UTC day."""
-    return approx.approx_daily_visitors(presence_from_events(spark, folder))
+    return approx.approx_daily_visitors(presence_from_events(spark, folder, repeats=True))
 
 
 def approx_range_portrait_counts_job(spark: SparkSession, folder: str, start: str | None = None,

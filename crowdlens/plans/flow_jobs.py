@@ -27,7 +27,7 @@ def flow_transitions_job(spark: SparkSession, folder: str, start: str | None = N
                          end: str | None = None) -> DataFrame:
     """Arrivals and departures between consecutive hours (optionally start < h <= end)."""
     s, e = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
-    first, last = presence_bounds(presence_from_events(spark, folder))
+    first, last = presence_bounds(presence_from_events(spark, folder, repeats=True))
     return W.flow_transitions(presence_from_events(spark, folder, s, e), s, e, first, last)
 
 
@@ -35,7 +35,7 @@ def region_flow_job(spark: SparkSession, folder: str, start: str = FLOW_START,
                     end: str = FLOW_END) -> DataFrame:
     """Profiled inflow and outflow per region over an hour range, with buckets."""
     s, e = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
-    first, last = presence_bounds(presence_from_events(spark, folder))
+    first, last = presence_bounds(presence_from_events(spark, folder, repeats=True))
     return W.region_flow(presence_from_events(spark, folder, s, e), profiles(spark, folder),
                          s, e, first, last)
 
@@ -44,7 +44,7 @@ def hourly_region_flow_job(spark: SparkSession, folder: str, start: str = FLOW_S
                            end: str = FLOW_END) -> DataFrame:
     """Profiled inflow and outflow per region and hour of a range, with buckets."""
     s, e = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
-    first, last = presence_bounds(presence_from_events(spark, folder))
+    first, last = presence_bounds(presence_from_events(spark, folder, repeats=True))
     return W.hourly_region_flow(presence_from_events(spark, folder, s, e), profiles(spark, folder),
                                 s, e, first, last)
 

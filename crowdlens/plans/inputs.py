@@ -15,8 +15,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import ts_lit
-from crowdlens.operators.presence import hourly_presence
+from crowdlens.functions.columns import ts_lit, utc_hour
+from crowdlens.operators.presence import region_sightings
 from crowdlens.sources.store import table_exists
 from crowdlens.tables import read_table
 
@@ -47,21 +47,23 @@ def mark_processed(spark: SparkSession, presence: str, first: datetime | None, l
 
 
 def derived_presence(spark: SparkSession, folder: str, start: datetime | None = None,
-                     end: datetime | None = None) -> DataFrame:
+                     end: datetime | None = None, repeats: bool = False) -> DataFrame:
     """Presence of the hours start..end computed from the stored sightings."""
-    return hourly_presence(table(spark, folder, "user_events"), table(spark, folder, "region_cells"),
-                           start, end + HOUR if end is not None else None)
+    rows = region_sightings(table(spark, folder, "user_events"), table(spark, folder, "region_cells"),
+                            start, end + HOUR if end is not None else None)
+    return rows if repeats else rows.distinct()
 
 
 def presence_from_events(spark: SparkSession, folder: str, start: datetime | None = None,
-                         end: datetime | None = None) -> DataFrame:
+                         end: datetime | None = None, repeats: bool = False) -> DataFrame:
     """Presence of the hours start..end (both included; open when None).
 
     Hours listed as processed come from the stored table, all others from the
-    sightings. A range that is stored completely reads no sightings.
+    sightings. A range that is stored completely reads no sightings. With
+    ``repeats`` a row may come more than once, which saves the distinct.
     """
     path = f"{folder.rstrip('/')}/{STORED_PRESENCE}"
-    derived = derived_presence(spark, folder, start, end)
+    derived = derived_presence(spark, folder, start, end, repeats)
     if not table_exists(spark, processed_path(path)):
         return derived
     hours = spark.read.schema("produce_hour timestamp").parquet(processed_path(path)).distinct()
@@ -89,6 +91,27 @@ def presence_bounds(presence: DataFrame) -> tuple[datetime | None, datetime | No
     return to_dt(row["a"]), to_dt(row["b"])
 
 
+def newest_hour(spark: SparkSession, folder: str) -> datetime | None:
+    """The newest hour with presence, None without any.
+
+    Looks at the day before the newest sighting and goes further back, twice as
+    far each time, only while no sighting there falls into a region.
+    """
+    hours = table(spark, folder, "user_events").select(utc_hour("event_time").alias("produce_hour"))
+    processed = processed_path(f"{folder.rstrip('/')}/{STORED_PRESENCE}")
+    if table_exists(spark, processed):
+        hours = hours.unionByName(spark.read.schema("produce_hour timestamp").parquet(processed))
+    first, last = presence_bounds(hours)
+    span = 24 * HOUR
+    while last is not None and first <= last:
+        start = last - min(span - HOUR, last - first)
+        found = presence_bounds(presence_from_events(spark, folder, start, last, repeats=True))[1]
+        if found is not None:
+            return found
+        last, span = start - HOUR, 2 * span
+    return None
+
+
 def profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The stored subscriber profiles."""
     return table(spark, folder, "user_profiles")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.functions.columns import HOUR_KEY_FORMAT, HOUR_TEXT_FORMAT, parse_hour
 from crowdlens.operators import portrait as Q
-from crowdlens.plans.inputs import presence_bounds, presence_from_events, profiles, table
+from crowdlens.plans.inputs import newest_hour, presence_from_events, profiles, table
 from crowdlens.plans.sql_common import BUCKETS_SQL, CROWD_SQL, PRESENCE_SQL
 
 #: The day reported by the range jobs unless told otherwise.
@@ -29,7 +29,7 @@ def at_hour(spark: SparkSession, folder: str, at: str | None) -> DataFrame:
     Empty presence stays empty."""
     hour = parse_hour(at, HOUR_TEXT_FORMAT)
     if hour is None:
-        hour = presence_bounds(presence_from_events(spark, folder))[1]
+        hour = newest_hour(spark, folder)
     if hour is None:
         return presence_from_events(spark, folder)
     return presence_from_events(spark, folder, hour, hour)

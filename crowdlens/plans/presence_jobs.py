@@ -10,13 +10,14 @@ from pyspark.sql import types as T
 
 from crowdlens import schemas
 from crowdlens.functions.columns import parse_hour, previous_full_hour, ts_lit
+from crowdlens.operators import backfill
 from crowdlens.operators import presence as P
 from crowdlens.plans.inputs import (
-    derived_presence, mark_processed, presence_bounds, presence_from_events, profiles, table,
+    derived_presence, mark_processed, newest_hour, presence_bounds, presence_from_events, profiles, table,
 )
 from crowdlens.plans.sql_common import PRESENCE_SQL
-from crowdlens.session import new_work_dir
-from crowdlens.sources.store import insert_new, read_if_exists
+from crowdlens.session import checkpointed, new_work_dir
+from crowdlens.sources.store import insert_new, read_if_exists, write_counted
 
 PRESENCE_KEYS = ["produce_hour", "region_id", "imsi"]
 #: The stored table; read with this schema, as a quiet hour leaves no files to infer it from.
@@ -42,6 +43,21 @@ def store_presence(spark: SparkSession, presence: DataFrame, target: str,
                       unique_rows=True)
 
 
+def append_presence(presence: DataFrame, target: str) -> int:
+    """Add presence rows that are known not to be stored yet; return their number."""
+    return write_counted(P.with_presence_date(presence), target, "append", partition_by=["produce_date"],
+                         sort_within=["region_id", "produce_hour"])
+
+
+def backfill_presence(spark: SparkSession, new_events: DataFrame, region_cells: DataFrame, target: str,
+                      hours: DataFrame, until: datetime) -> DataFrame:
+    """Insert and return the presence that new sightings add to the processed ``hours``."""
+    stored = backfill.restrict_to_hours(read_if_exists(spark, target, STORED), hours, *presence_bounds(hours))
+    missing = checkpointed(backfill.missing_presence(new_events, region_cells, stored, until))
+    append_presence(missing, target)
+    return missing
+
+
 def read_presence(spark: SparkSession, target: str) -> DataFrame:
     """The presence rows stored at ``target``."""
     return read_if_exists(spark, target, STORED).select(*PRESENCE_KEYS)
@@ -88,7 +104,8 @@ def aggregate_hour_job(spark: SparkSession, folder: str, hour: str | None = "202
 
 def latest_hour_job(spark: SparkSession, folder: str) -> DataFrame:
     """The newest hour with presence, one row (none when presence is empty)."""
-    return P.latest_hour(presence_from_events(spark, folder))
+    hour = newest_hour(spark, folder)
+    return spark.createDataFrame([] if hour is None else [(hour,)], "produce_hour timestamp")
 
 
 def hourly_headcount_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
+from crowdlens import schemas
 from crowdlens.functions.columns import epoch_ms_to_seconds, is_decimal_text, is_int_text, parse_hour
 from crowdlens.plans import portrait_jobs, presence_jobs, static_jobs
-from crowdlens.plans.inputs import STORED_PRESENCE, table
+from crowdlens.plans.inputs import STORED_PRESENCE, newest_hour, table
 from crowdlens.sources.ingest import ingest_signal_files, ingested_events
 from tests.conftest import data_dir
 
@@ -73,3 +75,17 @@ def test_a_stopped_ingestion_is_repeated_without_duplicates(spark, scratch_dir):
     assert ingest_signal_files(spark, lines, stored, target, quarantine, log)[1] == 0
     assert ingest_signal_files(spark, rejects, stored, target, quarantine, log)[0].count() == 0
     assert [r.id for r in ingested_events(spark, target, log).collect()] == [8]
+
+
+def test_newest_hour_skips_days_without_presence(spark, scratch_dir):
+    folder = f"{scratch_dir}/far-apart"
+    utc = timezone.utc
+    # The newest sightings, up to 40 days after the last one in a region, are of an unmapped cell.
+    sightings = [("u1", "1", datetime(2025, 6, 1, 7, 30, tzinfo=utc)), ("u2", "1", datetime(2025, 6, 2, 9, 59, tzinfo=utc)),
+                 ("u1", "9", datetime(2025, 6, 20, tzinfo=utc)), ("u1", "9", datetime(2025, 7, 12, 1, tzinfo=utc))]
+    events = spark.createDataFrame([(i, *row) for i, row in enumerate(sightings)], schemas.USER_EVENTS)
+    events.write.parquet(f"{folder}/user_events.parquet")
+    spark.createDataFrame([("A", "1")], schemas.REGION_CELLS).write.parquet(f"{folder}/region_cells.parquet")
+    assert newest_hour(spark, folder) == datetime(2025, 6, 2, 9, tzinfo=utc)
+    events.limit(0).write.mode("overwrite").parquet(f"{folder}/user_events.parquet")
+    assert newest_hour(spark, folder) is None

@@ -151,6 +151,29 @@ def test_ingest_stream_keeps_late_lines_and_survives_restart(spark):
     assert sorted(r.reason for r in rejected.collect()) == ["bad_field_count", "bad_timestamp"]
 
 
+def test_ingest_stream_adds_a_redelivered_line_once(spark):
+    work = tempfile.mkdtemp(prefix="crowdlens-again-")
+    landing = os.path.join(work, "landing")
+    stored = spark.createDataFrame([(41, "u0", "1", None)], schemas.USER_EVENTS)
+    args = (os.path.join(work, "events"), os.path.join(work, "quarantine"), os.path.join(work, "checkpoint"))
+    land(landing, [("landing/bad.txt", ["u1|1", "u2|1|0|0|soon"])])
+    run_to_end(ingest.start_stream_ingest(spark, landed_lines(spark, landing), stored, *args))
+    assert ingest.ingested_events(spark, args[0]).count() == 0
+    name, lines = FILES[0]
+    land(landing, [(name, lines[:2])])
+    run_to_end(ingest.start_stream_ingest(spark, landed_lines(spark, landing), stored, *args))
+    # Another writer has stored ids since; the file comes again with its remaining lines and a new one.
+    stored = spark.createDataFrame([(90, "u0", "1", None)], schemas.USER_EVENTS)
+    whole = (name, [*lines, f"u7|1|0|0|{H10}"])
+    land(landing, [whole])
+    run_to_end(ingest.start_stream_ingest(spark, landed_lines(spark, landing), stored, *args))
+    got = ingest.ingested_events(spark, args[0])
+    batch = signal.parse_signal_lines(all_lines(spark, [whole]))
+    assert rows(got, "imsi", "cell_id", "event_time") == rows(batch, "imsi", "cell_id", "event_time")
+    assert sorted(r.id for r in got.collect()) == [42, 43, 91]
+    assert spark.read.parquet(args[1]).count() == 3
+
+
 def test_last_cell_stream_ignores_older_late_lines(spark):
     work = tempfile.mkdtemp(prefix="crowdlens-lastcell-")
     landing = os.path.join(work, "landing")
