@@ -82,6 +82,20 @@ def region_portrait(presence: DataFrame, profiles: DataFrame, region: str | None
         *BUCKET_NAMES, "pepCnt", "bucketSum")
 
 
+def named_region_portrait(presence: DataFrame, profiles: DataFrame, regions: DataFrame) -> DataFrame:
+    """Crowd make-up of every region at the newest hour, under its stored name.
+
+    Regions without anybody get zeros, regions that are not stored a null
+    name. Empty presence gives no rows.
+    """
+    counts = region_portrait(presence, profiles).drop("regionName", "bucketSum")
+    names = regions.select(F.col("region_id").alias("regionId"), F.col("region_name").alias("regionName"))
+    measures = [*BUCKET_NAMES, "pepCnt"]
+    return (names.join(counts, "regionId", "full")
+            .where(latest_hour_value(presence).isNotNull())
+            .fillna(0, subset=measures).select("regionId", "regionName", *measures))
+
+
 def gender_age_counts(presence: DataFrame, profiles: DataFrame) -> DataFrame:
     """Joint distribution of stored codes per region and hour; null codes group."""
     return (crowd(presence, profiles)
@@ -170,14 +184,20 @@ def range_user_count(presence: DataFrame, profiles: DataFrame,
             .select("region_id", F.col("portrait_id").cast("int"), F.col("cnt").cast("bigint")))
 
 
-def attribute_filter(df: DataFrame, genders=None, age_groups=None) -> DataFrame:
+def attribute_match(genders=None, age_groups=None) -> F.Column:
     """Separate gender and age filters, combined with AND; an absent filter
     admits every value including null."""
+    match = F.lit(True)
     if genders is not None:
-        df = df.where(F.col("gender").isin(list(genders)))
+        match = match & F.col("gender").isin(list(genders))
     if age_groups is not None:
-        df = df.where(F.col("age_group").isin(list(age_groups)))
-    return df
+        match = match & F.col("age_group").isin(list(age_groups))
+    return match
+
+
+def attribute_filter(df: DataFrame, genders=None, age_groups=None) -> DataFrame:
+    """The rows whose gender and age codes pass ``attribute_match``."""
+    return df.where(attribute_match(genders, age_groups))
 
 
 def range_user_detail(presence: DataFrame, profiles: DataFrame,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import ts_lit, utc_hour
 from crowdlens.operators.presence import region_sightings
-from crowdlens.sources.store import table_exists
+from crowdlens.sources.store import read_if_exists, table_exists
 from crowdlens.tables import read_table
 
 HOUR = timedelta(hours=1)
@@ -37,13 +37,26 @@ def processed_path(presence: str) -> str:
     return f"{presence.rstrip('/')}_processed"
 
 
+def hours_between(spark: SparkSession, first: datetime, last: datetime) -> DataFrame:
+    """The hours first..last, both included, as ``produce_hour``."""
+    begin, end = (int(h.timestamp()) // 3600 for h in (first, last))
+    return spark.range(begin, end + 1).select(F.timestamp_seconds(F.col("id") * 3600).alias("produce_hour"))
+
+
+def processed_hours(spark: SparkSession, presence: str) -> DataFrame:
+    """The hours that a stored presence table covers completely."""
+    return read_if_exists(spark, processed_path(presence), "produce_hour timestamp").distinct()
+
+
+def record_processed(hours: DataFrame, presence: str) -> None:
+    """List hours as complete, once their presence is written."""
+    hours.coalesce(1).write.mode("append").parquet(processed_path(presence))
+
+
 def mark_processed(spark: SparkSession, presence: str, first: datetime | None, last: datetime | None) -> None:
     """List the hours first..last as complete, once their presence is written."""
-    if first is None or last is None:
-        return
-    begin, end = (int(h.timestamp()) // 3600 for h in (first, last))
-    (spark.range(begin, end + 1).select(F.timestamp_seconds(F.col("id") * 3600).alias("produce_hour"))
-     .coalesce(1).write.mode("append").parquet(processed_path(presence)))
+    if first is not None and last is not None:
+        record_processed(hours_between(spark, first, last), presence)
 
 
 def derived_presence(spark: SparkSession, folder: str, start: datetime | None = None,
@@ -66,7 +79,7 @@ def presence_from_events(spark: SparkSession, folder: str, start: datetime | Non
     derived = derived_presence(spark, folder, start, end, repeats)
     if not table_exists(spark, processed_path(path)):
         return derived
-    hours = spark.read.schema("produce_hour timestamp").parquet(processed_path(path)).distinct()
+    hours = processed_hours(spark, path)
     rows = spark.read.schema("produce_hour timestamp, region_id string, imsi string, produce_date date").parquet(path)
     if start is not None:
         hours = hours.where(F.col("produce_hour") >= ts_lit(start))

@@ -40,6 +40,12 @@ def region_portrait_job(spark: SparkSession, folder: str, region: str | None = N
     return Q.region_portrait(at_hour(spark, folder, None), profiles(spark, folder), region)
 
 
+def named_region_portrait_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest portrait of every stored region under its name, empty regions included."""
+    return Q.named_region_portrait(at_hour(spark, folder, None), profiles(spark, folder),
+                                   table(spark, folder, "regions"))
+
+
 def hourly_region_portrait_job(spark: SparkSession, folder: str) -> DataFrame:
     """The portrait of every region in every hour."""
     return Q.hourly_region_portrait(presence_from_events(spark, folder), profiles(spark, folder))
@@ -129,6 +135,14 @@ SELECT regionId, CAST(NULL AS VARCHAR) AS regionName, man, women, age_10_20, age
 FROM agg
 """
 
+NAMED_REGION_PORTRAIT_SQL = f"""
+SELECT coalesce(r.region_id, c.regionId) AS regionId, r.region_name AS regionName,
+       coalesce(man, 0) AS man, coalesce(women, 0) AS women, coalesce(age_10_20, 0) AS age_10_20,
+       coalesce(age_20_40, 0) AS age_20_40, coalesce(age_40, 0) AS age_40, coalesce(pepCnt, 0) AS pepCnt
+FROM regions r FULL JOIN ({REGION_PORTRAIT_SQL}) c ON r.region_id = c.regionId
+WHERE EXISTS (SELECT 1 FROM ({PRESENCE_SQL}) p)
+"""
+
 HOURLY_REGION_PORTRAIT_SQL = f"""
 WITH agg AS (SELECT produce_hour, region_id, {_PORTRAIT_COLUMNS}
              FROM ({_LEFT_CROWD}) c GROUP BY produce_hour, region_id)

@@ -7,7 +7,9 @@ from functools import partial
 
 import pytest
 
-from crowdlens.plans import bitmap_jobs, feed_jobs, flow_jobs, portrait_jobs, presence_jobs, static_jobs
+from crowdlens.plans import (
+    bitmap_jobs, feed_jobs, flow_jobs, portrait_jobs, presence_jobs, site_jobs, static_jobs, upkeep_jobs,
+)
 from tests.compare import assert_matches
 from tests.conftest import data_dir, duck_over
 
@@ -56,6 +58,11 @@ CASES = {
     "load_user_profiles": (static_jobs.load_user_profiles_job, static_jobs.LOAD_USER_PROFILES_SQL),
     "load_region_cells": (static_jobs.load_region_cells_job, static_jobs.LOAD_REGION_CELLS_SQL),
     "region_cell_orphans": (static_jobs.region_cell_orphans_job, static_jobs.REGION_CELL_ORPHANS_SQL),
+    "named_region_portrait": (portrait_jobs.named_region_portrait_job, portrait_jobs.NAMED_REGION_PORTRAIT_SQL),
+    "audience_region_ranking": (site_jobs.audience_region_ranking_job, site_jobs.AUDIENCE_REGION_RANKING_SQL),
+    "region_catchment": (site_jobs.region_catchment_job, site_jobs.REGION_CATCHMENT_SQL),
+    "catch_up_hours": (upkeep_jobs.catch_up_hours_job, upkeep_jobs.CATCH_UP_HOURS_SQL),
+    "new_tower_backfill": (upkeep_jobs.new_tower_backfill_job, upkeep_jobs.NEW_TOWER_BACKFILL_SQL),
     "user_dictionary": (bitmap_jobs.user_dictionary_job, bitmap_jobs.USER_DICTIONARY_SQL),
     "bitmap_user_count": (bitmap_jobs.bitmap_user_count_job, bitmap_jobs.BITMAP_USER_COUNT_SQL),
     "bitmap_user_list": (bitmap_jobs.bitmap_user_list_job, bitmap_jobs.BITMAP_USER_LIST_SQL),
