@@ -3,8 +3,8 @@
 Texts are reduced to templates: numbers, units after a number and names become
 typed placeholders, so a question whose figures and names were changed keeps
 its template. Windows of the template are joined by hash with those of the
-benchmark. The values that fill the placeholders must then correspond: one name
-in the question always stands for one name in the document.
+benchmark. The values that fill the placeholders must then correspond: within one
+occurrence, a name in the question always stands for one name in the document.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ def _unit_hashes() -> np.ndarray:
 
 def template(data: np.ndarray, offsets: np.ndarray, first: int, last: int) -> tuple[Words, np.ndarray]:
     """Words with placeholders for numbers, units and names, and what each placeholder
-    stands for (0 elsewhere). Neighbouring placeholders of one type are one."""
+    stands for (0 elsewhere; odd for numbers, even for others). Neighbouring
+    placeholders of one type are one."""
     words = slice_words(data, offsets, first, last, _separators())
     if not len(words.hash):
         return words, np.zeros(0, np.uint64)
@@ -62,8 +63,9 @@ def template(data: np.ndarray, offsets: np.ndarray, first: int, last: int) -> tu
     slot = kind != 0
     keep = ~(slot & same & np.concatenate([[False], kind[1:] == kind[:-1]]))
     hashes = np.where(slot, kind, words.hash)
+    values = (words.hash | np.uint64(1)) - (~number).astype(np.uint64)
     return (Words(words.start[keep], words.end[keep], words.doc[keep], hashes[keep]),
-            np.where(slot, words.hash, np.uint64(0))[keep])
+            np.where(slot, values, np.uint64(0))[keep])
 
 
 def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int, min_plain: int,
@@ -111,7 +113,10 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     Returns the two ids, ``coverage`` (share of the item's template windows
     found), ``reparameterised`` (some placeholder has another value) and
     ``consistency`` (1 when every value always stands for the same value).
-    A pair is returned when both shares reach their limits. Null or empty
+    A pair is returned when both shares reach their limits. A document may hold
+    several versions of an item, so each occurrence is judged by itself: those that
+    are consistent must cover the item, or all of them together be consistent.
+    Numbers are compared place by place, as equal ones may stand for different things. Null or empty
     texts, null ids and items shorter than a window match nothing; repeated rows
     count once. Other columns are not read.
     """
@@ -119,16 +124,23 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                    .withColumnRenamed(item_col, "item"), "benchmark-windows").dropDuplicates(["item", "window", "at"])
     sizes = items.groupBy("item").agg(F.count_distinct("window").alias("windows"))
     found = (template_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, window, 3, bit_filter(items, "window", FILTER_BITS))
-             .withColumnRenamed(id_col, "doc").withColumnRenamed("slots", "doc_slots").drop("at"))
-    pairs = F.expr("filter(arrays_zip(slots, doc_slots), p -> p.slots <> 0)")
-    matched = (found.join(items, "window").groupBy("doc", "item")
-               .agg(F.count_distinct("window").alias("found"), F.collect_set(pairs).alias("filled"))
+             .withColumnRenamed(id_col, "doc").withColumnRenamed("slots", "doc_slots").withColumnRenamed("at", "doc_at"))
+    pairs = F.expr("filter(transform(arrays_zip(slots, doc_slots), (p, i) -> struct(p.slots AS slots, p.doc_slots AS doc_slots, "
+                   "if(p.slots & 1 = 1, at + i, -1) AS place)), p -> p.slots <> 0)")
+    distinct = lambda side: f"size(array_distinct(transform(filled, p -> struct(p.{side}, p.place))))"
+    consistent = F.expr(f"if(size(filled) = 0, 1D, least({distinct('slots')}, {distinct('doc_slots')}) / size(filled))")
+    merged = lambda column: F.array_distinct(F.flatten(F.collect_list(column)))
+    occurrences = (found.join(items, "window").groupBy("doc", "item", (F.col("doc_at") - F.col("at")).alias("shift"))
+                   .agg(F.collect_set("window").alias("held"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled"))
+                   .withColumn("consistency", consistent))
+    fits = F.col("consistency") >= consistency
+    matched = (occurrences.groupBy("doc", "item")
+               .agg(F.size(merged("held")).alias("found"), F.size(merged(F.when(fits, F.col("held")))).alias("fitting"),
+                    F.max(F.when(fits, F.struct(F.size("held"), "consistency"))).alias("best"), merged("filled").alias("filled"))
                .join(sizes, "item").where(F.col("found") >= F.lit(coverage) * F.col("windows"))
-               .withColumn("filled", F.array_distinct(F.flatten("filled"))))
-    one = "least(size(array_distinct(transform(filled, p -> p.slots))), " \
-          "size(array_distinct(transform(filled, p -> p.doc_slots))))"
-    return (matched.withColumn("consistency", F.expr(f"if(size(filled) = 0, 1D, {one} / size(filled))"))
-            .where(F.col("consistency") >= consistency)
+               .withColumn("consistency", F.when(F.col("fitting") >= F.lit(coverage) * F.col("windows"), F.col("best.consistency"))
+                           .otherwise(consistent)))
+    return (matched.where(fits)
             .select(F.col("doc").alias(id_col), F.col("item").alias(item_col),
                     (F.col("found") / F.col("windows")).alias("coverage"),
                     F.expr("exists(filled, p -> p.slots <> p.doc_slots)").alias("reparameterised"), "consistency"))

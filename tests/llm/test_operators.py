@@ -107,6 +107,17 @@ def test_changed_numbers_and_names_are_still_leaks(spark):
     assert 1 not in found or found[1].consistency < 1
 
 
+def test_each_version_of_an_item_counts_by_itself(spark):
+    item = "A farmer called Anna sells 12 kg of apples and 12 pears to her neighbour before Anna walks home for 25 minutes"
+    variant = item.replace("Anna", "Boris").replace("12", "7").replace("25", "40")
+    texts = [f"{item}.\n{variant}.\n{variant.replace('Boris', 'Carla').replace('7', '9').replace('40', '50')}.",
+             "A man has 3 red apples and 3 green pears and buys 3 more plums for his old aunt".replace("3 green", "4 green").replace("3 more", "5 more")]
+    items = [(1, item), (2, "A man has 3 red apples and 3 green pears and buys 3 more plums for his old aunt")]
+    leaks = decontamination.find_benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                                 spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.consistency) for r in leaks.collect()} == {(0, 1, 1.0), (1, 2, 1.0)}
+
+
 def test_repeated_passage_stays_once(spark):
     passage = prose(54, 50)
     docs = spark.createDataFrame([(k, f"{prose(30, 60 + k)}.\n{passage}\n{prose(30, 80 + k)}") for k in range(4)],
