@@ -118,6 +118,14 @@ def test_each_version_of_an_item_counts_by_itself(spark):
     assert {(r.doc_id, r.item_id, r.consistency) for r in leaks.collect()} == {(0, 1, 1.0), (1, 2, 1.0)}
 
 
+def test_upper_case_copies_are_leaks(spark):
+    # Made-up words with letters whose upper case is outside A-Z or longer.
+    items = ["la niña comió el pequeño pastel détenu après Anna éonleeau où même señor", "die große straße führt Anna über den weißen fluß zurück nach hause"]
+    docs = spark.createDataFrame([(k, f"{prose(30, k)} {t.upper()} {prose(30, 9 + k)}") for k, t in enumerate(items)], "doc_id long, text string")
+    leaks = decontamination.find_benchmark_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.coverage, r.reparameterised) for r in leaks.collect()} == {(0, 0, 1.0, False), (1, 1, 1.0, False)}
+
+
 def test_repeated_passage_stays_once(spark):
     passage = prose(54, 50)
     docs = spark.createDataFrame([(k, f"{prose(30, 60 + k)}.\n{passage}\n{prose(30, 80 + k)}") for k in range(4)],
