@@ -232,13 +232,22 @@ def find_personal_data(docs: DataFrame, weights: dict[tuple, float], id_col: str
     return map_text(docs, function, [("base", span), ("spans", span)], id_col, text_col)
 
 
+def without_overlaps(spans: Iterable[Span]) -> list[Span]:
+    """The spans in order, each without what earlier ones cover."""
+    parts, floor = [], 0
+    for span in sorted(spans):
+        if span.end > floor:
+            parts.append(span._replace(start=max(span.start, floor)))
+            floor = span.end
+    return parts
+
+
 def mask(text: str, weights: dict[tuple, float]) -> str:
     """The text with each span replaced by its kind in angle brackets."""
     parts, at = [], 0
-    for span in find_spans(text, weights)[1]:
-        if span.start >= at:
-            parts += [text[at:span.start], f"<{KINDS[span.kind]}>"]
-            at = span.end
+    for span in without_overlaps(find_spans(text, weights)[1]):
+        parts += [text[at:span.start], f"<{KINDS[span.kind]}>"]
+        at = span.end
     return "".join([*parts, text[at:]])
 
 
@@ -257,9 +266,4 @@ def redactions(text: str) -> list[tuple[int, int, str]]:
     """Edits (start, end, kind in angle brackets) that mask what the patterns find, none overlapping."""
     found = emails(text) if "@" in text else []
     found += [Span(at + s.start, s.kind, at + s.end) for at, region in regions(text) for s in plain_numbers(region)]
-    edits, floor = [], 0
-    for span in sorted(found):
-        if span.start >= floor:
-            edits.append((span.start, span.end, f"<{KINDS[span.kind]}>"))
-            floor = span.end
-    return edits
+    return [(span.start, span.end, f"<{KINDS[span.kind]}>") for span in without_overlaps(found)]

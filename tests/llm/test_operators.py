@@ -168,6 +168,13 @@ def test_side_by_side_numbers_are_told_apart():
     assert [(personal_data.KINDS[s.kind], s.start) for s in spans] == [("phone", 2), ("card", 20), ("email", 39)]
 
 
+def test_overlapping_numbers_are_masked_whole():
+    # A made-up address and a card number for tests; the card pattern begins inside the address.
+    text = "x 10.0.0.18 4111111111111111 y"
+    assert personal_data.mask(text, {}) == "x <ip><card> y"
+    assert personal_data.redactions(text) == [(2, 11, "<ip>"), (11, 28, "<card>")]
+
+
 def test_statistics_equal_a_plain_count(spark):
     texts = ["a b c a b c a b", "x\nx\n \ny\nx", "#a $b% | <c>", " é  ü ", "", None, "a a a a", "\tq w e\r\nq w e\r\n"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
