@@ -11,6 +11,8 @@ be told from other words, as in upper case.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,10 +57,12 @@ def folded_words(data: np.ndarray, offsets: np.ndarray, first: int, last: int) -
     return words._replace(hash=slice_words(np.frombuffer(b"".join(texts), np.uint8), ends, 0, last - first, _separators()).hash)
 
 
-def template(words: Words, data: np.ndarray, offsets: np.ndarray, first: int, last: int) -> tuple[Words, np.ndarray]:
+def template(words: Words, data: np.ndarray, offsets: np.ndarray, first: int, last: int,
+             running: bool = False) -> tuple[Words, np.ndarray]:
     """Words with placeholders for numbers, units and names, and what each placeholder
     stands for (0 elsewhere; odd for numbers, even for others). Neighbouring
-    placeholders of one type are one."""
+    placeholders of one type are one. A capitalised first word is a name only if
+    the texts are taken as parts of ``running`` text."""
     if not len(words.hash):
         return words, np.zeros(0, np.uint64)
     low = int(offsets[first])
@@ -66,13 +70,13 @@ def template(words: Words, data: np.ndarray, offsets: np.ndarray, first: int, la
     digits = np.concatenate([[0], np.cumsum((part >= 48) & (part <= 57), dtype=np.int32)])
     stops = np.concatenate([[0], np.cumsum(np.isin(part, list(b".!?:\n\r\"|")), dtype=np.int32)])
     start, end = words.start - low, words.end - low
-    before = np.concatenate([[0], end[:-1]])
+    before = np.maximum(np.concatenate([[0], end[:-1]]), offsets[first + words.doc] - low)
     same = np.concatenate([[False], words.doc[1:] == words.doc[:-1]])
     number = digits[end] > digits[start]
     unit = np.isin(words.hash, _unit_hashes()) & same & np.concatenate([[False], number[:-1]])
     upper = (part >= 65) & (part <= 90)
     second = part[np.minimum(start + 1, len(part) - 1)]
-    name = upper[start] & (end - start > 1) & ~((second >= 65) & (second <= 90)) & same & (stops[start] == stops[before])
+    name = upper[start] & (end - start > 1) & ~((second >= 65) & (second <= 90)) & (same | running) & (stops[start] == stops[before])
     kind = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name & ~number, _NAME, np.uint64(0))))
     slot = kind != 0
     keep = ~(slot & same & np.concatenate([[False], kind[1:] == kind[:-1]]))
@@ -92,24 +96,33 @@ def full_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def text_windows(texts: DataFrame, id_col: str, text_col: str, size: int, min_plain: int,
-                 wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of ``size`` words: id, ``form``, ``window`` hash, ``at`` and ``slots``.
-
-    Form 0 has the windows of the template; those with fewer than ``min_plain``
-    ordinary words say too little and are left out. Form ``size`` has those of the
-    plain words, without slots. ``wanted`` is a bit filter of the window hashes to return.
+                 wanted: np.ndarray | None = None, lengths: Sequence[int] | None = None) -> DataFrame:
+    """Windows of words: id, ``form``, ``window`` hash, ``at`` and ``slots``.
+
+    Form 0 has the windows of ``size`` template words; those with fewer than
+    ``min_plain`` ordinary words say too little and are left out. Positive forms
+    have windows of so many plain words, without slots. ``wanted`` is a bit filter
+    of the window hashes to return, and ``lengths`` the positive forms. Without
+    ``lengths`` the texts are items to look for: form -1 has their template as part
+    of running text, and an item of fewer than ``size`` words is one plain window.
     """
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def forms(data, offsets, first, last):
         plain = folded_words(data, offsets, first, last)
-        words, values = template(plain, data, offsets, first, last)
-        window, doc, at = full_windows(words, size)
-        slots = values[at[:, None] + np.arange(size)[None, :]] if len(at) else np.zeros((0, size), np.uint64)
-        telling = (slots == 0).sum(axis=1) >= min_plain
-        yield 0, window[telling], doc[telling], at[telling], slots[telling]
-        window, doc, at = full_windows(plain, size)
-        yield size, mix(window, size), doc, at, np.zeros((len(at), 0), np.uint64)
+        for form in (0, -1) if lengths is None else (0,):
+            words, values = template(plain, data, offsets, first, last, form < 0)
+            window, doc, at = full_windows(words, size)
+            slots = values[at[:, None] + np.arange(size)[None, :]] if len(at) else np.zeros((0, size), np.uint64)
+            telling = (slots == 0).sum(axis=1) >= min_plain
+            yield form, window[telling], doc[telling], at[telling], slots[telling]
+        count = np.bincount(plain.doc, minlength=last - first)
+        for length in range(1, size + 1) if lengths is None else lengths:
+            window, doc, at = full_windows(plain, length)
+            if lengths is None:
+                whole = np.minimum(count[doc], size) == length
+                window, doc, at = window[whole], doc[whole], at[whole]
+            yield length, mix(window, length), doc, at, np.zeros((len(at), 0), np.uint64)
 
     def run(batches):
         for batch in batches:
@@ -144,14 +157,16 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     A pair is returned when both shares reach their limits. A document may hold
     several versions of an item, so each occurrence is judged by itself: those that
     are consistent must cover the item, or all of them together be consistent.
-    Numbers are compared place by place, as equal ones may stand for different things. Null or empty
-    texts, null ids and items shorter than a window match nothing; repeated rows
-    count once. Other columns are not read.
+    Numbers are compared place by place, as equal ones may stand for different things.
+    An item shorter than a window is found where all its words stand in a row. Null
+    or empty texts and null ids match nothing; repeated rows count once. Other
+    columns are not read.
     """
     items = stored(text_windows(benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col, window, 3)
                    .withColumnRenamed(item_col, "item"), "benchmark-windows").dropDuplicates(["item", "form", "window", "at"])
     sizes = items.groupBy("item", "form").agg(F.count_distinct("window").alias("windows"))
-    found = (text_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, window, 3, bit_filter(items, "window", FILTER_BITS))
+    lengths = [r.form for r in items.where("form > 0").select("form").distinct().collect()]
+    found = (text_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, window, 3, bit_filter(items, "window", FILTER_BITS), lengths)
              .withColumnRenamed(id_col, "doc").withColumnRenamed("slots", "doc_slots").withColumnRenamed("at", "doc_at").drop("form"))
     pairs = F.expr("filter(transform(arrays_zip(slots, doc_slots), (p, i) -> struct(p.slots AS slots, p.doc_slots AS doc_slots, "
                    "if(p.slots & 1 = 1, at + i, -1) AS place)), p -> p.slots <> 0)")

@@ -126,6 +126,15 @@ def test_upper_case_copies_are_leaks(spark):
     assert {(r.doc_id, r.item_id, r.coverage, r.reparameterised) for r in leaks.collect()} == {(0, 0, 1.0, False), (1, 1, 1.0, False)}
 
 
+def test_short_items_are_found_in_running_text(spark):
+    items = ["Which river crosses the old city", "Name seven moons", "12 14 18 Anna 24 30 48", "Which tall tower has 12 small bells"]
+    texts = [f"they asked {items[0]} today", f"and {items[1]} now", f"so {items[2]} here", "they asked Which tall tower has 90 small bells today",
+             "name moons seven which river crosses"]
+    leaks = decontamination.find_benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                                 spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.reparameterised) for r in leaks.collect()} == {(0, 0, False), (1, 1, False), (2, 2, False), (3, 3, True)}
+
+
 def test_repeated_passage_stays_once(spark):
     passage = prose(54, 50)
     docs = spark.createDataFrame([(k, f"{prose(30, 60 + k)}.\n{passage}\n{prose(30, 80 + k)}") for k in range(4)],
