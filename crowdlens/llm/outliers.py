@@ -49,7 +49,7 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return (
         docs.withColumn("_t", F.btrim(text, F.lit(_SPACE)))
         .withColumn("_w", F.expr("if(_t = '', cast(array() as array<string>), split(_t, '[ \\\\t-\\\\r]+'))"))
-        .withColumn("_l", F.filter(F.split("_t", "\n"), lambda x: F.btrim(x, F.lit(_SPACE)) != ""))
+        .withColumn("_l", F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(_SPACE)) != ""))
         .withColumn("n_words", F.size("_w").cast("long"))
         .withColumn("word_chars", F.length(F.array_join("_w", "")).cast("long"))
         .withColumn("n_symbols", (F.length("_t") - F.length(F.regexp_replace("_t", "[#*$%&|<>]+", ""))).cast("long"))

@@ -185,7 +185,7 @@ def test_overlapping_numbers_are_masked_whole():
 
 
 def test_statistics_equal_a_plain_count(spark):
-    texts = ["a b c a b c a b", "x\nx\n \ny\nx", "#a $b% | <c>", " é  ü ", "", None, "a a a a", "\tq w e\r\nq w e\r\n"]
+    texts = ["a b c a b c a b", "x\nx\n \ny\nx", "#a $b% | <c>", " é  ü ", "", None, "a a a a", "\tq w e\r\nq w e\r\n", "a b\r\na b\r\n", "\ta b\na b"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in outliers.text_statistics(docs).collect():
         text = row.text or ""
