@@ -144,6 +144,20 @@ def test_repeated_passage_stays_once(spark):
     assert all(prose(27, 60 + k) in t and prose(30, 80 + k) in t for k, t in removed.items())
 
 
+def test_long_stretches_without_stops_are_removed(spark):
+    rng, plain = random.Random(3), lambda count, seed: prose(count, seed).replace(".", "")
+    shared = [(plain(51, 2000 + k), rng.randrange(1, 40)) for k in range(60)]
+    rows = [(100 * side + k, f"{plain(before + 7 * side, 3000 + 100 * side + k)} {text} {plain(20, 4000 + 100 * side + k)}")
+            for side in (0, 1) for k, (text, before) in enumerate(shared)]
+    removed = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc) for r in removed} == {(100 + k, k) for k in range(60)}
+    texts = dict(rows)
+    for row in removed:
+        # Only words of the shared stretch are gone.
+        before, after = texts[row.doc_id].split(shared[row.doc_id - 100][0])
+        assert row.text.startswith(before) and row.text.endswith(after)
+
+
 def test_token_ids_and_counts_equal_the_tokenizer(spark):
     with open(jobs.ranks_path(), "rb") as file:
         own = bpe.encoder(file.read())
