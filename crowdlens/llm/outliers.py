@@ -26,6 +26,9 @@ VECTOR = {
 }
 #: Median of the squared distance of ordinary texts (chi-squared, five entries).
 MEDIAN = 4.35
+#: Squared distance that one in a million ordinary texts exceeds: the 99.9999 % quantile
+#: of chi-squared with five degrees of freedom.
+LIMIT = 35.89
 _SPACE = " \t\n\x0b\x0c\r"
 # A window's number holds bits of its hash above and its place in the text below.
 _PLACE = (1 << 24) - 1
@@ -101,7 +104,7 @@ def _closest(rows: DataFrame, share: float) -> DataFrame:
 
 
 def reject_outliers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                    source_col: str = "source", share: float = 0.75, steps: int = 3, limit: float = 60.0,
+                    source_col: str = "source", share: float = 0.75, steps: int = 3, limit: float = LIMIT,
                     least_rows: int = 100) -> DataFrame:
     """Judge texts by fixed rules and by their distance from others like them.
 

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from crowdlens.llm import (
     bpe, decontamination, jobs, language, near_duplicates, outliers, personal_data, quality, repeated_passages,
@@ -223,6 +224,15 @@ def test_held_out_accuracy(spark):
     assert graded[graded.quality == 1].selected.mean() > 0.98 and graded[graded.quality == 0].selected.mean() < 0.1
 
 
+def test_outliers_are_the_poor_texts(spark):
+    folder = data_dir("sf0.1")
+    judged = jobs.quality_rules_job(spark, folder).where("NOT base_failed")
+    # No label was used to judge the texts, so all are held out.
+    kept = judged.join(jobs.read_table(spark, folder, "labels"), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share"))
+    shares = {r.quality: r.share for r in kept.collect()}
+    assert shares[1] > 0.995 and shares[0] < 0.02
+
+
 def test_inserted_characters_do_not_hide_an_insult():
     # Made-up sentences; "moron" and "idiot" stand for words of toxic texts.
     texts = [prose(40, k) + (f" {('moron', 'idiot')[k % 4 // 2]} " if k % 2 else " ") + prose(20, 500 + k) for k in range(160)]
