@@ -244,7 +244,8 @@ def tokenize(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col:
 
     text = T.StringType()
     fields = [("ids_sha256", text), ("decoded_sha256", text)] if digests else [("ids", T.ArrayType(T.IntegerType()))]
-    return map_text(docs, function, [("n_tokens", T.LongType()), *fields], id_col, text_col)
+    return map_text(docs, function, [("n_tokens", T.LongType()), *fields], id_col, text_col,
+                    finish=lambda: encoder(shared.value).known.clear())
 
 
 def detokenize(tokens: DataFrame, ranks_path: str, ids_col: str = "ids", out: str = "text") -> DataFrame:

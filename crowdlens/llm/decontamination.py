@@ -29,6 +29,10 @@ UNITS = ("%", "mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yards",
 _NUMBER, _UNIT, _NAME = (np.uint64(0xA0B1C2D3E4F50600 + k) for k in (1, 2, 3))
 #: Bits of the filter that benchmark windows set; its size never grows.
 FILTER_BITS = 1 << 22
+#: An item of fewer words says too little within other words: it must fill a whole line or sentence.
+TELLING_WORDS = 3
+_STOPS = np.zeros(256, bool)
+_STOPS[list(b".!?:\n\r\"|")] = True
 
 
 def _separators() -> np.ndarray:
@@ -68,7 +72,7 @@ def template(words: Words, data: np.ndarray, offsets: np.ndarray, first: int, la
     low = int(offsets[first])
     part = data[low:int(offsets[last])]
     digits = np.concatenate([[0], np.cumsum((part >= 48) & (part <= 57), dtype=np.int32)])
-    stops = np.concatenate([[0], np.cumsum(np.isin(part, list(b".!?:\n\r\"|")), dtype=np.int32)])
+    stops = np.concatenate([[0], np.cumsum(_STOPS[part], dtype=np.int32)])
     start, end = words.start - low, words.end - low
     before = np.maximum(np.concatenate([[0], end[:-1]]), offsets[first + words.doc] - low)
     same = np.concatenate([[False], words.doc[1:] == words.doc[:-1]])
@@ -95,6 +99,16 @@ def full_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return window[full], doc[full], at[full]
 
 
+def alone(words: Words, data: np.ndarray, offsets: np.ndarray, first: int, last: int, length: int,
+          at: np.ndarray) -> np.ndarray:
+    """Whether the ``length`` words from each word ``at`` fill a whole line or sentence."""
+    low = int(offsets[first])
+    stops = np.concatenate([[0], np.cumsum(_STOPS[data[low:int(offsets[last])]], dtype=np.int32)])
+    same = words.doc[1:] == words.doc[:-1]
+    apart = np.concatenate([[True], ~same | (stops[words.start[1:] - low] > stops[words.end[:-1] - low]), [True]])
+    return apart[at] & apart[at + length]
+
+
 def text_windows(texts: DataFrame, id_col: str, text_col: str, size: int, min_plain: int,
                  wanted: np.ndarray | None = None, lengths: Sequence[int] | None = None) -> DataFrame:
     """Windows of words: id, ``form``, ``window`` hash, ``at`` and ``slots``.
@@ -122,6 +136,9 @@ def text_windows(texts: DataFrame, id_col: str, text_col: str, size: int, min_pl
             if lengths is None:
                 whole = np.minimum(count[doc], size) == length
                 window, doc, at = window[whole], doc[whole], at[whole]
+            elif length < TELLING_WORDS:
+                whole = alone(plain, data, offsets, first, last, length, at)
+                window, doc, at = window[whole], doc[whole], at[whole]
             yield length, mix(window, length), doc, at, np.zeros((len(at), 0), np.uint64)
 
     def run(batches):
@@ -158,9 +175,10 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     several versions of an item, so each occurrence is judged by itself: those that
     are consistent must cover the item, or all of them together be consistent.
     Numbers are compared place by place, as equal ones may stand for different things.
-    An item shorter than a window is found where all its words stand in a row. Null
-    or empty texts and null ids match nothing; repeated rows count once. Other
-    columns are not read.
+    An item shorter than a window is found where all its words stand in a row, one of
+    fewer than ``TELLING_WORDS`` words only where they fill a line or sentence. Null or
+    empty texts and null ids match nothing; repeated rows count once. Very long texts
+    are read whole, like all others. Other columns are not read.
     """
     items = stored(text_windows(benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col, window, 3)
                    .withColumnRenamed(item_col, "item"), "benchmark-windows").dropDuplicates(["item", "form", "window", "at"])

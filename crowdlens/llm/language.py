@@ -9,10 +9,12 @@ whose cross-entropy lies above what texts of that language reach is rejected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,8 @@ from crowdlens.llm.tables import map_text
 from crowdlens.llm.words import letters_only, mix, sums_by_doc, text_bytes, vocabularies
 
 UNKNOWN = "und"
+#: Longer texts are left out of the training sample, which the driver holds.
+LONGEST = 1 << 17
 _EDGE = 32  # a space stands at both ends of a word
 
 
@@ -147,7 +151,7 @@ def sample_by_language(docs: DataFrame, lang_col: str, id_col: str, per_language
 
     One number per language reaches the driver, as do the models later.
     """
-    counts = docs.where(F.col(lang_col).isNotNull()).groupBy(lang_col).count().collect()
+    counts = docs.where(F.col(lang_col).isNotNull()).groupBy(lang_col).count().orderBy(lang_col).collect()
     if not counts:
         return docs.limit(0)
     rows = F.create_map(*[F.lit(value) for row in counts for value in row])
@@ -161,10 +165,12 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A tenth of the sample calibrates rejection: the limit of a language is its
     highest cross-entropy among them times ``slack``. Rows without a language
-    or text teach nothing.
+    or text teach nothing, nor do texts of more than ``LONGEST`` bytes.
     """
     rows = (sample_by_language(docs, lang_col, id_col, per_language)
-            .where(F.col(text_col).isNotNull()).select(id_col, lang_col, text_col).toArrow())
+            .where(F.octet_length(text_col) <= LONGEST).select(id_col, lang_col, text_col).toArrow())
+    # The order in which the rows arrive depends on the partitions.
+    rows = rows.take(pc.sort_indices(rows, [(id_col, "ascending"), (text_col, "ascending")]))
     codes = rows.column(1).to_pylist()
     held = np.arange(len(codes)) % 10 == 9
     texts = rows.column(2).combine_chunks() if rows.num_rows else pa.array([], pa.string())
@@ -193,7 +199,7 @@ def identify_language(docs: DataFrame, models: Models, id_col: str = "doc_id", t
     """Return the id, ``lang_pred``, ``score`` (0 to 1), ``bits`` per character and ``rejected``.
 
     A text that is null or has no letter gets ``und``, score 0 and is rejected,
-    as is every text when no language was learned. ``rejected`` also marks
+    as is every text when no language was learned. Very long texts are read whole. ``rejected`` also marks
     texts of 20 characters or more that fit no language. Ties go to the
     language first in alphabetical order. Repeated rows give repeated results.
     """
@@ -233,14 +239,16 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
 
 
 def keep_known_languages(docs: DataFrame, models: Models, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``identify_language`` doesn't reject, with all their columns."""
+    """The rows of ``docs`` that ``identify_language`` doesn't reject, with all their columns.
+
+    When no language was learned, every text with a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(models)
+    place = docs.columns.index(text_col)
 
-    @F.arrow_udf("boolean")
-    def fits(texts: pa.Array) -> pa.Array:
-        known = shared.value
-        if not known.languages:
-            return pa.array(np.zeros(len(texts), bool))
-        return pa.array(~_judge(known, texts)[3])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known, texts = shared.value, batch.column(place).cast(pa.string())
+            yield batch.filter(pa.array(~_judge(known, texts)[3] if known.languages else _has_letter(texts)))
 
-    return docs.where(fits(F.col(text_col).cast("string")))
+    return docs.mapInArrow(run, docs.schema)

@@ -30,6 +30,7 @@ _NUMBERS = re.compile(r"\+?[0-9][0-9 ().-]*[0-9]")
 # A match can only begin where a run of digits does.
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+_DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _GROUP = re.compile(r"\+?\(?[0-9]+")
 
@@ -53,7 +54,8 @@ def luhn(digits: str) -> bool:
 def valid(kind: int, text: str) -> bool:
     """Whether a number is possible for its kind."""
     if kind == 1:
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text.split("."))
+        parts = [p.lstrip("0") for p in text.split(".")] if _DOTTED.fullmatch(text) else ["999"]
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
     digits = _digits(text)
     return 14 <= len(digits) <= 19 and luhn(digits) if kind == 2 else 10 <= len(digits) <= 15
 

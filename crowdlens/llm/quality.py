@@ -40,13 +40,13 @@ def features(data: np.ndarray, offsets: np.ndarray, first: int, last: int) -> tu
 
 
 def text_scores(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Mean weight of each text's features; 0 without words."""
+    """Mean weight of each text's features; not a number without words."""
     data, offsets = text_bytes(texts)
-    out = np.zeros(len(texts))
+    out = np.full(len(texts), np.nan)
     for first, last in slices(offsets):
         doc, bucket = features(data, offsets, first, last)
         count = np.bincount(doc, minlength=last - first)
-        out[first:last] = sums_by_doc(doc, weights[bucket], last - first) / np.maximum(count, 1)
+        np.divide(sums_by_doc(doc, weights[bucket], last - first), count, out=out[first:last], where=count > 0)
     return out
 
 
@@ -107,20 +107,19 @@ def grade_quality(docs: DataFrame, model: Model, good: int | None = None, tail:
     """Return the id, ``expected_grade``, ``tail_probability`` of reaching grade
     ``good`` (the highest if None) and ``selected`` (that chance is at least ``tail``).
 
-    Null and empty texts have no evidence for any grade: they get the grade
-    below all thresholds, 0, and are not selected. Repeated rows give repeated
-    results; other columns are not read.
+    Texts without a word, null ones too, have no evidence for any grade: they get
+    the grade below all thresholds, 0, and are not selected. Very long texts are
+    read whole. Repeated rows give repeated results; other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     level = len(model.thresholds) if good is None else good
 
     def function(_ids: pa.Array, texts: pa.Array) -> dict:
         known = shared.value
-        data, offsets = text_bytes(texts)
         score = text_scores(known.weights, texts)
         above = 1 / (1 + np.exp(-np.clip(score[:, None] - known.thresholds[None, :], -30, 30)))
-        above[offsets[1:] == offsets[:-1]] = 0
-        chance = above[:, level - 1] if level else np.ones(len(texts))
+        above[np.isnan(score)] = 0
+        chance = above[:, level - 1] if level else np.where(np.isnan(score), 0.0, 1.0)
         return {"expected_grade": above.sum(axis=1), "tail_probability": chance, "selected": chance >= tail}
 
     return map_text(docs, function, [("expected_grade", T.DoubleType()), ("tail_probability", T.DoubleType()),

@@ -20,12 +20,15 @@ from crowdlens.llm.words import mix, slice_words, slices, text_bytes
 
 #: Words from which two parts are as telling as a longer run.
 LONG_WORDS = 24
+#: A run of fewer words, such as three one-word sentences, says too little and goes on.
+TELLING_WORDS = 16
 #: A sentence is cut only after so many words, and then once or more in every window of
 #: ``CUT_WINDOW`` words. Any 51 words in a row then hold a run of ``LONG_WORDS`` whose
 #: cuts depend on none of the words around them.
 UNCUT_WORDS = CUT_WINDOW = 6
 _STOPS = np.zeros(256, bool)
 _STOPS[list(b".!?")] = True
+_WIDE_STOPS = [int.from_bytes(c.encode(), "big") for c in "。！？"]
 
 
 def _cuts(hashes: np.ndarray, heads: np.ndarray) -> np.ndarray:
@@ -43,17 +46,21 @@ def sentence_parts(data: np.ndarray, offsets: np.ndarray, first: int, last: int)
     """Document, hash, number of words, first and end byte of each part, and whether it begins a sentence.
 
     A sentence ends with a line or with a word that ends in a full stop,
-    question mark or exclamation mark. Short ones are one part. The hash covers
-    the folded words.
+    question mark or exclamation mark, ideographic ones too. Short ones are one
+    part. Each character of Chinese or Japanese text, which has no spaces, counts
+    as a word. The hash covers the folded words.
     """
-    words = slice_words(data, offsets, first, last)
+    low = int(offsets[first])
+    part = data[low:int(offsets[last])]
+    wide = np.flatnonzero(((part >= 0xE3) & (part <= 0xE9)) | (part == 0xEF))
+    words = slice_words(data, offsets, first, last, breaks=np.concatenate([wide, np.minimum(wide + 3, len(part))]))
     if not len(words.hash):
         none = np.zeros(0, np.int64)
         return none, none.astype(np.uint64), none, none, none, none.astype(bool)
-    low = int(offsets[first])
     lines = np.concatenate([[0], np.cumsum(data[low:int(offsets[last])] == 10, dtype=np.int32)])
     opens = np.ones(len(words.hash), bool)
-    opens[1:] = ((words.doc[1:] != words.doc[:-1]) | _STOPS[data[words.end[:-1] - 1]]
+    last_three = sum(data[np.maximum(words.end[:-1] - k, 0)].astype(np.int32) << 8 * (k - 1) for k in (1, 2, 3))
+    opens[1:] = ((words.doc[1:] != words.doc[:-1]) | _STOPS[data[words.end[:-1] - 1]] | np.isin(last_three, _WIDE_STOPS)
                  | (lines[words.start[1:] - low] > lines[words.end[:-1] - low]))
     heads = opens.copy()
     opens[_cuts(words.hash, heads)] = True
@@ -67,7 +74,8 @@ def sentence_parts(data: np.ndarray, offsets: np.ndarray, first: int, last: int)
 def sentence_runs(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
     """All runs: ``doc``, ``run`` hash, ``first`` part and number of ``parts``.
 
-    A run ends after ``length`` sentences, or earlier with ``LONG_WORDS`` words in two or more parts.
+    A run ends with the first sentence after which it has ``length`` sentences and
+    ``TELLING_WORDS`` words, or earlier with ``LONG_WORDS`` words in two or more parts.
     """
 
     def run(batches):
@@ -80,14 +88,14 @@ def sentence_runs(docs: DataFrame, length: int, id_col: str, text_col: str) -> D
                 whole = np.zeros(count, bool)
                 sentence = np.cumsum(heads)
                 active = np.arange(count)
-                for k in range(1, LONG_WORDS * length + 1):
+                for k in range(1, LONG_WORDS + 1):
                     after = active + k
                     inside = after < count
                     inside[inside] = doc[after[inside]] == doc[active[inside]]
                     # The sentences before the next part, or before the document's end, are complete.
                     ends = np.where(inside, heads[np.minimum(after, count - 1)], True)
                     passed = sentence[active + k - 1] - sentence[active] + 1
-                    short = heads[active] & ends & (passed == length)
+                    short = heads[active] & ends & (passed >= length) & (total[active] >= TELLING_WORDS)
                     whole[active[short]] = True
                     active = active[inside & ~short]
                     if not len(active):
@@ -114,8 +122,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 3, id_col: str = "do
                              text_col: str = "text") -> DataFrame:
     """The documents that repeat a passage, without it.
 
-    A run has ``length`` sentences, or ``LONG_WORDS`` words in two or more parts
-    of sentences; a shared stretch of over 50 words always holds one.
+    A run has ``length`` sentences or more with ``TELLING_WORDS`` words, or
+    ``LONG_WORDS`` words in two or more parts of sentences; a shared stretch of over 50 words always holds one.
     Returns the id, ``first_doc`` (the smallest document that keeps a removed
     run), ``removed`` (numbers of the removed parts, from 0) and
     the remaining text. Documents that lose nothing are not returned, so null and
@@ -123,8 +131,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 3, id_col: str = "do
     same text are one document. Other columns are not read.
     """
     runs = stored(sentence_runs(docs.where(F.col(id_col).isNotNull()), length, id_col, text_col), "sentence-runs")
-    again = (runs.groupBy("run").agg(F.count("*").alias("places"), F.min(F.struct("doc", "first")).alias("kept"))
-             .where("places > 1").select("run", "kept"))
+    # Written before the join, which adaptive execution can then split where a run is very common.
+    again = stored(runs.groupBy("run").agg(F.count("*").alias("places"), F.min(F.struct("doc", "first")).alias("kept"))
+                   .where("places > 1").select("run", "kept"), "repeated-runs")
     removed = (runs.join(again, "run").where("kept <> struct(doc, first)")
                .select("doc", F.col("kept.doc").alias("first_doc"),
                        F.explode(F.expr("sequence(first, first + parts - 1)")).alias("part"))

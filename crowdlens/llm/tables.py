@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdlens.session import new_work_dir
 
 
+#: Folders that ``stored`` has made in the innermost ``scratch_tables`` block.
+_MADE: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows as Parquet below ``spark.checkpoint.dir`` and read them back.
 
@@ -20,16 +26,37 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     made them, and the planner knows their size.
     """
     path = new_work_dir(rows.sparkSession, name)
+    if (made := _MADE.get()) is not None:
+        made.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the tables that ``stored`` wrote within the block once it ends.
+
+    Results that outlive the block must not depend on them. The block gets the
+    list of folders to remove and may take out one that it still needs.
+    """
+    made: list[str] = []
+    token = _MADE.set(made)
+    try:
+        yield made
+    finally:
+        _MADE.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def map_text(docs: DataFrame, function: Callable[[pa.Array, pa.Array], dict], fields: list[tuple[str, T.DataType]],
-             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+             id_col: str = "doc_id", text_col: str = "text", finish: Callable[[], None] = lambda: None) -> DataFrame:
     """Apply ``function(ids, texts)`` to Arrow batches of two columns.
 
     It returns a dict of arrays for ``fields``, one row per document unless it
-    also returns its own ``id`` array; all other columns stay behind.
+    also returns its own ``id`` array; all other columns stay behind. ``finish``
+    runs in the worker after the last batch of a task, to free what it cached.
     """
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType),
                            *[T.StructField(name, kind) for name, kind in fields]])
@@ -43,6 +70,7 @@ def map_text(docs: DataFrame, function: Callable[[pa.Array, pa.Array], dict], fi
             columns = [out.pop("id", batch.column(0)), *[out[name] for name in names[1:]]]
             yield pa.RecordBatch.from_arrays([pa.array(c) if not isinstance(c, pa.Array) else c for c in columns],
                                              names=names)
+        finish()
 
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
 

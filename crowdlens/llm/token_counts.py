@@ -153,4 +153,5 @@ def recount_tokens(docs: DataFrame, edits: Callable[[str], Iterable[Edit]], rank
                 rows.append((before, len(asked), tree.count, tree.encoded))
         return {name: pa.array([r[k] for r in rows], pa.int64()) for k, name in enumerate(names)}
 
-    return map_text(docs, function, [(name, T.LongType()) for name in names], id_col, text_col)
+    return map_text(docs, function, [(name, T.LongType()) for name in names], id_col, text_col,
+                    finish=lambda: encoder(shared.value).known.clear())

@@ -83,10 +83,11 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 
 def slice_words(data: np.ndarray, offsets: np.ndarray, first: int, last: int,
-                separators: np.ndarray | None = None) -> Words:
+                separators: np.ndarray | None = None, breaks: np.ndarray | None = None) -> Words:
     """Words of the rows ``first`` to ``last``; ``doc`` counts from the first row.
 
     ``separators`` marks the byte values that end a word, if others than white space.
+    ``breaks`` are bytes, counted from the first row's start, before which a word also ends.
     """
     space, values = _tables()
     space = space if separators is None else separators
@@ -99,6 +100,8 @@ def slice_words(data: np.ndarray, offsets: np.ndarray, first: int, last: int,
     np.logical_not(space[part], out=inside[1:-1])
     cut = np.zeros(len(part) + 1, bool)
     cut[offsets[first:last + 1] - low] = True
+    if breaks is not None:
+        cut[breaks] = True
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
     up, down = _powers(1 << max(20, (len(part) - 1).bit_length()))
@@ -164,7 +167,7 @@ class Vocabulary(NamedTuple):
 
 
 def vocabularies(column: pa.Array, separators: np.ndarray | None = None,
-                 size: int = 8 * SLICE_BYTES) -> Iterator[Vocabulary]:
+                 size: int = SLICE_BYTES) -> Iterator[Vocabulary]:
     """Distinct words of a text column, about ``size`` bytes at a time, so that
     models score each distinct word once."""
     data, offsets = text_bytes(column)
