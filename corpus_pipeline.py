@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from crowdlens.llm import bpe, decontamination, language, near_duplicates, personal_data
 from crowdlens.llm.jobs import ranks_path, read_table
-from crowdlens.llm.tables import stored
+from crowdlens.llm.tables import scratch_tables, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or unlike every language they could be in."""
+    """Drop documents without letters or unlike every language they could be in.
+
+    A null text has no letters. Without any language label only the letters count.
+    """
     return language.keep_known_languages(docs, language.learn_languages(docs))
 
 
@@ -30,19 +33,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; documents without an id or text stay."""
     leaks = decontamination.find_benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return docs.join(stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind; ``n_chars`` follows the new text."""
+    """Replace personal data by its kind; ``n_chars`` follows the new text. Null stays null."""
     masked = personal_data.mask_personal_data(docs, personal_data.learn_spans(docs))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
+    """Token ids of each document; null and empty texts have none."""
     return bpe.tokenize(docs, ranks_path())
 
 
@@ -56,8 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder, each written before the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the ``documents`` of a folder, each written before the next.
+
+    What a stage wrote for its own use is removed at its end, together with the
+    documents that it read from the stage before. Each stage takes null and very
+    long texts, null and repeated ids, an empty table and columns of any name.
+    """
+    docs, before = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with scratch_tables(spark) as made:
+            made += [before] if before else []
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+            before = made.pop()
     return STAGES[-1][1](spark, docs, sf_dir)
