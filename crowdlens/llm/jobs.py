@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.llm import (
-    bpe, decontamination, language, near_duplicates, outliers, personal_data, quality, repeated_passages, token_counts,
-    toxicity,
+    bpe, decontamination, hard_negatives, language, near_duplicates, outliers, personal_data, phrases, quality,
+    repeated_passages, token_counts, top_k, toxicity,
 )
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -100,3 +100,23 @@ def edited_token_counts_job(spark: SparkSession, folder: str, tokenizers: str |
 def token_ids_job(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them."""
     return bpe.tokenize(read_table(spark, folder, "documents"), ranks_path(tokenizers), digests=True)
+
+
+def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by exact inner product."""
+    rows = read_table(spark, folder, "embeddings")
+    return top_k.top_k(rows, rows.where("vec_id % 50 = 0"), count=5)
+
+
+def hard_negatives_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; the label of every seventh is moved on by one,
+    so that the classes overlap."""
+    rows = read_table(spark, folder, "embeddings").withColumn("label", F.expr("if(vec_id % 7 = 0, (label + 1) % 10, label)"))
+    return hard_negatives.mine_hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+
+
+def phrases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents")).select(
+        "lang", F.col("rank").cast("long"), "phrase", F.col("amount").alias("a"), F.col("left").alias("l"), F.col("right").alias("r"),
+        F.col("words").alias("n"), "score")

@@ -25,6 +25,8 @@ from crowdlens.llm.words import letters_only, mix, sums_by_doc, text_bytes, voca
 UNKNOWN = "und"
 #: Longer texts are left out of the training sample, which the driver holds.
 LONGEST = 1 << 17
+#: Words scored together, which bounds the memory of their n-grams.
+WORDS_AT_ONCE = 1 << 14
 _EDGE = 32  # a space stands at both ends of a word
 
 
@@ -115,6 +117,9 @@ def fit_models(words: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]], orde
 
 def word_costs(models: Models, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Bits that each language needs for each word and the edge after it."""
+    if len(ends) > WORDS_AT_ONCE:
+        return np.concatenate([word_costs(models, codes[ends[low - 1] if low else 0:part[-1]], part - (ends[low - 1] if low else 0))
+                               for low in range(0, len(ends), WORDS_AT_ONCE) for part in [ends[low:low + WORDS_AT_ONCE]]])
     chars, word = _framed(codes, ends)
     chance = np.broadcast_to(models.floor, (len(chars), len(models.languages))).astype(np.float32)
     left = None
