@@ -27,7 +27,7 @@ UNKNOWN = "und"
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 #: Bits of the filter of common phrases; its size never grows.
 FILTER_BITS = 1 << 25
-_SLICE = 1 << 22
+_SLICE = 1 << 20
 #: Parts in which the first rows of a language are ranked before they meet.
 PARTS = 64
 
