@@ -67,7 +67,8 @@ def flow_transitions(presence: DataFrame, start: datetime | None = None,
     return marked.select("produce_hour", "region_id", "imsi", "flow_type")
 
 
-def _flow_bucket_aggs() -> list:
+def flow_measures() -> list:
+    """Total and gender and age buckets of moving users."""
     conds = [F.col("gender") == code for _, code in GENDER_BUCKETS] + \
             [F.col("age_group") == code for _, code in AGE_BUCKETS]
     return [F.count(F.lit(1)).alias("total")] + \
@@ -84,7 +85,7 @@ def region_flow(presence: DataFrame, profiles: DataFrame, start: datetime,
     """
     moved = (crowd(flow_transitions(presence, start, end, first, last), profiles)
              .dropDuplicates(["region_id", "flow_type", "imsi"])
-             .groupBy("region_id", "flow_type").agg(*_flow_bucket_aggs()))
+             .groupBy("region_id", "flow_type").agg(*flow_measures()))
     keys = (presence_in_hours(presence, start, end).select("region_id").distinct()
             .select("region_id", F.explode(F.array(*[F.lit(t) for t in FLOW_TYPES])).alias("flow_type")))
     measures = ["total", *FLOW_BUCKET_NAMES]
@@ -98,7 +99,7 @@ def hourly_region_flow(presence: DataFrame, profiles: DataFrame, start: datetime
                        last: datetime | None = None) -> DataFrame:
     """region_flow's measures for each hour start < h <= end that has movers."""
     return (crowd(flow_transitions(presence, start, end, first, last), profiles)
-            .groupBy("produce_hour", "region_id", "flow_type").agg(*_flow_bucket_aggs()))
+            .groupBy("produce_hour", "region_id", "flow_type").agg(*flow_measures()))
 
 
 def daily_region_flow(presence: DataFrame, profiles: DataFrame, first: datetime | None = None,

@@ -8,7 +8,8 @@ from functools import partial
 import pytest
 
 from crowdlens.plans import (
-    bitmap_jobs, feed_jobs, flow_jobs, portrait_jobs, presence_jobs, site_jobs, static_jobs, upkeep_jobs,
+    bitmap_jobs, feed_jobs, flow_jobs, geography_jobs, movement_jobs, portrait_jobs, presence_jobs, site_jobs,
+    static_jobs, upkeep_jobs,
 )
 from tests.compare import assert_matches
 from tests.conftest import data_dir, duck_over
@@ -63,6 +64,9 @@ CASES = {
     "region_catchment": (site_jobs.region_catchment_job, site_jobs.REGION_CATCHMENT_SQL),
     "catch_up_hours": (upkeep_jobs.catch_up_hours_job, upkeep_jobs.CATCH_UP_HOURS_SQL),
     "new_tower_backfill": (upkeep_jobs.new_tower_backfill_job, upkeep_jobs.NEW_TOWER_BACKFILL_SQL),
+    "cells_in_regions": (geography_jobs.cells_in_regions_job, geography_jobs.CELLS_IN_REGIONS_SQL),
+    "carried_presence": (movement_jobs.carried_presence_job, movement_jobs.CARRIED_PRESENCE_SQL),
+    "frequent_routes": (movement_jobs.frequent_routes_job, movement_jobs.FREQUENT_ROUTES_SQL),
     "user_dictionary": (bitmap_jobs.user_dictionary_job, bitmap_jobs.USER_DICTIONARY_SQL),
     "bitmap_user_count": (bitmap_jobs.bitmap_user_count_job, bitmap_jobs.BITMAP_USER_COUNT_SQL),
     "bitmap_user_list": (bitmap_jobs.bitmap_user_list_job, bitmap_jobs.BITMAP_USER_LIST_SQL),
