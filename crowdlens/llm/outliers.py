@@ -9,7 +9,7 @@ out in columns, so everything runs inside Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdlens.llm.tables import stored
@@ -29,6 +29,8 @@ MEDIAN = 4.35
 #: Squared distance that one in a million ordinary texts exceeds: the 99.9999 % quantile
 #: of chi-squared with five degrees of freedom.
 LIMIT = 35.89
+#: Groups that are sent to all tasks at most, a few hundred bytes each.
+MOST_BROADCAST = 20_000
 _SPACE = " \t\n\x0b\x0c\r"
 # A window's number holds bits of its hash above and its place in the text below.
 _PLACE = (1 << 24) - 1
@@ -84,9 +86,19 @@ def _factorised(rows: DataFrame) -> DataFrame:
                       *[f"f{i}{j}" for i in range(len(names)) for j in range(i + 1)])
 
 
+def _beside(rows: DataFrame, groups: DataFrame, key: str = "_group", how: str = "inner") -> DataFrame:
+    """Join one row per group to each of its texts.
+
+    Groups are counted first. Unless there are very many, they go to the texts, so a
+    group that holds most texts is never gathered in one task.
+    """
+    groups = stored(groups, "groups")
+    return rows.join(F.broadcast(groups) if groups.count() <= MOST_BROADCAST else groups, key, how)
+
+
 def _with_distance(rows: DataFrame, factors: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``distance``, the squared Mahalanobis distance from the group's centre."""
-    out = rows.join(factors, "_group", how)
+    out = _beside(rows, factors, how=how)
     total: Column = F.lit(0.0)
     for i, name in enumerate(VECTOR):
         rest = F.col(name) - F.col(f"m{i}")
@@ -100,7 +112,7 @@ def _with_distance(rows: DataFrame, factors: DataFrame, how: str = "inner") -> D
 def _closest(rows: DataFrame, share: float) -> DataFrame:
     """The ``share`` of each group's rows with the smallest distances."""
     limit = rows.groupBy("_group").agg(F.percentile_approx("distance", share, 1000).alias("_limit"))
-    return rows.join(limit, "_group").where("distance <= _limit").drop("_limit")
+    return _beside(rows, limit).where("distance <= _limit").drop("_limit")
 
 
 def reject_outliers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -112,31 +124,36 @@ def reject_outliers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     than 50 words, or more than half of them in repeated windows), ``distance``
     and ``kept``: false if a fixed rule fails or the squared distance exceeds
     ``limit``. Centres come from the closest ``share`` of the texts after
-    ``steps`` refinements. Languages and sources with fewer than ``least_rows``
-    texts are judged together; null is a language or source of its own. Texts
+    ``steps`` refinements. Sources of a language with fewer than ``least_rows``
+    texts are judged together, and so are languages with too few of them; null is a language or source of its own. Texts
     without words fail the fixed rules and have no distance. Repeated rows give
     repeated results.
     """
     part = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-"))
     counted = text_statistics(docs.select(
-        F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.concat_ws("\n", part(lang_col), part(source_col)).alias("_key")),
+        F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), part(lang_col).alias("_lang"),
+        F.concat_ws("\n", part(lang_col), part(source_col)).alias("_key")),
         "_text").drop("_text")
     base = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
     full = stored(counted.withColumn("base_failed", F.expr(base))
                   .withColumns({v: F.expr(f"if(n_words = 0, null, {e})") for v, (e, _) in VECTOR.items()}), "statistics")
-    sizes = full.where("NOT base_failed").groupBy("_key").agg((F.count("*") >= least_rows).alias("_large"))
-    rows = full.join(sizes, "_key", "left").withColumn("_group", F.expr("if(_large, _key, '')")).drop("_large", "_key")
+    sizes = full.where("NOT base_failed").groupBy("_lang", "_key").agg(F.count("*").alias("_size"))
+    # What is left of a language after its large sources is judged together, if there is enough of it.
+    rest = F.sum(F.when(F.col("_size") < least_rows, F.col("_size"))).over(Window.partitionBy("_lang"))
+    named = sizes.select("_key", F.when(F.col("_size") >= least_rows, F.col("_key")).when(rest >= least_rows, F.col("_lang"))
+                         .otherwise("").alias("_group"))
+    rows = _beside(full, named, "_key", "left").withColumn("_group", F.coalesce("_group", F.lit(""))).drop("_lang", "_key")
 
     fitted = rows.where("NOT base_failed")
     middle = fitted.groupBy("_group").agg(*[F.percentile_approx(v, 0.5, 1000).alias(f"{v}_mid") for v in VECTOR])
     start = sum((F.pow(F.col(v) - F.col(f"{v}_mid"), 2) / floor for v, (_, floor) in VECTOR.items()), F.lit(0.0))
-    near = fitted.join(middle, "_group").withColumn("distance", start).select(*fitted.columns, "distance")
+    near = _beside(fitted, middle).withColumn("distance", start).select(*fitted.columns, "distance")
     for _ in range(steps):
-        factors = stored(_factorised(_closest(near, share)), "factors")
+        factors = _factorised(_closest(near, share))
         near = _with_distance(fitted, factors)
     # The closest texts spread less than all; the median distance puts the scale right.
     scale = near.groupBy("_group").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN, F.lit(1.0)).alias("_scale"))
-    judged = (_with_distance(rows, factors, "left").join(scale, "_group", "left")
+    judged = (_beside(_with_distance(rows, factors, "left"), scale, how="left")
               .withColumn("distance", F.col("distance") / F.col("_scale")))
     return judged.select(F.col("_id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "distance",

@@ -7,10 +7,10 @@ plain form. Landmark words span a small feature space (Nyström approximation)
 in which a linear support vector machine is trained. Because a subsequence's
 weight in that machine is a fixed number, scoring a word is a table look-up.
 
-Labels hold for whole documents, while a few words make a text toxic. The
-machine is trained on sentences by multiple-instance rounds: a sentence scores
-as its most toxic word, a document as its most toxic sentence, and each round
-takes the highest words of toxic documents and of wrongly accused clean ones.
+Labels hold for whole texts, while a few words make a text toxic. The machine is
+trained on words by multiple-instance rounds: a text scores as its most toxic
+word, and each round takes the highest words of toxic texts and of wrongly
+accused clean ones.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from crowdlens.llm.words import Vocabulary, vocabularies
 GAPS = [(1, 1), (1, 2), (2, 1), (1, 3), (2, 2), (3, 1),
         (1, 1, 1), (2, 1, 1), (1, 2, 1), (1, 1, 2)]
 DECAY = 0.5
+#: Weight of broken spellings in the probability, relative to toxic texts.
+BROKEN_SHARE = 0.3
 _SYMBOLS = 64
 #: Subsequences are numbered by a hash below this.
 _KEYS = 1 << 20
@@ -52,11 +54,28 @@ def _symbols(codes: np.ndarray) -> np.ndarray:
     return np.where(codes < 128, table[np.minimum(codes, 127)], 31 + codes.astype(np.int64) % 33)
 
 
+def without_separators(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words without ASCII punctuation between two letters, as in "i.d.i-o.t"."""
+    letter = (codes >= 97) & (codes <= 122) | (codes > 127)
+    mark = (codes < 128) & ~letter & ~((codes >= 48) & (codes <= 57))
+    size = np.diff(np.concatenate([[0], ends]))
+    word = np.repeat(np.arange(len(ends)), size)
+    place = np.arange(len(codes))
+    # The nearest letter on each side must belong to the same word.
+    left = np.maximum.accumulate(np.where(letter, place, -1)) if len(codes) else place
+    right = np.minimum.accumulate(np.where(letter, place, len(codes))[::-1])[::-1] if len(codes) else place
+    inner = mark & (left >= 0) & (right < len(codes))
+    inner[inner] = (word[left[inner]] == word[inner]) & (word[right[inner]] == word[inner])
+    return codes[~inner], np.cumsum(np.bincount(word[~inner], minlength=len(ends)))
+
+
 def subsequences(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Subsequences of each word with their weights: word, subsequence, weight.
 
-    Marks stand before and after a word. The weights of a word have length 1.
+    Marks stand before and after a word. Punctuation between letters is left out.
+    The weights of a word have length 1.
     """
+    codes, ends = without_separators(codes, ends)
     size = np.diff(np.concatenate([[0], ends]))
     word = np.repeat(np.arange(len(ends)), size + 2)
     chars = np.full(len(word), 30, np.int64)
@@ -138,6 +157,11 @@ def _one_of_each(doc: np.ndarray, word: np.ndarray, rows: int, count: int) -> np
     return keep
 
 
+def _joined(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all words, and where each ends."""
+    return np.concatenate(words), np.cumsum([len(w) for w in words])
+
+
 def fit(part: Vocabulary, toxic: np.ndarray, landmarks: int = 300, rounds: int = 4) -> Model:
     """Fit on the distinct words of labelled texts; ``toxic`` has one value per text."""
     rows, count = part.last - part.first, len(part.ends)
@@ -164,7 +188,7 @@ def fit(part: Vocabulary, toxic: np.ndarray, landmarks: int = 300, rounds: int =
         return [part.codes[starts[w]:part.ends[w]] for w in words]
 
     def parts(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return subsequences(np.concatenate(words), np.cumsum([len(w) for w in words]))
+        return subsequences(*_joined(words))
 
     # Only subsequences of landmarks count in a kernel with them.
     known = np.unique(parts(spelled(chosen))[1])
@@ -190,9 +214,10 @@ def fit(part: Vocabulary, toxic: np.ndarray, landmarks: int = 300, rounds: int =
     negative = rng.permutation(np.setdiff1d(np.flatnonzero(good > 0), positive))[:6000]
     opens = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
     for _ in range(rounds):
-        # Toxic words also teach with a character put in, as in "id.iot".
+        # Toxic words also teach with one or two characters put in, as in "idxioxt".
         plain = spelled(positive)
-        split = [np.insert(w, at, 46) for w in plain if len(w) > 4 for at in (1, 2, len(w) // 2, len(w) - 2)]
+        split = [np.insert(w, at, rng.integers(97, 123, len(at))) for w in plain if len(w) > 4
+                 for at in ([1], [2], [len(w) // 2], [len(w) - 2], [1, 3], [2, len(w) - 1], [2, 3], [1, len(w) - 2])]
         words = plain + split + spelled(negative)
         amount = np.concatenate([bad[positive], np.ones(len(split) + len(negative))])
         plane, bias = _machine(features(words), np.arange(len(words)) < len(plain) + len(split), amount)
@@ -206,18 +231,22 @@ def fit(part: Vocabulary, toxic: np.ndarray, landmarks: int = 300, rounds: int =
         highest = np.unique(word[(score[word] >= top[doc]) & (score[word] > 0) & toxic[doc]])
         positive = np.union1d(positive, highest[lift[highest] > 4])
         negative = np.union1d(negative, np.setdiff1d(accused, positive)[:20_000])
-    slope, offset = _probability(top[single], toxic[single])
+    # Broken spellings are as toxic as plain ones, though they score lower and are rarer.
+    broken = word_scores(model, *_joined(split)) if split else np.zeros(0)
+    amount = np.concatenate([np.ones(single.sum()), np.full(len(broken), BROKEN_SHARE * toxic[single].sum() / max(len(broken), 1))])
+    slope, offset = _probability(np.concatenate([top[single], broken]),
+                                 np.concatenate([toxic[single], np.ones(len(broken), bool)]), amount)
     return model._replace(slope=slope, offset=offset)
 
 
-def _probability(score: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve through the scores (Platt scaling)."""
+def _probability(score: np.ndarray, toxic: np.ndarray, amount: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve through the weighted scores (Platt scaling)."""
     goal = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
     x, line = np.column_stack([score, np.ones(len(score))]), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
-        held = x * np.maximum(p * (1 - p), 1e-6)[:, None]
-        line = line + np.linalg.solve(held.T @ x + 1e-3 * np.eye(2), x.T @ (goal - p) - 1e-3 * line)
+        held = x * (amount * np.maximum(p * (1 - p), 1e-6))[:, None]
+        line = line + np.linalg.solve(held.T @ x + 1e-3 * np.eye(2), x.T @ (amount * (goal - p)) - 1e-3 * line)
     return float(line[0]), float(line[1])
 
 

@@ -8,7 +8,8 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from crowdlens.llm import decontamination, language, personal_data, quality, repeated_passages
+from crowdlens.llm import decontamination, language, personal_data, quality, repeated_passages, toxicity
+from crowdlens.llm.words import vocabularies
 from tests.llm.test_operators import prose
 
 BASE = {"ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -83,3 +84,14 @@ def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame([(1, prose(30, 1), None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
     kept = language.keep_known_languages(docs, language.learn_languages(docs))
     assert [r.doc_id for r in kept.collect()] == [1]
+
+
+def test_broken_insults_are_found():
+    # Made-up sentences; "moron" and "idiot" stand for words of toxic texts.
+    texts = [prose(40, k) + (f" {('moron', 'idiot')[k % 4 // 2]} " if k % 2 else " ") + prose(20, 500 + k) for k in range(300)]
+    model = toxicity.fit(next(vocabularies(pa.array(texts))), np.arange(300) % 2 == 1)
+    score = lambda rows: 1 / (1 + np.exp(-model.slope * toxicity.document_scores(model, pa.array(rows)) - model.offset))
+    within = lambda words: [f"{prose(30, 900 + k)} {word} {prose(9, 950 + k)}" for k, word in enumerate(words)]
+    clean = score([prose(50, 1000 + k) for k in range(200)])
+    assert clean.max() < 0.5 < score(within(["i.d.i.o.t", "m-o-r-o-n", "mo*r*on", "IDIOT!", "(moron)", "idxiot"])).min()
+    assert score(within(["idxioxt", "morxoxn", "ixdiozt"])).min() > clean.max()
