@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -53,10 +55,11 @@ def presence_bitmaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target).select("produce_hour", "region_id", "bucket_no", "bitmap")
 
 
-def _audience_inputs(spark: SparkSession, folder: str):
+def _audience_inputs(spark: SparkSession, folder: str, start: datetime | None, end: datetime | None):
+    """Bitmaps of the hours start..end only, of the portraits, and the dictionary."""
     dictionary = user_dictionary_job(spark, folder)
     target = new_work_dir(spark, "presence-bitmaps")
-    write_presence_bitmaps(B.presence_bitmaps(presence_from_events(spark, folder), dictionary), target)
+    write_presence_bitmaps(B.presence_bitmaps(presence_from_events(spark, folder, start, end), dictionary), target)
     presence_bm = spark.read.parquet(target)
     return presence_bm, B.portrait_bitmaps(profiles(spark, folder), dictionary), dictionary
 
@@ -64,17 +67,17 @@ def _audience_inputs(spark: SparkSession, folder: str):
 def bitmap_user_count_job(spark: SparkSession, folder: str, start: str = REPORT_DAY_START,
                           end: str = REPORT_DAY_END) -> DataFrame:
     """Audience sizes per region and portrait id over an hour range, from bitmaps."""
-    presence_bm, portrait_bm, _ = _audience_inputs(spark, folder)
-    return B.bitmap_user_count(presence_bm, portrait_bm, parse_hour(start, HOUR_TEXT_FORMAT),
-                               parse_hour(end, HOUR_TEXT_FORMAT))
+    first, last = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
+    presence_bm, portrait_bm, _ = _audience_inputs(spark, folder, first, last)
+    return B.bitmap_user_count(presence_bm, portrait_bm, first, last)
 
 
 def bitmap_user_list_job(spark: SparkSession, folder: str, start: str = REPORT_DAY_START,
                          end: str = REPORT_DAY_END) -> DataFrame:
-    """Audience members per region and portrait id over an hour range, from bitmaps."""
-    presence_bm, portrait_bm, dictionary = _audience_inputs(spark, folder)
-    return B.bitmap_user_list(presence_bm, portrait_bm, dictionary, parse_hour(start, HOUR_TEXT_FORMAT),
-                              parse_hour(end, HOUR_TEXT_FORMAT))
+    """The members of those audiences, one row per region, portrait id and user."""
+    first, last = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
+    presence_bm, portrait_bm, dictionary = _audience_inputs(spark, folder, first, last)
+    return B.bitmap_user_list(presence_bm, portrait_bm, dictionary, first, last)
 
 
 # Reference statements (DuckDB dialect over the stored tables) of what the

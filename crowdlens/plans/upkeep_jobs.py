@@ -26,6 +26,7 @@ from crowdlens.plans.sql_common import PRESENCE_SQL
 from crowdlens.plans.static_jobs import LOAD_REGION_CELLS_SQL, load_region_cells_job
 from crowdlens.session import checkpointed, new_work_dir
 from crowdlens.sources import static
+from crowdlens.sources.ddl import create_table_folders
 from crowdlens.sources.ingest import EVENTS, INGEST_LOG, ingest_signal_files, ingested_events
 from crowdlens.sources.store import read_if_exists, table_exists
 
@@ -108,6 +109,7 @@ def fresh_install_job(spark: SparkSession, folder: str, root: str | None = None)
     Run again over the same ``root``, it adds nothing and reports the same.
     """
     root = root or new_work_dir(spark, "install")
+    create_table_folders(spark, root)
     stores = {name: static.TableStore(spark.createDataFrame([], static.SCHEMAS[name]), f"{root}/{name}")
               for name in static.KEYS}
     static.load_static_files(spark, table(spark, folder, "static_lines"), stores)

@@ -56,6 +56,13 @@ def create_tables(spark: SparkSession, database: str, location: str,
     return counts
 
 
+def create_table_folders(spark: SparkSession, root: str) -> None:
+    """Create the seven tables as empty Parquet tables below ``root``; those that exist stay as they are."""
+    for name, columns, part in TABLES:
+        writer = spark.createDataFrame([], columns).write.mode("ignore")
+        (writer.partitionBy(part) if part else writer).parquet(f"{root}/{name}")
+
+
 def store_presence_rows(presence: DataFrame, database: str) -> None:
     """Append presence rows to the bucketed presence table of ``database``."""
     from crowdlens.operators.presence import with_presence_date

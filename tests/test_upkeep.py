@@ -12,6 +12,7 @@ from crowdlens.plans import flow_jobs, portrait_jobs, static_jobs, upkeep_jobs
 from crowdlens.plans.inputs import processed_hours, profiles, table
 from crowdlens.plans.sql_common import CLASSIFIED_LINES_SQL
 from crowdlens.session import new_work_dir
+from crowdlens.sources.ddl import TABLES
 from tests.compare import assert_matches
 from tests.conftest import data_dir, duck_over
 
@@ -34,6 +35,8 @@ def test_fresh_install_equals_the_delivery_and_repeats(spark, scale):
     root = new_work_dir(spark, "install-test")
     for _ in range(2):
         assert_matches(upkeep_jobs.fresh_install_job(spark, folder, root), con, portrait_jobs.HOURLY_REGION_PORTRAIT_SQL)
+        for name, columns, _ in TABLES:
+            assert spark.read.schema(columns).parquet(f"{root}/{name}").isEmpty() == (name == "daily_region_flow")
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
