@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdlens.operators.keys import with_region_info
-from crowdlens.operators.portrait import attribute_filter, attribute_match, crowd, profile_columns, range_members
+from crowdlens.operators.portrait import (
+    attribute_filter, attribute_match, crowd, profile_columns, range_members, range_user_detail,
+)
 from crowdlens.operators.presence import presence_in_hours, user_dwell_hours
+from crowdlens.session import checkpointed
 
 
 def audience_region_ranking(presence: DataFrame, profiles: DataFrame, regions: DataFrame,
@@ -51,3 +54,38 @@ def region_catchment(presence: DataFrame) -> DataFrame:
     return (stays.withColumn("home_region", F.first("region_id").over(by_hours))
             .groupBy("region_id", "home_region")
             .agg(F.count(F.lit(1)).alias("visitors"), F.sum("hours").alias("visitor_hours")))
+
+
+def audience_site_plan(presence: DataFrame, profiles: DataFrame, regions: DataFrame, sites: int,
+                       start: datetime | None = None, end: datetime | None = None,
+                       genders=None, age_groups=None) -> DataFrame:
+    """Choose up to ``sites`` regions that together reach most of an audience.
+
+    Each step takes the region with the most members that no earlier region
+    reaches, the smallest id on ties, and ends when no region adds anybody.
+
+    Members who visit the same regions are counted as one row first. A step is
+    one pass over those rows without any of the chosen regions, so no member is
+    joined or written again.
+    """
+    members = range_user_detail(presence, profiles, start, end, genders, age_groups)
+    habits = checkpointed(members.groupBy("imsi").agg(F.array_sort(F.collect_set("region_id")).alias("visited"))
+                          .groupBy("visited").agg(F.count(F.lit(1)).alias("members")))
+    total = habits.agg(F.sum("members")).first()[0]
+    chosen: list[tuple[int, str, int, int]] = []
+    while len(chosen) < sites:
+        taken = F.array(*[F.lit(region) for _, region, _, _ in chosen]).cast("array<string>")
+        best = (habits.where(~F.arrays_overlap("visited", taken))
+                .select(F.explode("visited").alias("region_id"), "members")
+                .groupBy("region_id").agg(F.sum("members").alias("added"))
+                .orderBy(F.desc("added"), "region_id").first())
+        if best is None:
+            break
+        reached = best.added + (chosen[-1][3] if chosen else 0)
+        chosen.append((len(chosen) + 1, best.region_id, best.added, reached))
+    plan = presence.sparkSession.createDataFrame(chosen, "step long, region_id string, added long, reached long")
+    sizes = (habits.select(F.explode("visited").alias("region_id"), "members")
+             .groupBy("region_id").agg(F.sum("members").alias("audience")))
+    return (with_region_info(plan.join(sizes, "region_id"), regions)
+            .select("step", "region_id", "region_name", "audience", "added", "reached",
+                    (F.col("reached") / F.lit(total)).alias("share")))

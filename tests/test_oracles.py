@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from crowdlens.plans import (
-    bitmap_jobs, feed_jobs, flow_jobs, geography_jobs, movement_jobs, portrait_jobs, presence_jobs, site_jobs,
+    bitmap_jobs, erasure_jobs, feed_jobs, flow_jobs, geography_jobs, movement_jobs, portrait_jobs, presence_jobs, site_jobs,
     static_jobs, upkeep_jobs,
 )
 from tests.compare import assert_matches
@@ -61,6 +61,8 @@ CASES = {
     "region_cell_orphans": (static_jobs.region_cell_orphans_job, static_jobs.REGION_CELL_ORPHANS_SQL),
     "named_region_portrait": (portrait_jobs.named_region_portrait_job, portrait_jobs.NAMED_REGION_PORTRAIT_SQL),
     "audience_region_ranking": (site_jobs.audience_region_ranking_job, site_jobs.AUDIENCE_REGION_RANKING_SQL),
+    "campaign_impact": (site_jobs.campaign_impact_job, site_jobs.CAMPAIGN_IMPACT_SQL),
+    "erase_subscribers": (erasure_jobs.erase_subscribers_job, erasure_jobs.ERASE_SUBSCRIBERS_SQL),
     "region_catchment": (site_jobs.region_catchment_job, site_jobs.REGION_CATCHMENT_SQL),
     "catch_up_hours": (upkeep_jobs.catch_up_hours_job, upkeep_jobs.CATCH_UP_HOURS_SQL),
     "new_tower_backfill": (upkeep_jobs.new_tower_backfill_job, upkeep_jobs.NEW_TOWER_BACKFILL_SQL),
