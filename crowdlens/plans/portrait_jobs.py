@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.functions.columns import HOUR_KEY_FORMAT, HOUR_TEXT_FORMAT, parse_hour
 from crowdlens.operators import portrait as Q
-from crowdlens.operators import weighting
+from crowdlens.operators import suppression, weighting
 from crowdlens.plans.inputs import newest_hour, presence_from_events, profiles, table
 from crowdlens.plans.sql_common import BUCKETS_SQL, CROWD_SQL, PRESENCE_SQL
 
@@ -106,6 +106,12 @@ def weighted_portrait_job(spark: SparkSession, folder: str, start: str | None =
     return weighting.weighted_portrait(presence_from_events(spark, folder, s, e), profiles(spark, folder), s, e)
 
 
+def publishable_portrait_job(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Region portraits in which small counts are hidden and can't be worked out (default all hours)."""
+    s, e = _hours(start, end)
+    return suppression.publishable_portrait(presence_from_events(spark, folder, s, e, repeats=True), profiles(spark, folder), s, e)
+
+
 def region_geometry_job(spark: SparkSession, folder: str) -> DataFrame:
     """Regions with centre and boundary as point arrays."""
     return Q.region_geometry(table(spark, folder, "regions"))
