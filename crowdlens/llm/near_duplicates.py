@@ -230,7 +230,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = stored(signatures(docs, words, bands, rows, id_col, text_col).withColumnRenamed(id_col, "id"), "signatures")
     known = signed.where("n_shingles > 0 AND id IS NOT NULL")
     group = ["set_1", "set_2", "n_shingles"]
-    texts = known.groupBy(*group).agg(F.min("id").alias("rep"))
+    # Written first, so that the join with a set that very many documents share can be split.
+    texts = stored(known.groupBy(*group).agg(F.min("id").alias("rep")), "sets")
     copies = known.select("id", *group).join(texts, group).select("id", "rep", "n_shingles").distinct()
     reps = known.join(texts.select("rep"), known.id == F.col("rep"), "left_semi")
 

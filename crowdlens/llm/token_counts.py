@@ -5,11 +5,15 @@ tokenizer's pattern always splits: before a space that follows a non-space and
 precedes a non-space. A segment tree keeps the characters and tokens below each
 node. An edit replaces only the leaves it touches, widened to the next such
 place, and the sums above them.
+
+Trees are kept: a table holds each document with the characters and tokens of its
+leaves, and edits turn such a table into the next one. Only a new document is ever
+encoded whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import regex
@@ -17,12 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from crowdlens.llm.bpe import Encoder, encoder, read_ranks
-from crowdlens.llm.tables import map_text
+from crowdlens.llm.tables import map_text, stored
 
 #: Characters of a new leaf, about.
 LEAF_CHARS = 400
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 Edit = tuple[int, int, str]
+#: Columns that keep a tree: characters and tokens of its leaves.
+LEAVES = [("leaf_chars", T.ArrayType(T.IntegerType())), ("leaf_tokens", T.ArrayType(T.IntegerType()))]
+#: Documents whose trees are in memory at once.
+_AT_ONCE = 256
 
 
 class CountTree:
@@ -47,6 +55,22 @@ class CountTree:
             trees.append(tree)
         return trees
 
+    @classmethod
+    def kept(cls, text: str, chars: list[int], tokens: list[int], encode: Encoder) -> CountTree:
+        """The tree of ``text`` from the numbers of its leaves; nothing is encoded."""
+        tree, leaves, low = cls.__new__(cls), [], 0
+        for size in chars:
+            leaves.append(text[low:low + size])
+            low += size
+        tree.encode, tree.encoded = encode, 0
+        tree._build(leaves, tokens)
+        return tree
+
+    def numbers(self) -> tuple[list[int], list[int]]:
+        """Characters and tokens of the leaves, without those that edits have emptied."""
+        full = [k for k, leaf in enumerate(self.leaves) if leaf] or [0]
+        return [len(self.leaves[k]) for k in full], [self.tokens[self.width + k] for k in full]
+
     @staticmethod
     def cut(text: str) -> list[str]:
         """Leaves of about ``LEAF_CHARS`` characters, each split off at a safe place."""
@@ -129,29 +153,69 @@ class CountTree:
             changed = {node // 2 for node in changed}
 
 
-def recount_tokens(docs: DataFrame, edits: Callable[[str], Iterable[Edit]], ranks_path: str,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token counts before and after the edits that a rule asks for.
+def build_trees(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode documents once: the id, ``text`` and the columns of ``LEAVES``.
 
-    ``edits(text)`` gives (start, end, replacement) in characters of the original
-    text, none overlapping. Returns the id, ``n_tokens``, ``n_edits``,
-    ``n_tokens_edited`` and ``chars_encoded`` (characters encoded again). Null is an empty text; repeated rows
-    give repeated results; other columns are not read.
+    Null stays null and counts as an empty text, which has one empty leaf. Repeated
+    rows give repeated trees; other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, ranks_path))
-    names = ("n_tokens", "n_edits", "n_tokens_edited", "chars_encoded")
 
     def function(_ids: pa.Array, texts: pa.Array) -> dict:
-        own, rows = encoder(shared.value), []
-        for low in range(0, len(texts), 256):
-            part = [t or "" for t in texts.slice(low, 256).to_pylist()]
-            for text, tree in zip(part, CountTree.of_texts(part, own)):
-                asked, before = sorted(edits(text), reverse=True), tree.count
-                # From the last to the first, so that earlier places stay valid.
-                for start, end, replacement in asked:
-                    tree.edit(start, end, replacement)
-                rows.append((before, len(asked), tree.count, tree.encoded))
-        return {name: pa.array([r[k] for r in rows], pa.int64()) for k, name in enumerate(names)}
-
-    return map_text(docs, function, [(name, T.LongType()) for name in names], id_col, text_col,
+        own, kept = encoder(shared.value), []
+        for low in range(0, len(texts), _AT_ONCE):
+            part = [t or "" for t in texts.slice(low, _AT_ONCE).to_pylist()]
+            kept += [tree.numbers() for tree in CountTree.of_texts(part, own)]
+        return {"text": texts, **{name: pa.array([k[i] for k in kept], pa.list_(pa.int32())) for i, (name, _) in enumerate(LEAVES)}}
+
+    return map_text(docs, function, [("text", T.StringType()), *LEAVES], id_col, text_col,
                     finish=lambda: encoder(shared.value).known.clear())
+
+
+def edit_trees(trees: DataFrame, edits: Callable[[str], Iterable[Edit]], ranks_path: str,
+               id_col: str = "doc_id") -> DataFrame:
+    """Apply the edits that a rule asks for to documents with kept trees.
+
+    ``edits(text)`` gives (start, end, replacement) in characters of the present
+    text, none overlapping. Returns the columns of ``build_trees`` after the edits,
+    to be stored for the next ones, with ``n_tokens`` (before), ``n_edits``,
+    ``n_tokens_edited`` and ``chars_encoded`` (characters encoded again).
+    """
+    shared = trees.sparkSession.sparkContext.broadcast(read_ranks(trees.sparkSession, ranks_path))
+    names = ("n_tokens", "n_edits", "n_tokens_edited", "chars_encoded")
+    columns = [id_col, "text", *[name for name, _ in LEAVES]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(shared.value)
+        for batch in batches:
+            for low in range(0, batch.num_rows, _AT_ONCE):
+                part, texts, kept, rows = batch.slice(low, _AT_ONCE), [], [], []
+                for text, chars, tokens in zip(*[column.to_pylist() for column in part.columns[1:]]):
+                    tree = CountTree.kept(text or "", chars, tokens, own)
+                    asked, before = sorted(edits(text or ""), reverse=True), tree.count
+                    # From the last to the first, so that earlier places stay valid.
+                    for start, end, replacement in asked:
+                        tree.edit(start, end, replacement)
+                    texts.append(tree.text if asked else text)
+                    kept.append(tree.numbers())
+                    rows.append((before, len(asked), tree.count, tree.encoded))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(texts, pa.string()), *[pa.array([k[i] for k in kept], pa.list_(pa.int32())) for i in (0, 1)],
+                     *[pa.array([r[k] for r in rows], pa.int64()) for k in range(len(names))]], names=[*columns, *names])
+        own.known.clear()
+
+    schema = T.StructType([trees.schema[id_col], T.StructField("text", T.StringType()),
+                           *[T.StructField(name, kind) for name, kind in LEAVES],
+                           *[T.StructField(name, T.LongType()) for name in names]])
+    return trees.select(*columns).mapInArrow(run, schema)
+
+
+def recount_tokens(docs: DataFrame, edits: Callable[[str], Iterable[Edit]], ranks_path: str,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Token counts before and after edits: stores the trees of new documents, then edits them.
+
+    Returns the id and the counts of ``edit_trees``. Null is an empty text; repeated
+    rows give repeated results; other columns are not read.
+    """
+    trees = stored(build_trees(docs, ranks_path, id_col, text_col), "trees")
+    return edit_trees(trees, edits, ranks_path, id_col).drop("text", *[name for name, _ in LEAVES])

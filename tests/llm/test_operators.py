@@ -182,6 +182,22 @@ def test_token_ids_and_counts_equal_the_tokenizer(spark):
     assert [r.text for r in back] == [texts[-1], ""]
 
 
+def test_kept_trees_encode_only_near_edits(spark):
+    ranks = bpe.encoder(bpe.read_ranks(spark, jobs.ranks_path())).ranks
+    exact = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    text = prose(20_000, 4)
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "short one"), (3, "short one")], "doc_id long, text string")
+    trees = token_counts.build_trees(docs, jobs.ranks_path())
+    # Each edit starts from the table that the last one left.
+    for word, place in [("first", 50_000), ("", 50_003), ("again  ", 7)]:
+        trees = token_counts.edit_trees(trees, lambda t, w=word, p=place: [(p, p + 9, w)] if len(t) > 100 else [], jobs.ranks_path())
+        text = text[:place] + word + text[place + 9:]
+        rows = trees.orderBy("doc_id").collect()
+        assert [r.text for r in rows] == [text, None, "short one", "short one"]
+        assert [r.n_tokens_edited for r in rows] == [len(exact.encode_ordinary(r.text or "")) for r in rows]
+        assert 0 < rows[0].chars_encoded < 2000 and not any(r.chars_encoded for r in rows[1:])
+
+
 def test_side_by_side_numbers_are_told_apart():
     # Made-up numbers with valid check digits.
     card, phone = "4417744280351547", "+1 (843) 555-4223"
