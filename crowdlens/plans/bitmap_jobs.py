@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from crowdlens.functions.columns import HOUR_TEXT_FORMAT, parse_hour
+from crowdlens.operators import audience_index as A
 from crowdlens.operators import bitmaps as B
 from crowdlens.operators.presence import with_presence_date
-from crowdlens.plans.inputs import presence_from_events, profiles
+from crowdlens.plans.inputs import HOUR, presence_from_events, profiles
 from crowdlens.plans.portrait_jobs import REPORT_DAY_END, REPORT_DAY_START
 from crowdlens.plans.sql_common import PRESENCE_SQL
 from crowdlens.session import new_work_dir
 from crowdlens.sources.store import read_if_exists, write_counted
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+#: Hours of the range audience unless told otherwise: a working week.
+RANGE_START, RANGE_END = "2025-06-02 07:00:00", "2025-06-06 18:00:00"
+
 
 def build_dictionary(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Number the folder's profiles into the dictionary table at ``target``,
@@ -80,6 +85,42 @@ def bitmap_user_list_job(spark: SparkSession, folder: str, start: str = REPORT_D
     return B.bitmap_user_list(presence_bm, portrait_bm, dictionary, first, last)
 
 
+def sparse_presence_bitmaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """User sets per region, hour and bucket: sorted lists for thin crowds, bitmaps for dense ones."""
+    return A.sparse_presence_bitmaps(presence_from_events(spark, folder), user_dictionary_job(spark, folder))
+
+
+def write_audience_index(spark: SparkSession, folder: str, dictionary: DataFrame, target: str,
+                         start: datetime, end: datetime) -> DataFrame:
+    """Build the audience index at ``target`` for all weeks that the hours start..end touch.
+
+    These weeks replace what is stored of them; others stay. Run it again for the last
+    hours whenever presence was added. Returns the whole index.
+    """
+    week = A.WIDTHS[-1] * HOUR
+    first = start - (start - EPOCH) % week
+    last = end - (end - EPOCH) % week + week - HOUR
+    nodes = A.audience_index(presence_from_events(spark, folder, first, last), dictionary)
+    write_counted(nodes, target, "overwrite", partition_by=["width", "week"], sort_within=["region_id", "first_hour"])
+    return spark.read.schema(nodes.schema).parquet(target)
+
+
+def range_audience_job(spark: SparkSession, folder: str, start: str = RANGE_START, end: str = RANGE_END,
+                       index: str | None = None, dictionary: str | None = None) -> DataFrame:
+    """Audience sizes per region and portrait id over any hour range, from the time tree.
+
+    ``index`` and ``dictionary`` are stored tables that belong together; without
+    them both are built for the weeks of the range.
+    """
+    first, last = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
+    if index is None or dictionary is None:
+        numbers = user_dictionary_job(spark, folder, dictionary)
+        nodes = write_audience_index(spark, folder, numbers, index or new_work_dir(spark, "audience-index"), first, last)
+    else:
+        numbers, nodes = spark.read.parquet(dictionary), spark.read.parquet(index)
+    return A.range_audience(nodes, B.portrait_bitmaps(profiles(spark, folder), numbers), first, last)
+
+
 # Reference statements (DuckDB dialect over the stored tables) of what the
 # jobs above return; the tests compare each job with its statement.
 USER_DICTIONARY_SQL = """
@@ -95,6 +136,14 @@ JOIN user_profiles u ON m.imsi = u.imsi, (SELECT unnest([0, 1, 2, 3, 4]) AS pid)
 WHERE u.gender = pid OR u.age_group = pid
 """
 
+RANGE_AUDIENCE_SQL = f"""
+SELECT m.region_id, CAST(pid AS INTEGER) AS portrait_id, CAST(count(DISTINCT m.imsi) AS BIGINT) AS cnt
+FROM ({PRESENCE_SQL}) m JOIN user_profiles u ON m.imsi = u.imsi, (SELECT unnest([0, 1, 2, 3, 4]) AS pid) ids
+WHERE produce_hour BETWEEN TIMESTAMPTZ '{RANGE_START}+00' AND TIMESTAMPTZ '{RANGE_END}+00'
+  AND (u.gender = pid OR u.age_group = pid)
+GROUP BY ALL
+"""
+
 BITMAP_USER_COUNT_SQL = f"""
 SELECT region_id, portrait_id, CAST(count(*) AS BIGINT) AS cnt FROM ({_AUDIENCE_SQL}) a GROUP BY ALL
 """

@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import HOUR_TEXT_FORMAT, parse_hour
+from crowdlens.functions.columns import HOUR_TEXT_FORMAT, parse_hour, utc_date
 from crowdlens.operators import flow as W
-from crowdlens.plans.inputs import presence_bounds, presence_from_events, profiles
+from crowdlens.operators import flow_sketches as S
+from crowdlens.plans.inputs import HOUR, presence_from_events, presence_horizon, profiles
 from crowdlens.plans.sql_common import PRESENCE_SQL, TRANSITIONS_SQL
-from crowdlens.session import checkpointed, new_work_dir
+from crowdlens.session import new_work_dir
 from crowdlens.sources.store import write_counted
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 #: The morning window reported by the range flow jobs unless told otherwise.
 FLOW_START = "2025-06-04 07:00:00"
 FLOW_END = "2025-06-04 10:00:00"
 
 
 def _horizon(spark: SparkSession, folder: str):
-    """All of presence, materialised once, with its first and last hour."""
-    full = checkpointed(presence_from_events(spark, folder))
-    first, last = presence_bounds(full)
-    return full, first, last
+    """All of presence with its first and last hour."""
+    return presence_from_events(spark, folder), *presence_horizon(spark, folder)
 
 
 def flow_transitions_job(spark: SparkSession, folder: str, start: str | None = None,
                          end: str | None = None) -> DataFrame:
     """Arrivals and departures between consecutive hours (optionally start < h <= end)."""
     s, e = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
-    first, last = presence_bounds(presence_from_events(spark, folder, repeats=True))
+    first, last = presence_horizon(spark, folder)
     return W.flow_transitions(presence_from_events(spark, folder, s, e), s, e, first, last)
 
 
@@ -35,7 +38,7 @@ def region_flow_job(spark: SparkSession, folder: str, start: str = FLOW_START,
                     end: str = FLOW_END) -> DataFrame:
     """Profiled inflow and outflow per region over an hour range, with buckets."""
     s, e = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
-    first, last = presence_bounds(presence_from_events(spark, folder, repeats=True))
+    first, last = presence_horizon(spark, folder)
     return W.region_flow(presence_from_events(spark, folder, s, e), profiles(spark, folder),
                          s, e, first, last)
 
@@ -44,11 +47,41 @@ def hourly_region_flow_job(spark: SparkSession, folder: str, start: str = FLOW_S
                            end: str = FLOW_END) -> DataFrame:
     """Profiled inflow and outflow per region and hour of a range, with buckets."""
     s, e = parse_hour(start, HOUR_TEXT_FORMAT), parse_hour(end, HOUR_TEXT_FORMAT)
-    first, last = presence_bounds(presence_from_events(spark, folder, repeats=True))
+    first, last = presence_horizon(spark, folder)
     return W.hourly_region_flow(presence_from_events(spark, folder, s, e), profiles(spark, folder),
                                 s, e, first, last)
 
 
+def write_crowd_sketches(spark: SparkSession, folder: str, target: str, start: datetime | None = None,
+                         end: datetime | None = None) -> DataFrame:
+    """Store the hourly crowd sketches of all dates that the hours start..end touch, by date.
+
+    These dates replace what is stored of them. Returns the whole table.
+    """
+    day = 24 * HOUR
+    start = start and start - timedelta(hours=start.hour)
+    end = end and end - timedelta(hours=end.hour) + day - HOUR
+    sketches = (S.crowd_sketches(presence_from_events(spark, folder, start, end), profiles(spark, folder))
+                .withColumn("produce_date", utc_date("produce_hour")))
+    write_counted(sketches, target, "overwrite", partition_by=["produce_date"], sort_within=["region_id", "produce_hour"])
+    return spark.read.schema(sketches.schema).parquet(target)
+
+
+def approx_region_flow_job(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
+                           sketches: str | None = None) -> DataFrame:
+    """Estimated inflow and outflow per region over a long range (default all hours), with buckets.
+
+    ``sketches`` is a table of stored crowd sketches; without it they are made first.
+    """
+    first, last = presence_horizon(spark, folder)
+    s = parse_hour(start, HOUR_TEXT_FORMAT) or first or EPOCH
+    e = parse_hour(end, HOUR_TEXT_FORMAT) or last or EPOCH
+    stored = (spark.read.parquet(sketches) if sketches else
+              write_crowd_sketches(spark, folder, new_work_dir(spark, "crowd-sketches"), s, e))
+    stored = stored.where(F.col("produce_date").between(F.lit(s.date()), F.lit(e.date())))
+    return S.approx_region_flow(stored, s, e, first or s, last or e)
+
+
 def write_daily_region_flow(flow: DataFrame, target: str) -> int:
     """Write the daily flow table partitioned by date, replacing only the
     dates present in ``flow`` (dynamic partition overwrite)."""

@@ -104,27 +104,45 @@ def presence_bounds(presence: DataFrame) -> tuple[datetime | None, datetime | No
     return to_dt(row["a"]), to_dt(row["b"])
 
 
-def newest_hour(spark: SparkSession, folder: str) -> datetime | None:
-    """The newest hour with presence, None without any.
-
-    Looks at the day before the newest sighting and goes further back, twice as
-    far each time, only while no sighting there falls into a region.
-    """
+def _sighting_hours(spark: SparkSession, folder: str) -> tuple[datetime | None, datetime | None]:
+    """First and last hour with a sighting or listed as processed, from one column."""
     hours = table(spark, folder, "user_events").select(utc_hour("event_time").alias("produce_hour"))
     processed = processed_path(f"{folder.rstrip('/')}/{STORED_PRESENCE}")
     if table_exists(spark, processed):
         hours = hours.unionByName(spark.read.schema("produce_hour timestamp").parquet(processed))
-    first, last = presence_bounds(hours)
+    return presence_bounds(hours)
+
+
+def _outer_hour(spark: SparkSession, folder: str, first: datetime | None, last: datetime | None,
+                newest: bool) -> datetime | None:
+    """The newest or oldest hour with presence in first..last.
+
+    Looks at one day at that end and goes on, twice as far each time, only while no
+    sighting there falls into a region.
+    """
     span = 24 * HOUR
-    while last is not None and first <= last:
-        start = last - min(span - HOUR, last - first)
-        found = presence_bounds(presence_from_events(spark, folder, start, last, repeats=True))[1]
+    while first is not None and first <= last:
+        reach = min(span - HOUR, last - first)
+        start, end = (last - reach, last) if newest else (first, first + reach)
+        found = presence_bounds(presence_from_events(spark, folder, start, end, repeats=True))[newest]
         if found is not None:
             return found
-        last, span = start - HOUR, 2 * span
+        first, last, span = (first, start - HOUR, 2 * span) if newest else (end + HOUR, last, 2 * span)
     return None
 
 
+def newest_hour(spark: SparkSession, folder: str) -> datetime | None:
+    """The newest hour with presence, None without any."""
+    return _outer_hour(spark, folder, *_sighting_hours(spark, folder), newest=True)
+
+
+def presence_horizon(spark: SparkSession, folder: str) -> tuple[datetime | None, datetime | None]:
+    """First and last hour with presence, found from both ends."""
+    first, last = _sighting_hours(spark, folder)
+    last = _outer_hour(spark, folder, first, last, newest=True)
+    return (None, None) if last is None else (_outer_hour(spark, folder, first, last, newest=False), last)
+
+
 def profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The stored subscriber profiles."""
     return table(spark, folder, "user_profiles")

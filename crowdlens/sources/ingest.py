@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdlens.session import checkpointed
-from crowdlens.sources.numbering import dense_numbers
+from crowdlens.sources.numbering import stored_order_numbers
 from crowdlens.sources.signal import (
     ACCEPTED, BAD_FIELD_COUNT, BAD_TIMESTAMP, LINE_KEYS, classify_lines, distinct_lines,
     with_event_date,
@@ -71,9 +71,8 @@ def ingest_signal_files(spark: SparkSession, lines: DataFrame, stored_events: Da
     fresh = lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
     classified = checkpointed(classify_lines(distinct_lines(fresh)))
     base = id_high_water(spark, done, stored_events)
-    accepted = classified.where(F.col("status") == ACCEPTED).select(*LINE_KEYS, "imsi", "cell_id",
-                                                                    "event_time")
-    numbered = dense_numbers(accepted, LINE_KEYS, start=base + 1, out="id")
+    accepted = classified.where(F.col("status") == ACCEPTED).select("imsi", "cell_id", "event_time")
+    numbered = stored_order_numbers(accepted, start=base + 1, out="id")
     n = write_counted(with_event_date(numbered.select(*EVENT_COLUMNS)).withColumn("run", F.lit(run)), target, "append",
                       partition_by=["run", "event_date"], sort_within=["event_time"])
     write_counted(classified.where(F.col("status").isin(BAD_FIELD_COUNT, BAD_TIMESTAMP))

@@ -1,9 +1,9 @@
-"""Dense numbers in key order without a single-partition window.
+"""Dense numbers without a single-partition window.
 
-Rows are range-partitioned and sorted on the key, checkpointed so the
-partition boundaries are fixed, then numbered by per-partition offsets
-computed from one small row per partition. The result is deterministic,
-so a lost task recomputes the same numbers.
+Checkpointed rows have fixed partitions, so they are numbered by per-partition
+offsets computed from one small row per partition. The result is deterministic,
+so a lost task recomputes the same numbers. Numbers in key order need a range
+partitioning and a sort first.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdlens.session import checkpoint_root
+from crowdlens.session import checkpointed
 
 
 def dense_numbers(rows: DataFrame, keys: list[str], start: int = 1,
@@ -20,20 +20,25 @@ def dense_numbers(rows: DataFrame, keys: list[str], start: int = 1,
 
     ``keys`` must be unique among ``rows``.
     """
-    spark = rows.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored_order_numbers(checkpointed(rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)), start, out)
+
+
+def stored_order_numbers(rows: DataFrame, start: int = 1, out: str = "number") -> DataFrame:
+    """Number the rows start, start + 1, ... as they lie, without moving any.
+
+    ``rows`` must be checkpointed, or be taken from a checkpointed frame by filters
+    and column choices only.
+    """
+    placed = (rows.withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
     offsets = sizes.select(
         "_pid", "_base",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_before"))
     first = F.lit(start).cast("bigint")
-    return (ranged.join(F.broadcast(offsets), "_pid")
+    return (placed.join(F.broadcast(offsets), "_pid")
             .withColumn(out, (first + F.coalesce(F.col("_before"), F.lit(0))
                               + F.col("_mid") - F.col("_base")).cast("bigint"))
             .drop("_pid", "_mid", "_base", "_before"))

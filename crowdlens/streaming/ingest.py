@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.schemas import USER_EVENTS
+from crowdlens.session import checkpointed
 from crowdlens.sources.ingest import EVENT_COLUMNS, stored_max_id
-from crowdlens.sources.numbering import dense_numbers
+from crowdlens.sources.numbering import stored_order_numbers
 from crowdlens.sources.signal import (
     ACCEPTED, BAD_FIELD_COUNT, BAD_TIMESTAMP, LINE_KEYS, classify_lines, distinct_lines,
     with_event_date,
@@ -63,28 +64,24 @@ def start_stream_ingest(spark: SparkSession, lines: DataFrame, stored_events: Da
         return stored_max_id(stored_events)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(new_lines(spark, batch, target, batch_id)).persist()
-        try:
-            earlier = read_batches(spark, marks, before=batch_id)
-            logged = None if earlier is None else earlier.agg(F.max("max_id")).first()[0]
-            base = max(int(logged or 0), stored_ids())
-            accepted = classified.where(F.col("status") == ACCEPTED).select(
-                *LINE_KEYS, "imsi", "cell_id", "event_time")
-            numbered = dense_numbers(accepted, LINE_KEYS, start=base + 1, out="id")
-            obs = Observation()
-            (with_event_date(numbered.select(*EVENT_COLUMNS))
-             .observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-             .partitionBy("event_date").parquet(batch_path(target, batch_id)))
-            added = int(obs.get.get("rows", 0) or 0)
-            write_batch(spark.range(1).select(F.lit(base + added).cast("bigint").alias("max_id")),
-                        marks, batch_id)
-            write_batch(classified.where(F.col("status").isin(BAD_FIELD_COUNT, BAD_TIMESTAMP))
-                        .select(*LINE_KEYS, "line", F.col("status").alias("reason")),
-                        quarantine, batch_id)
-            write_batch(classified.select(*LINE_KEYS), f"{target}_lines", batch_id)
-            write_batch(classified.select("file_name").distinct(), f"{target}_files", batch_id)
-        finally:
-            classified.unpersist()
+        classified = checkpointed(classify_lines(new_lines(spark, batch, target, batch_id)))
+        earlier = read_batches(spark, marks, before=batch_id)
+        logged = None if earlier is None else earlier.agg(F.max("max_id")).first()[0]
+        base = max(int(logged or 0), stored_ids())
+        accepted = classified.where(F.col("status") == ACCEPTED).select("imsi", "cell_id", "event_time")
+        numbered = stored_order_numbers(accepted, start=base + 1, out="id")
+        obs = Observation()
+        (with_event_date(numbered.select(*EVENT_COLUMNS))
+         .observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+         .partitionBy("event_date").parquet(batch_path(target, batch_id)))
+        added = int(obs.get.get("rows", 0) or 0)
+        write_batch(spark.range(1).select(F.lit(base + added).cast("bigint").alias("max_id")),
+                    marks, batch_id)
+        write_batch(classified.where(F.col("status").isin(BAD_FIELD_COUNT, BAD_TIMESTAMP))
+                    .select(*LINE_KEYS, "line", F.col("status").alias("reason")),
+                    quarantine, batch_id)
+        write_batch(classified.select(*LINE_KEYS), f"{target}_lines", batch_id)
+        write_batch(classified.select("file_name").distinct(), f"{target}_files", batch_id)
 
     writer = (lines.writeStream.foreachBatch(ingest_batch)
               .option("checkpointLocation", checkpoint))
