@@ -32,8 +32,6 @@ LIMIT = 35.89
 #: Groups that are sent to all tasks at most, a few hundred bytes each.
 MOST_BROADCAST = 20_000
 _SPACE = " \t\n\x0b\x0c\r"
-# A window's number holds bits of its hash above and its place in the text below.
-_PLACE = (1 << 24) - 1
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -47,9 +45,8 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def alike(i: str) -> str:
         """Whether the windows x and s[i] hold the same words; hashes are compared first."""
-        words = " AND ".join(f"get(_w, int(x & {_PLACE}) + {k}) = get(_w, int(get(_s, {i}) & {_PLACE}) + {k})"
-                             for k in range(3))
-        return f"(coalesce((x & {~_PLACE}) = (get(_s, {i}) & {~_PLACE}), false) AND {words})"
+        words = " AND ".join(f"get(_w, x.place + {k}) = get(_w, get(_s, {i}).place + {k})" for k in range(3))
+        return f"(coalesce(x.hash = get(_s, {i}).hash, false) AND {words})"
 
     return (
         docs.withColumn("_t", F.btrim(text, F.lit(_SPACE)))
@@ -61,10 +58,10 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .withColumn("n_dup_lines", (F.size("_l") - F.size(F.array_distinct("_l"))).cast("long"))
         .drop("_t", "_l")
         .withColumn("_s", F.expr(
-            "if(n_words < 3, cast(array() as array<bigint>), sort_array(transform(sequence(0, int(n_words) - 3), "
-            f"i -> (xxhash64(get(_w, i), get(_w, i + 1), get(_w, i + 2)) & {~_PLACE}) | bigint(i))))"))
+            "if(n_words < 3, cast(array() as array<struct<hash:bigint,place:int>>), "
+            "sort_array(transform(sequence(0, int(n_words) - 3), i -> struct(xxhash64(get(_w, i), get(_w, i + 1), get(_w, i + 2)) AS hash, i AS place))))"))
         .withColumn("_r", F.expr(f"sort_array(transform(filter(_s, (x, i) -> (i > 0 AND {alike('i - 1')}) "
-                                 f"OR {alike('i + 1')}), x -> x & {_PLACE}))"))
+                                 f"OR {alike('i + 1')}), x -> x.place))"))
         .withColumn("n_repeat_words", F.expr(
             "aggregate(transform(_r, (x, i) -> least(3L, coalesce(get(_r, i + 1) - x, 3L))), 0L, (a, x) -> a + x)"))
         .drop("_w", "_s", "_r")
