@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from crowdlens.functions.columns import HOUR_TEXT_FORMAT, parse_hour, utc_date
 from crowdlens.operators import flow as W
 from crowdlens.operators import flow_sketches as S
-from crowdlens.plans.inputs import HOUR, presence_from_events, presence_horizon, profiles
+from crowdlens.plans.inputs import HOUR, presence_bounds, presence_from_events, presence_horizon, profiles
 from crowdlens.plans.sql_common import PRESENCE_SQL, TRANSITIONS_SQL
-from crowdlens.session import new_work_dir
+from crowdlens.session import checkpointed, new_work_dir
 from crowdlens.sources.store import write_counted
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -22,8 +22,12 @@ FLOW_END = "2025-06-04 10:00:00"
 
 
 def _horizon(spark: SparkSession, folder: str):
-    """All of presence with its first and last hour."""
-    return presence_from_events(spark, folder), *presence_horizon(spark, folder)
+    """All of presence with its first and last hour, for jobs that read it twice.
+
+    It is stored once, so that sightings are not reduced to presence again.
+    """
+    full = checkpointed(presence_from_events(spark, folder))
+    return full, *presence_bounds(full)
 
 
 def flow_transitions_job(spark: SparkSession, folder: str, start: str | None = None,
@@ -92,8 +96,7 @@ def write_daily_region_flow(flow: DataFrame, target: str) -> int:
 def daily_region_flow_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Fill the daily flow table over the whole horizon and return it."""
     target = target or new_work_dir(spark, "daily-flow")
-    full, first, last = _horizon(spark, folder)
-    flow = W.daily_region_flow(full, profiles(spark, folder), first, last)
+    flow = W.daily_region_flow(presence_from_events(spark, folder), profiles(spark, folder), *presence_horizon(spark, folder))
     write_daily_region_flow(flow, target)
     return spark.read.parquet(target).select(
         "analysis_date", "region_id", "flow_type", "gender", "age_group", "user_count")
