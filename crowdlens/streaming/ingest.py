@@ -6,8 +6,8 @@ ones with their reason. Bad lines never stop the stream, and no event is
 dropped for being late or early. A line delivered again in a later batch
 adds nothing: each batch lists its files and lines, and a batch that holds
 a known file reads the lines of the batches that had it. Batch outputs go to their own batch
-folders, overwritten on replay, and the id base of batch n only reads
-batches before n, so a restart from the checkpoint neither loses nor
+folders, overwritten on replay, and the id base of a batch only reads
+the batch before it, so a restart from the checkpoint neither loses nor
 duplicates a line.
 """
 
@@ -26,7 +26,7 @@ from crowdlens.sources.signal import (
     ACCEPTED, BAD_FIELD_COUNT, BAD_TIMESTAMP, LINE_KEYS, classify_lines, distinct_lines,
     with_event_date,
 )
-from crowdlens.sources.store import read_if_exists
+from crowdlens.sources.store import read_if_exists, table_exists
 from crowdlens.streaming.batches import batch_path, read_batches, write_batch
 
 
@@ -53,9 +53,8 @@ def start_stream_ingest(spark: SparkSession, lines: DataFrame, stored_events: Da
                         available_now: bool = True, processing_time: str = "1 minute"):
     """Start the ingestion stream; returns the StreamingQuery.
 
-    Each batch records the id high-water mark after it; batch n starts
-    above the marks of earlier batches and above the stored ids, which are
-    scanned once per start.
+    Each batch records the id high-water mark after it; the next one starts
+    above that mark and above the stored ids, which are scanned once per start.
     """
     marks = f"{target}_id_marks"
 
@@ -65,9 +64,10 @@ def start_stream_ingest(spark: SparkSession, lines: DataFrame, stored_events: Da
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         classified = checkpointed(classify_lines(new_lines(spark, batch, target, batch_id)))
-        earlier = read_batches(spark, marks, before=batch_id)
-        logged = None if earlier is None else earlier.agg(F.max("max_id")).first()[0]
-        base = max(int(logged or 0), stored_ids())
+        # Marks never fall, so the last one is the greatest.
+        last = batch_path(marks, batch_id - 1)
+        logged = spark.read.parquet(last).first()[0] if table_exists(spark, last) else 0
+        base = max(int(logged), stored_ids())
         accepted = classified.where(F.col("status") == ACCEPTED).select("imsi", "cell_id", "event_time")
         numbered = stored_order_numbers(accepted, start=base + 1, out="id")
         obs = Observation()

@@ -14,7 +14,7 @@ from crowdlens import schemas
 from crowdlens.operators.presence import hourly_presence
 from crowdlens.sources import signal
 from crowdlens.streaming import ingest, lastcell, presence
-from crowdlens.streaming.source import landed_lines, run_to_end
+from crowdlens.streaming.source import backlog_lines, landed_lines, run_to_end
 
 H10 = 1749636000000  # 2025-06-11 10:00:00 UTC in epoch milliseconds
 MIN = 60_000
@@ -204,3 +204,16 @@ def test_result_does_not_depend_on_files_per_trigger(spark):
         rows(presence.streamed_presence(spark, by_one), *cols)
     assert rows(presence.streamed_portrait_counts(spark, tables), "produce_hour", "region_id", "pepCnt") == \
         rows(presence.streamed_portrait_counts(spark, by_one), "produce_hour", "region_id", "pepCnt")
+
+
+def test_a_backlog_is_caught_up_with_in_few_triggers(spark):
+    one, few = (tempfile.mkdtemp(prefix="crowdlens-backlog-") for _ in range(2))
+    for work in (one, few):
+        land(os.path.join(work, "landing"), FILES)
+    by_one = run_presence(spark, os.path.join(one, "landing"), one)
+    tables = presence.PresenceStreamTables(os.path.join(few, "out"))
+    run_to_end(presence.start_presence_stream(spark, backlog_lines(spark, os.path.join(few, "landing"), triggers=2), bridge(spark),
+                                              people(spark), tables, os.path.join(few, "checkpoint")))
+    assert sorted(n for n in os.listdir(tables.sightings) if n.startswith("batch")) == ["batch-0", "batch-1"]
+    cols = ("produce_hour", "region_id", "imsi")
+    assert rows(presence.streamed_presence(spark, tables), *cols) == rows(presence.streamed_presence(spark, by_one), *cols)
