@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.bitmaps import set_bit_positions
 from crowdlens.functions.columns import PORTRAIT_IDS
-from crowdlens.operators.presence import presence_in_hours
+from crowdlens.operators.presence import presence_in_hours, with_presence_date
 from crowdlens.sources.numbering import dense_numbers
 
 BUCKET_BITS = 32768
@@ -58,9 +58,14 @@ def portrait_bitmaps(profiles: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def presence_bitmaps(presence: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """(produce_hour, region_id, bucket_no, bitmap) of numbered users present."""
-    return (presence.join(dictionary, "imsi", "inner")
-            .groupBy("produce_hour", "region_id", _bucket()).agg(_bitmap()))
+    """(produce_date, region_id, produce_hour, bucket_no, bitmap) of numbered users present.
+
+    User numbers are brought together and sorted before any bitmap is made, as one
+    number is far smaller than a bitmap. Each partition's rows come in key order.
+    """
+    keys = ["produce_date", "region_id", "produce_hour", "bucket_no"]
+    numbers = with_presence_date(presence.join(dictionary, "imsi", "inner")).select(*keys[:3], _bucket(), "user_no")
+    return numbers.repartition(*keys).groupBy(*keys).agg(_bitmap())
 
 
 def audience_bitmaps(presence_bm: DataFrame, portrait_bm: DataFrame,

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from crowdlens.functions.columns import HOUR_TEXT_FORMAT, parse_hour
 from crowdlens.operators import audience_index as A
 from crowdlens.operators import bitmaps as B
-from crowdlens.operators.presence import with_presence_date
 from crowdlens.plans.inputs import HOUR, presence_from_events, profiles
 from crowdlens.plans.portrait_jobs import REPORT_DAY_END, REPORT_DAY_START
 from crowdlens.plans.sql_common import PRESENCE_SQL
@@ -47,9 +46,8 @@ def portrait_bitmaps_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_presence_bitmaps(bitmaps: DataFrame, target: str) -> int:
-    """Store presence bitmaps partitioned by UTC date."""
-    return write_counted(with_presence_date(bitmaps), target, "overwrite",
-                         partition_by=["produce_date"], sort_within=["region_id", "produce_hour"])
+    """Store presence bitmaps partitioned by UTC date, in the order of region and hour that they come in."""
+    return write_counted(bitmaps, target, "overwrite", partition_by=["produce_date"])
 
 
 def presence_bitmaps_job(spark: SparkSession, folder: str) -> DataFrame:
