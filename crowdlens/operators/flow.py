@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import (
-    FLOW_BUCKET_NAMES, GENDER_BUCKETS, AGE_BUCKETS, plus_hours, ts_lit, utc_date,
+    FLOW_BUCKET_NAMES, GENDER_BUCKETS, AGE_BUCKETS, plus_hours, ts_lit,
 )
 from crowdlens.operators.portrait import crowd
 from crowdlens.operators.presence import presence_in_hours
@@ -102,13 +102,35 @@ def hourly_region_flow(presence: DataFrame, profiles: DataFrame, start: datetime
             .groupBy("produce_hour", "region_id", "flow_type").agg(*flow_measures()))
 
 
+def _shifted(value: int, places: F.Column) -> F.Column:
+    """A constant shifted left by 0 to 24 places; other numbers of places count as the nearest of these."""
+    return F.call_function("shiftleft", F.lit(value), F.greatest(F.lit(0), F.least(F.lit(24), places)).cast("int"))
+
+
 def daily_region_flow(presence: DataFrame, profiles: DataFrame, first: datetime | None = None,
                       last: datetime | None = None) -> DataFrame:
-    """Distinct profiled users per UTC day, region, direction, gender and age."""
-    return (crowd(flow_transitions(presence, first=first, last=last), profiles)
-            .select(utc_date("produce_hour").alias("analysis_date"), "region_id", "flow_type",
-                    "gender", "age_group", "imsi")
-            .dropDuplicates(["analysis_date", "region_id", "flow_type", "imsi"])
+    """Distinct profiled users per UTC day, region, direction, gender and age.
+
+    The hours of a subscriber in a region on one day are the bits of one number, with
+    the last hour of the day before as bit 0. So one aggregation, which needs no sort
+    and takes repeated presence rows as one, tells who came and who left that day.
+    """
+    number = lambda hour: F.call_function("div", F.unix_seconds(hour), F.lit(3600))
+    first, last = number(_bound(first, presence, F.min)), number(_bound(last, presence, F.max))
+    hour = number("produce_hour")
+    day, place = F.call_function("div", hour, F.lit(24)), hour % 24
+    entry = lambda d, bit: F.struct(d.alias("day"), bit.alias("bit"))
+    entries = F.when(place == 23, F.array(entry(day, place + 1), entry(day + 1, F.lit(0).cast("bigint")))).otherwise(
+        F.array(entry(day, place + 1)))
+    days = (presence.where("produce_hour IS NOT NULL").select("region_id", "imsi", F.inline(entries))
+            .groupBy("day", "region_id", "imsi").agg(F.bit_or(_shifted(1, F.col("bit"))).alias("hours")))
+    here, before = F.shiftright("hours", 1), F.col("hours").bitwiseAND((1 << 24) - 1)
+    since_midnight = lambda bound: bound - F.col("day") * 24 + 1
+    came = here.bitwiseAND(F.bitwise_not(before)).bitwiseAND(_shifted(-1, since_midnight(first)))
+    left = before.bitwiseAND(F.bitwise_not(here)).bitwiseAND(F.bitwise_not(_shifted(-1, since_midnight(last))))
+    moved = days.select(F.date_from_unix_date(F.col("day").cast("int")).alias("analysis_date"), "region_id", "imsi",
+                        F.explode(F.array_compact(F.array(F.when(came != 0, "inflow"), F.when(left != 0, "outflow")))).alias("flow_type"))
+    return (crowd(moved, profiles.dropDuplicates(["imsi"]))
             .groupBy("analysis_date", "region_id", "flow_type", "gender", "age_group")
             .agg(F.count(F.lit(1)).alias("user_count")))
 

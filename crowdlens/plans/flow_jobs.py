@@ -96,7 +96,8 @@ def write_daily_region_flow(flow: DataFrame, target: str) -> int:
 def daily_region_flow_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Fill the daily flow table over the whole horizon and return it."""
     target = target or new_work_dir(spark, "daily-flow")
-    flow = W.daily_region_flow(presence_from_events(spark, folder), profiles(spark, folder), *presence_horizon(spark, folder))
+    flow = W.daily_region_flow(presence_from_events(spark, folder, repeats=True), profiles(spark, folder),
+                               *presence_horizon(spark, folder))
     write_daily_region_flow(flow, target)
     return spark.read.parquet(target).select(
         "analysis_date", "region_id", "flow_type", "gender", "age_group", "user_count")
