@@ -13,6 +13,8 @@ from crowdlens.operators.flow import daily_region_flow
 
 #: Delivered files whose lines begin with a subscriber id.
 PROFILE_FILES = "static/user_info"
+#: Groups of ids by hash: bounds the broadcast that finds the rows a request may concern.
+ID_GROUPS = 1 << 22
 FLOW_KEYS = ["analysis_date", "region_id", "flow_type", "gender", "age_group"]
 
 
@@ -31,10 +33,18 @@ def line_owner(file_names: str | None = None) -> Column:
 
 
 def split_erased(rows: DataFrame, requests: DataFrame, owner: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """The rows that stay and the rows that belong to a request (column ``imsi``); rows without an id stay."""
+    """The rows that stay and the rows that belong to a request (column ``imsi``); rows without an id stay.
+
+    Only rows whose id shares its hash group with a request are compared exactly, so
+    most of a table is never shuffled, however many requests there are.
+    """
     wanted = requests.select(same_subscriber("imsi").alias("_owner")).dropna().distinct()
-    keyed = rows.withColumn("_owner", same_subscriber("imsi" if owner is None else owner))
-    return tuple(keyed.join(wanted, "_owner", how).drop("_owner") for how in ("left_anti", "left_semi"))
+    group = F.pmod(F.xxhash64("_owner"), F.lit(ID_GROUPS)).alias("_group")
+    keyed = rows.withColumn("_owner", same_subscriber("imsi" if owner is None else owner)).select("*", group)
+    groups = F.broadcast(wanted.select(group).distinct())
+    safe, doubtful = (keyed.join(groups, "_group", how).select(*rows.columns, "_owner") for how in ("left_anti", "left_semi"))
+    stay, go = (doubtful.join(wanted, "_owner", how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return safe.select(*rows.columns).unionByName(stay), go
 
 
 def flow_without(daily_flow: DataFrame, kept: DataFrame, gone: DataFrame, profiles: DataFrame,

@@ -53,6 +53,9 @@ def erase_subscribers(spark: SparkSession, folder: str, requests: DataFrame, roo
         if "hourly_region_users" not in done:
             write("hourly_region_users", presence, with_presence_date(kept), ["produce_date"])
         if "daily_region_flow" not in done:
+            # What was written above, so that presence is not split again for each use.
+            stored = record().where("table_name = 'hourly_region_users'").first().path
+            kept = spark.read.schema(with_presence_date(presence).schema).parquet(stored).select(*presence.columns)
             before, after = presence_bounds(presence), presence_bounds(kept)
             flow = checkpointed(daily_region_flow(presence, people, *before))
             write("daily_region_flow", flow, erasure.flow_without(flow, kept, gone, people, before, after), ["analysis_date"])

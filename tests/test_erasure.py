@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from crowdlens.operators.erasure import split_erased
 from crowdlens.operators.flow import daily_region_flow
 from crowdlens.operators.presence import hourly_presence
 from crowdlens.plans import erasure_jobs
@@ -80,3 +81,18 @@ def test_a_stopped_run_is_completed(spark, small, tmp_path, monkeypatch):
 def test_registered_requests_leave_other_lines_alone(spark):
     counts = {r.table_name: r for r in erasure_jobs.erase_subscribers_job(spark, data_dir("sf0.001")).collect()}
     assert len(counts) == 6 and all(0 < r.rows_after < r.rows_before for r in counts.values())
+
+
+def test_rows_of_others_are_not_shuffled_however_many_ask(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        sightings = spark.range(50).selectExpr("concat('U', id) AS imsi", "id")
+        kept, gone = split_erased(sightings, spark.range(0, 50, 5).selectExpr("concat(' u', id) AS imsi"))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+        assert sorted(r.id for r in gone.collect()) == list(range(0, 50, 5))
+        assert sorted(r.id for r in kept.collect()) == [n for n in range(50) if n % 5]
+    finally:
+        spark.conf.set(limit, before)
