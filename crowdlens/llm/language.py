@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdlens.llm.tables import map_text
-from crowdlens.llm.words import letters_only, mix, sums_by_doc, text_bytes, vocabularies
+from crowdlens.llm.words import letters_only, mix, slices, sums_by_doc, text_bytes, vocabularies
 
 UNKNOWN = "und"
 #: Longer texts are left out of the training sample, which the driver holds.
@@ -234,10 +234,15 @@ def _judge(models: Models, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.nd
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
+    """Whether each text has a letter, looked up slice by slice to need little memory."""
     data, offsets = text_bytes(texts)
-    low, high = int(offsets[0]), int(offsets[-1])
-    seen = np.concatenate([[0], np.cumsum(~letters_only()[data[low:high]] & (data[low:high] < 128))])
-    out = seen[offsets[1:] - low] > seen[offsets[:-1] - low]
+    out = np.zeros(len(texts), bool)
+    for first, last in slices(offsets):
+        low, high = int(offsets[first]), int(offsets[last])
+        filled = first + np.flatnonzero(np.diff(offsets[first:last + 1]))
+        if len(filled):
+            part = data[low:high]
+            out[filled] = np.logical_or.reduceat(~letters_only()[part] & (part < 128), offsets[filled] - low)
     for i in np.flatnonzero(~out & (offsets[1:] > offsets[:-1])).tolist():
         out[i] = any(c.isalpha() for c in data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace"))
     return out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -95,3 +96,16 @@ def test_broken_insults_are_found():
     clean = score([prose(50, 1000 + k) for k in range(200)])
     assert clean.max() < 0.5 < score(within(["i.d.i.o.t", "m-o-r-o-n", "mo*r*on", "IDIOT!", "(moron)", "idxiot"])).min()
     assert score(within(["idxioxt", "morxoxn", "ixdiozt"])).min() > clean.max()
+
+
+def test_looking_for_letters_needs_little_memory():
+    # Made-up texts, 8 MB in all.
+    texts = pa.array(["12 34 ab " * 900, "", None, "12", "é", "7 8 " * 50] * 1000)
+    tracemalloc.start()
+    try:
+        found = language._has_letter(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == [True, False, False, False, True, False] * 1000
+    assert peak < 32 << 20
