@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from crowdlens.plans import flow_jobs, portrait_jobs
 from crowdlens.plans.inputs import presence_from_events
+from crowdlens.sources.signal import ACCEPTED, classify_lines
+from crowdlens.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -67,3 +71,9 @@ def test_stored_presence_reads_prune_date_partitions(spark):
     plan = _plan(spark.read.parquet(target).where(F.col("produce_date") == F.lit(hour.date())))
     assert "PartitionFilters: [isnotnull(produce_date" in plan
     assert stored.count() > 0
+
+
+def test_a_filter_on_the_status_parses_no_line_twice(spark):
+    lines = read_table(spark, data_dir("sf0.01"), "signal_lines")
+    accepted = classify_lines(lines).where(F.col("status") == ACCEPTED).select("imsi", "event_time")
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
