@@ -28,7 +28,7 @@ _NONE = np.int32(2**31 - 1)
 #: Longer pieces are merged one by one with a heap, as a matrix takes a round per merge.
 LONG_BYTES = 256
 #: Distinct words a worker remembers, about.
-CACHE = 400_000
+CACHE = 150_000
 
 
 class Encoder:
@@ -228,15 +228,14 @@ def tokenize(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col:
     def function(_ids: pa.Array, texts: pa.Array) -> dict:
         own = encoder(shared.value)
         counts, one, two, ends, parts = [], [], [], [0], []
-        for low in range(0, len(texts), 512):
-            for ids in own.encode_texts([t or "" for t in texts.slice(low, 512).to_pylist()]):
-                counts.append(len(ids) // 4)
-                if digests:
-                    one.append(hashlib.sha256(ids).hexdigest())
-                    two.append(hashlib.sha256(own.decode(ids)).hexdigest())
-                else:
-                    ends.append(ends[-1] + len(ids) // 4)
-                    parts.append(ids)
+        for ids in own.encode_texts([t or "" for t in texts.to_pylist()]):
+            counts.append(len(ids) // 4)
+            if digests:
+                one.append(hashlib.sha256(ids).hexdigest())
+                two.append(hashlib.sha256(own.decode(ids)).hexdigest())
+            else:
+                ends.append(ends[-1] + len(ids) // 4)
+                parts.append(ids)
         if digests:
             return {"n_tokens": pa.array(counts, pa.int64()), "ids_sha256": one, "decoded_sha256": two}
         return {"n_tokens": pa.array(counts, pa.int64()), "ids": pa.ListArray.from_arrays(
@@ -245,7 +244,7 @@ def tokenize(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col:
     text = T.StringType()
     fields = [("ids_sha256", text), ("decoded_sha256", text)] if digests else [("ids", T.ArrayType(T.IntegerType()))]
     return map_text(docs, function, [("n_tokens", T.LongType()), *fields], id_col, text_col,
-                    finish=lambda: encoder(shared.value).known.clear())
+                    finish=lambda: encoder(shared.value).known.clear(), rows_at_once=512)
 
 
 def detokenize(tokens: DataFrame, ranks_path: str, ids_col: str = "ids", out: str = "text") -> DataFrame:

@@ -51,12 +51,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[list[str]]:
 
 
 def map_text(docs: DataFrame, function: Callable[[pa.Array, pa.Array], dict], fields: list[tuple[str, T.DataType]],
-             id_col: str = "doc_id", text_col: str = "text", finish: Callable[[], None] = lambda: None) -> DataFrame:
+             id_col: str = "doc_id", text_col: str = "text", finish: Callable[[], None] = lambda: None,
+             rows_at_once: int | None = None) -> DataFrame:
     """Apply ``function(ids, texts)`` to Arrow batches of two columns.
 
     It returns a dict of arrays for ``fields``, one row per document unless it
     also returns its own ``id`` array; all other columns stay behind. ``finish``
     runs in the worker after the last batch of a task, to free what it cached.
+    ``rows_at_once`` bounds the documents of a call, for functions with large results.
     """
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType),
                            *[T.StructField(name, kind) for name, kind in fields]])
@@ -64,12 +66,12 @@ def map_text(docs: DataFrame, function: Callable[[pa.Array, pa.Array], dict], fi
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            out = function(batch.column(0), batch.column(1))
-            columns = [out.pop("id", batch.column(0)), *[out[name] for name in names[1:]]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) if not isinstance(c, pa.Array) else c for c in columns],
-                                             names=names)
+            size = rows_at_once or batch.num_rows
+            for part in (batch.slice(first, size) for first in range(0, batch.num_rows, size or 1)):
+                out = function(part.column(0), part.column(1))
+                columns = [out.pop("id", part.column(0)), *[out[name] for name in names[1:]]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) if not isinstance(c, pa.Array) else c for c in columns],
+                                                 names=names)
         finish()
 
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)

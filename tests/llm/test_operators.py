@@ -12,12 +12,14 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from crowdlens.llm import (
     bpe, decontamination, jobs, language, near_duplicates, outliers, personal_data, quality, repeated_passages,
     token_counts, toxicity,
 )
 from crowdlens.llm.components import connected_components
+from crowdlens.llm.tables import map_text
 from crowdlens.llm.words import vocabularies
 from tests.conftest import data_dir
 
@@ -182,6 +184,12 @@ def test_token_ids_and_counts_equal_the_tokenizer(spark):
     assert [r.text for r in back] == [texts[-1], ""]
 
 
+def test_large_results_are_made_for_few_documents_at_once(spark):
+    docs = spark.range(10).selectExpr("id AS doc_id", "string(id) AS text").coalesce(1)
+    sizes = map_text(docs, lambda _ids, texts: {"size": [len(texts)] * len(texts)}, [("size", LongType())], rows_at_once=4)
+    assert [(r.doc_id, r.size) for r in sizes.orderBy("doc_id").collect()] == [(i, 4 if i < 8 else 2) for i in range(10)]
+
+
 def test_kept_trees_encode_only_near_edits(spark):
     ranks = bpe.encoder(bpe.read_ranks(spark, jobs.ranks_path())).ranks
     exact = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
