@@ -11,9 +11,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from crowdlens import schemas
+from crowdlens.functions.columns import strip_ws
 from crowdlens.operators.presence import hourly_presence
 from crowdlens.sources import signal
 from crowdlens.streaming import ingest, lastcell, presence
+from crowdlens.streaming.sightings import kept_hours
 from crowdlens.streaming.source import backlog_lines, landed_lines, run_to_end
 
 H10 = 1749636000000  # 2025-06-11 10:00:00 UTC in epoch milliseconds
@@ -217,3 +219,16 @@ def test_a_backlog_is_caught_up_with_in_few_triggers(spark):
     assert sorted(n for n in os.listdir(tables.sightings) if n.startswith("batch")) == ["batch-0", "batch-1"]
     cols = ("produce_hour", "region_id", "imsi")
     assert rows(presence.streamed_presence(spark, tables), *cols) == rows(presence.streamed_presence(spark, by_one), *cols)
+
+
+def test_presence_reads_each_kept_sighting_once(spark, tmp_path):
+    (tmp_path / "sightings").mkdir()
+    plan = lambda ahead: kept_hours(spark, str(tmp_path / "sightings"), 7200, ahead)._jdf.queryExecution().analyzed().toString()
+    assert "Generate" not in plan(0) and "Generate" in plan(1)
+
+
+def test_white_space_leaves_both_ends_of_a_line(spark):
+    # Made-up lines; a no-break space stays.
+    lines = {" \t a b\r\n": "a b", "a\r": "a", "\n\ta": "a", "\t\r\n ": "", "": "", "a\u00a0": "a\u00a0", "é \t": "é"}
+    rows = spark.createDataFrame([*lines.items(), (None, None)], "line string, text string")
+    assert all(r.stripped == r.text for r in rows.withColumn("stripped", strip_ws("line")).collect())
