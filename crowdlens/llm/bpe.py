@@ -106,8 +106,9 @@ class Encoder:
             merged = rank[line, best]
             done = merged == _NONE
             if done.any():
-                for i, row, n in zip(rows[done].tolist(), ids[done], size[done].tolist()):
-                    out[i] = row[:n].astype("<u4").tobytes()
+                found, step = ids[done].astype("<u4").tobytes(), 4 * ids.shape[1]
+                for k, (i, n) in enumerate(zip(rows[done].tolist(), size[done].tolist())):
+                    out[i] = found[k * step:k * step + 4 * n]
                 keep = ~done
                 rows, ids, rank, size, best, merged = (x[keep] for x in (rows, ids, rank, size, best, merged))
                 line = np.arange(len(rows))
@@ -176,8 +177,11 @@ class Encoder:
 
     def _learn(self, parts: list[str]) -> None:
         """Remember the ids of each part after a space, or None beside white space."""
-        safe = [p for p in parts if p and not p[0].isspace() and not p[-1].isspace()]
         self.known.update(dict.fromkeys(parts))
+        # Plain words are one piece each, which spares them the pattern.
+        plain = [p for p in parts if p.isascii() and p.isalpha()]
+        self.known.update(zip(plain, self.encode_pieces([b" " + p.encode() for p in plain])))
+        safe = [p for p in parts if p and not (p.isascii() and p.isalpha()) and not p[0].isspace() and not p[-1].isspace()]
         self.known.update(zip(safe, self._split_encode([" " + p for p in safe])))
 
     def _split_encode(self, texts: list[str]) -> list[bytes]:

@@ -30,7 +30,7 @@ Edit = tuple[int, int, str]
 #: Columns that keep a tree: characters and tokens of its leaves.
 LEAVES = [("leaf_chars", T.ArrayType(T.IntegerType())), ("leaf_tokens", T.ArrayType(T.IntegerType()))]
 #: Documents whose trees are in memory at once.
-_AT_ONCE = 256
+_AT_ONCE = 1024
 
 
 class CountTree:
@@ -38,8 +38,8 @@ class CountTree:
 
     def __init__(self, text: str, encode: Encoder) -> None:
         self.encode = encode
-        self.encoded = 0
         leaves = self.cut(text)
+        self.encoded = sum(map(len, leaves))
         self._build(leaves, self._count(leaves))
 
     @classmethod
@@ -84,7 +84,6 @@ class CountTree:
         return [*leaves, text[low:]]
 
     def _count(self, leaves: list[str]) -> list[int]:
-        self.encoded += sum(map(len, leaves))
         return [len(ids) // 4 for ids in self.encode.encode_texts(leaves)]
 
     def _build(self, leaves: list[str], counts: list[int]) -> None:
@@ -120,6 +119,22 @@ class CountTree:
 
     def edit(self, start: int, end: int, replacement: str) -> None:
         """Replace the characters from ``start`` to ``end``."""
+        self.edit_texts([self], [[(start, end, replacement)]])
+
+    @staticmethod
+    def edit_texts(trees: list[CountTree], edits: list[list[Edit]]) -> None:
+        """Apply to each tree its edits in their order.
+
+        The first edits of all trees are encoded together, then the second ones, and so on.
+        """
+        for turn in range(max(map(len, edits), default=0)):
+            changes = [(tree, *tree._changed(*asked[turn])) for tree, asked in zip(trees, edits) if turn < len(asked)]
+            counts = iter(changes[0][0]._count([leaf for *_, leaves in changes for leaf in leaves]))
+            for tree, first, last, leaves in changes:
+                tree._replace(first, last, leaves, [next(counts) for _ in leaves])
+
+    def _changed(self, start: int, end: int, replacement: str) -> tuple[int, int, list[str]]:
+        """The first and last leaf that an edit touches, and the leaves to put in their place."""
         size = self.chars[1]
         start = min(max(start, 0), size)
         end = min(max(end, start), size)
@@ -135,8 +150,10 @@ class CountTree:
         while last + 1 < len(self.leaves) and (not held or held[-1].isspace() or not self.leaves[last + 1]):
             last += 1
             held += self.leaves[last]
-        leaves = self.cut(held)
-        counts = self._count(leaves)
+        return first, last, self.cut(held)
+
+    def _replace(self, first: int, last: int, leaves: list[str], counts: list[int]) -> None:
+        self.encoded += sum(map(len, leaves))
         if len(leaves) > last + 1 - first:
             old = self.tokens[self.width:self.width + len(self.leaves)]
             self._build(self.leaves[:first] + leaves + self.leaves[last + 1:], old[:first] + counts + old[last + 1:])
@@ -189,16 +206,16 @@ def edit_trees(trees: DataFrame, edits: Callable[[str], Iterable[Edit]], ranks_p
         own = encoder(shared.value)
         for batch in batches:
             for low in range(0, batch.num_rows, _AT_ONCE):
-                part, texts, kept, rows = batch.slice(low, _AT_ONCE), [], [], []
-                for text, chars, tokens in zip(*[column.to_pylist() for column in part.columns[1:]]):
-                    tree = CountTree.kept(text or "", chars, tokens, own)
-                    asked, before = sorted(edits(text or ""), reverse=True), tree.count
-                    # From the last to the first, so that earlier places stay valid.
-                    for start, end, replacement in asked:
-                        tree.edit(start, end, replacement)
-                    texts.append(tree.text if asked else text)
-                    kept.append(tree.numbers())
-                    rows.append((before, len(asked), tree.count, tree.encoded))
+                part = batch.slice(low, _AT_ONCE)
+                texts, chars, tokens = [column.to_pylist() for column in part.columns[1:]]
+                grown = [CountTree.kept(text or "", *numbers, own) for text, *numbers in zip(texts, chars, tokens)]
+                before = [tree.count for tree in grown]
+                # From the last to the first, so that earlier places stay valid.
+                asked = [sorted(edits(text or ""), reverse=True) for text in texts]
+                CountTree.edit_texts(grown, asked)
+                texts = [tree.text if changes else text for tree, changes, text in zip(grown, asked, texts)]
+                kept = [tree.numbers() for tree in grown]
+                rows = [(old, len(changes), tree.count, tree.encoded) for old, changes, tree in zip(before, asked, grown)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(texts, pa.string()), *[pa.array([k[i] for k in kept], pa.list_(pa.int32())) for i in (0, 1)],
                      *[pa.array([r[k] for r in rows], pa.int64()) for k in range(len(names))]], names=[*columns, *names])

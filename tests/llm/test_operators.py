@@ -206,6 +206,28 @@ def test_kept_trees_encode_only_near_edits(spark):
         assert 0 < rows[0].chars_encoded < 2000 and not any(r.chars_encoded for r in rows[1:])
 
 
+def test_edits_of_many_texts_are_encoded_together(spark):
+    own = bpe.encoder(bpe.read_ranks(spark, jobs.ranks_path()))
+
+    class Counting:
+        calls = 0
+
+        def encode_texts(self, texts):
+            self.calls += 1
+            return own.encode_texts(texts)
+
+    counting, texts = Counting(), [prose(100 + 10 * i, i) for i in range(20)]
+    trees = token_counts.CountTree.of_texts(texts, counting)
+    token_counts.CountTree.edit_texts(trees, [[(50, 60, "new"), (3, 4, " x ")][:i % 3] for i in range(20)])
+    assert counting.calls == 3
+    for i, (tree, text) in enumerate(zip(trees, texts)):
+        alone = token_counts.CountTree(text, own)
+        first = alone.encoded
+        for edit in [(50, 60, "new"), (3, 4, " x ")][:i % 3]:
+            alone.edit(*edit)
+        assert (tree.text, tree.count, tree.encoded) == (alone.text, alone.count, alone.encoded - first)
+
+
 def test_side_by_side_numbers_are_told_apart():
     # Made-up numbers with valid check digits.
     card, phone = "4417744280351547", "+1 (843) 555-4223"
